@@ -1,0 +1,83 @@
+"""Keeping work evenly spread when one shop, sheet or file holds much of the data."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stitchcast.functions.expressions import RUNNING, exprs, over
+from stitchcast.settings import Keys
+from stitchcast.sources.scratch import materialize
+
+
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a compute-heavy stage: the cores, or the configured shuffle partitions if more."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+
+
+def spread(frame: DataFrame, keys: Keys) -> DataFrame:
+    """Partition by keys for a stage that costs far more than its input size suggests.
+
+    Adaptive execution merges partitions by their bytes, which would leave cores idle while a few
+    tasks expand and fit thousands of series.
+    """
+    return frame.repartition(task_count(frame.sparkSession), *keys)
+
+
+def use_every_core(scan: DataFrame, *columns: str) -> DataFrame:
+    """Redistribute a scan of fewer splits than cores. Larger inputs are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Keys,
+    *,
+    position: str,
+    span: tuple[str, str],
+    width: int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join one row of ``facts`` per key to any number of ``rows``, splitting large keys.
+
+    The salt is a row's integer ``position`` in steps of ``width``. Each fact is copied once for
+    every salt in its ``span``, the first and last position of its rows, so small keys cost nothing
+    extra and a huge one reaches many tasks.
+    """
+    first, last = span
+    salts = f"explode(sequence(({first}) div {width}, ({last}) div {width})) AS salt"
+    salted = rows.selectExpr("*", f"({position}) div {width} AS salt")
+    return salted.join(facts.selectExpr("*", salts), [*keys, "salt"], how).drop("salt")
+
+
+def top_rows(frame: DataFrame, keys: Keys, order: str, limit: int) -> DataFrame:
+    """The first ``limit`` rows per key with their ``position`` from 1.
+
+    For limits up to 1,000 Spark trims every group before the shuffle, so a hot key stays small.
+    """
+    ranked = frame.selectExpr("*", f"row_number() {over(keys, order)} AS position")
+    return ranked.where(f"position <= {int(limit)}")
+
+
+def number_rows(frame: DataFrame, keys: Keys, *order) -> DataFrame:
+    """Add ``position``, from 1 per key in the given order, without gathering a key in one task.
+
+    Rows are sorted into ranges, which cut through large keys. Each range numbers its own rows and
+    adds the sizes of the key's earlier ranges. The checkpoint fixes the sampled range borders, so
+    a retried task numbers its rows as the first attempt did.
+    """
+    ranges = materialize(
+        frame.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .select("*", F.spark_partition_id().alias("range_no"))
+        .select("*", F.monotonically_increasing_id().alias("serial"))
+    )
+    sizes = ranges.groupBy(*keys, "range_no").agg(
+        *exprs("count(*) AS n_rows", "max(serial) AS last_serial")
+    )
+    rows_so_far = f"sum(n_rows) {over(keys, 'range_no', RUNNING)}"
+    shifts = sizes.selectExpr(*keys, "range_no", f"{rows_so_far} - last_serial AS shift")
+    return ranges.join(shifts, [*keys, "range_no"], "left").selectExpr(
+        *frame.columns, "serial + shift AS position"
+    )

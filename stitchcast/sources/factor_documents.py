@@ -1,0 +1,88 @@
+"""Seasonal factors as one JSON document per shop, in the column ``index_json``.
+
+A document maps slots, written as text, to numbers under ``weekday``, ``month`` and ``correction``.
+Its other members record where the factors came from.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from stitchcast.functions.arithmetic import round_half_up
+from stitchcast.functions.expressions import literal, literals
+from stitchcast.operators.factors import SLOTS, factor_struct, with_shared_factors
+from stitchcast.settings import SHOP, Keys
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def to_documents(calibration: DataFrame, computed_at: datetime, keys: Keys = SHOP) -> DataFrame:
+    """Render each series' calibrated factors and their audit trail as ``index_json``."""
+    maps = ", ".join(
+        f"map_from_arrays(array({literals(map(str, slots))}), factors.{kind}) AS {kind}"
+        for kind, slots in SLOTS.items()
+    )
+    document = f"""struct(
+        {maps}, origin, {literal(computed_at.isoformat())} AS computed_at, scale_factor,
+        active_days, donor_days, {round_half_up("donor_mean", 2)} AS donor_mean, months_with_data)"""
+    return calibration.selectExpr(
+        *keys, f"to_json({document}, map('ignoreNullFields', 'false')) AS index_json"
+    )
+
+
+def _members(value_type: str) -> str:
+    return f"STRUCT<{', '.join(f'{kind}: {value_type}' for kind in SLOTS)}>"
+
+
+def _entries(kind: str) -> str:
+    """A map's entries in document order. Quoted numbers keep their quotes and so become null."""
+    return f"""transform(
+        map_entries(maps.{kind}),
+        entry -> struct(entry.key AS key, try_cast(to_json(entry.value) AS DOUBLE) AS value))"""
+
+
+def _last_value(kind: str, condition: str) -> str:
+    return f"try_element_at(filter({kind}_entries, other -> {condition}), -1).value"
+
+
+def _is_usable(kind: str) -> str:
+    value = f"coalesce(entry.value, {_last_value(kind, 'other.key = entry.key')})"
+    return rf"""startswith(get(texts, 0).{kind}, '{{') AND forall(
+        {kind}_entries, entry -> entry.key RLIKE r'\A[+-]?\d+\z' AND {value} IS NOT NULL)"""
+
+
+def _saved_factors(kind: str) -> str:
+    value = _last_value(kind, "try_cast(other.key AS INT) = slot")
+    return f"transform(array({literals(SLOTS[kind])}), slot -> coalesce({value}, 1D))"
+
+
+def parse_documents(documents: DataFrame, priors: DataFrame) -> DataFrame:
+    """Replace ``index_json`` by ``factors`` and their ``origin``.
+
+    The origin is ``saved`` for a well-formed document whose three maps hold only integer keys and
+    numbers. Any other document is set aside whole for the ``default`` factors in ``priors``. A
+    slot that the chosen source lacks is 1, and the last of repeated keys counts.
+    """
+    carried = [name for name in documents.columns if name != "index_json"]
+    maps = f"from_json(index_json, '{_members('MAP<STRING, VARIANT>')}', {_STRICT})"
+    # The parser stops at the end of the first value. Inside an array it must read the whole
+    # document, which exposes text after the closing brace.
+    texts = f"from_json('[' || index_json || ',null]', 'ARRAY<{_members('STRING')}>', {_STRICT})"
+    usable = " AND ".join(["size(texts) = 2", *map(_is_usable, SLOTS)])
+    return (
+        with_shared_factors(documents, priors, "defaults")
+        .selectExpr("*", f"{maps} AS maps", f"{texts} AS texts")
+        .selectExpr("*", *(f"{_entries(kind)} AS {kind}_entries" for kind in SLOTS))
+        .selectExpr("*", f"{usable} AS is_usable")
+        .selectExpr(
+            *carried,
+            f"IF(is_usable, {factor_struct(_saved_factors)}, defaults) AS factors",
+            "IF(is_usable, 'saved', 'default') AS origin",
+        )
+    )
+
+
+def with_saved_factors(series: DataFrame, documents: DataFrame, priors: DataFrame) -> DataFrame:
+    """Give each series its shop's saved ``factors``, or the defaults if it has none."""
+    joined = series.join(documents.selectExpr("shop_id", "index_json"), "shop_id", "left")
+    return parse_documents(joined, priors)

@@ -1,0 +1,46 @@
+"""Intermediate results that outlive the loss of an executor.
+
+They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
+        root = tempfile.mkdtemp(prefix="stitchcast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once for several consumers, keeping its partitions and their order."""
+    _shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def stage(frame: DataFrame, purpose: str, rows_per_file: int = 250_000) -> DataFrame:
+    """Compute a large frame once, as Parquet.
+
+    Unlike a checkpoint, consumers read only the columns they need, and the output of one
+    oversized task is spread over many.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, purpose)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
