@@ -1,9 +1,10 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from stitchcast.session import get_session
-from stitchcast.sources.store import Store
+from stitchcast.sources.store import Batch, Store
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,24 @@ def data_dir(data_root):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def stopping_after(monkeypatch):
+    """A block in which a job is stopped right after it has written the given table."""
+
+    @contextmanager
+    def block(last_table):
+        write = Batch._write
+
+        def write_and_stop(batch, table, *arguments):
+            written = write(batch, table, *arguments)
+            if table == last_table:
+                raise InterruptedError("stopped by the test")
+            return written
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Batch, "_write", write_and_stop)
+            yield
+
+    return block

@@ -1,20 +1,36 @@
-"""Every query that SQL can state gives exactly the rows of that SQL."""
+"""Every query that SQL can state gives exactly the rows of that SQL, on four sets of tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import STATEMENTS, assert_matches_sql
+from tests.tables import awkward_tables, write_tables
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected comparisons, started together since each mostly waits for Spark to plan."""
+    folders = {
+        "sample": os.path.join(data_root, "sf0.001"),
+        "odd": os.path.join(data_root, "odd"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (name, tables): pool.submit(assert_matches_sql, spark, name, folders[tables])
+            for name, tables in ((case["name"], case["tables"]) for case in selected)
+            if os.path.isdir(folders[tables])
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_tables_with_more_nulls_and_repeats(spark, data_root, name):
-    folder = os.path.join(data_root, "odd")
-    if not os.path.isdir(folder):
+def test_query_matches_its_sql(comparisons, name, tables):
+    if tables == "odd" and (name, tables) not in comparisons:
         pytest.skip("The test data has no folder named odd.")
-    assert_matches_sql(spark, name, folder)
+    comparisons[name, tables].result()
