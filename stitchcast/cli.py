@@ -5,31 +5,41 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.operators.factors import starting_priors
+from stitchcast.plans.reports import Reports
 from stitchcast.plans.seasonality import DONOR_FILE_SCHEMA, read_donor_file
 from stitchcast.plans.service import issue_advice
 from stitchcast.plans.training import train_models, training_report
 from stitchcast.plans.upload_load import load_uploads, upload_report
 from stitchcast.queries.index import QUERIES
 from stitchcast.session import get_session
+from stitchcast.sources.csv_files import write_csv
 from stitchcast.sources.store import Store
 from stitchcast.sources.uploads import read_upload_folder
 
 
-def _query_arguments(query: Callable, assignments: Sequence[str]) -> dict:
-    """Read NAME=VALUE pairs as the type of each parameter's default."""
-    parsers = {int: int, datetime: datetime.fromisoformat, tuple: lambda text: (*text.split(","),)}
-    parameters = list(inspect.signature(query).parameters.values())[2:]
-    defaults = {parameter.name: parameter.default for parameter in parameters}
-    arguments = {}
+def _parse(text: str, kind: type) -> object:
+    if get_origin(kind) is tuple:
+        return tuple(text.split(","))
+    if datetime in (kind, *get_args(kind)):
+        return datetime.fromisoformat(text)
+    return int(text) if kind is int else text
+
+
+def _options(function: Callable, assignments: Sequence[str]) -> dict:
+    """Read NAME=VALUE pairs as the optional parameters of a function."""
+    parameters = inspect.signature(function).parameters.values()
+    kinds = {each.name: each.annotation for each in parameters if each.default is not each.empty}
+    options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in defaults:
-            raise SystemExit(f"{query.__name__} takes {sorted(defaults)}, not {name}.")
-        arguments[name] = parsers.get(type(defaults[name]), str)(text)
-    return arguments
+        if name not in kinds:
+            raise SystemExit(f"{function.__name__} takes {sorted(kinds)}, not {name}.")
+        options[name] = _parse(text, kinds[name])
+    return options
 
 
 def _priors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -39,7 +49,7 @@ def _priors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query over a folder of input tables."""
     query = QUERIES[args.name]
-    return query(spark, args.data, **_query_arguments(query, args.set))
+    return query(spark, args.data, **_options(query, args.set))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -75,15 +85,22 @@ def _advise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.read("recommendations")
 
 
-def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Read a table of a store."""
-    return Store(spark, args.store).read(args.table)
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report on a store."""
+    report = getattr(Reports(Store(spark, args.store), args.shop_id), args.name)
+    return report(**_options(report, args.set))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Query a store with SQL that names its tables in braces."""
+    return Store(spark, args.store).sql(args.statement)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite a table of a store as one part, so that it reads faster."""
-    Store(spark, args.store).compact(args.table)
-    return _show(spark, args)
+    store = Store(spark, args.store)
+    store.compact(args.table)
+    return store.read(args.table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -93,29 +110,33 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        sub.add_argument("--out", help="write the result to this new Parquet folder")
+        sub.add_argument("--out", help="write the result to this new folder")
+        sub.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         sub.set_defaults(run=run)
         return sub
 
-    query, load, train, advise, show, compact = map(
-        command, (_query, _load, _train, _advise, _show, _compact)
+    query, load, train, advise, report, sql, compact = map(
+        command, (_query, _load, _train, _advise, _report, _sql, _compact)
     )
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     load.add_argument("files", help="a file, or a folder with a subfolder per shop id")
     load.add_argument("--shop-id", type=int, help="the shop that all the files belong to")
     load.add_argument("--price-is-total", action="store_true", help="prices are per line")
     train.add_argument("--donor", help="the donor's daily CSV; without it the priors are used")
-    for sub in (load, train, advise, show, compact):
+    report.add_argument("name", choices=[name for name in vars(Reports) if name[0] != "_"])
+    report.add_argument("--shop-id", type=int, help="report on this shop only")
+    sql.add_argument("statement")
+    compact.add_argument("table")
+    for sub in (query, report):
+        sub.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    for sub in (load, train, advise, report, sql, compact):
         sub.add_argument("--store", required=True, help="the folder of the store")
     for sub in (load, train, advise):
         sub.add_argument("--run-id", type=int, required=True, help="a finished id is skipped")
     for sub in (load, train):
         sub.add_argument("--priors", help="a Parquet table of default seasonal factors")
         sub.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now())
-    for sub in (show, compact):
-        sub.add_argument("table")
     return parser
 
 
@@ -127,7 +148,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     result = args.run(get_session(), args)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
+    if not args.out:
         result.show(truncate=100)
+    elif args.format == "csv":
+        write_csv(result, args.out)
+    else:
+        result.write.parquet(args.out)

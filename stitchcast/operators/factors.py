@@ -86,4 +86,4 @@ def describe_factors(factors: DataFrame) -> DataFrame:
         "factor",
         f"{description} AS description",
         f"row_number() {over(['kind'], 'CAST(slot AS STRING)')} AS position",
-    ).orderBy("kind", "position")
+    )

@@ -19,15 +19,15 @@ def clip_outliers(series: DataFrame, keys: Keys = (), ranges: float = FENCE_RANG
 
     Takes one row per series and period, so the calendar bounds what is sorted for the quartiles.
     """
-    quartiles = f"percentile(units, array(0.25D, 0.75D)) {over(keys)} AS quartiles"
-    return (
-        series.selectExpr("*", quartiles)
-        .selectExpr("* EXCEPT (quartiles)", *_fences(ranges))
-        .selectExpr(
-            "*",
-            "units NOT BETWEEN low_fence AND high_fence AS is_outlier",
-            "least(greatest(units, low_fence), high_fence) AS clipped_units",
-        )
+    quartiles = "percentile(units, array(0.25D, 0.75D))"
+    if keys:
+        ranked = series.selectExpr("*", f"{quartiles} {over(keys)} AS quartiles")
+    else:
+        ranked = series.withColumn("quartiles", series.selectExpr(quartiles).scalar())
+    return ranked.selectExpr("* EXCEPT (quartiles)", *_fences(ranges)).selectExpr(
+        "*",
+        "units NOT BETWEEN low_fence AND high_fence AS is_outlier",
+        "least(greatest(units, low_fence), high_fence) AS clipped_units",
     )
 
 

@@ -20,20 +20,24 @@ SHOP_DAY = ["shop_id", "sale_day"]
 _VALUES = (*series.DAILY_MEASURES, "cum_revenue")
 
 
+def _on_days_of(sales: DataFrame, others: DataFrame) -> DataFrame:
+    return others.join(sales.select(*SHOP_DAY).distinct(), SHOP_DAY, "left_semi")
+
+
 def absorb_sales(batch: Batch, table: str, sales: DataFrame) -> DataFrame:
     """Add the distinct sales that a table lacks, and return all sales of the days that gained one.
 
-    The table grows in order of arrival, so the filter on the batch's first day lets Parquet skip
-    the files of older batches.
+    A copy has the shop and day of its original, so only the batch's days are looked up. The table
+    grows in order of arrival, which lets Parquet skip the files from before the first of them.
     """
     if not batch.store.parts(table):
         return batch.append(table, sales)
     sales = materialize(sales)
     first_day = sales.selectExpr("min(sale_day)").scalar()
-    stored = batch.store.read(table, like=sales).where(F.col("sale_day") >= first_day)
-    added = batch.append(table, sales.join(stored, "sale_id", "left_anti"))
-    touched = added.select(*SHOP_DAY).distinct()
-    return added.unionByName(stored.join(touched, SHOP_DAY, "left_semi"))
+    recent = batch.store.read(table, like=sales).where(F.col("sale_day") >= first_day)
+    known = materialize(_on_days_of(sales, recent))
+    added = batch.append(table, sales.join(known, "sale_id", "left_anti"))
+    return added.unionByName(_on_days_of(added, known))
 
 
 def merge_sales(store: Store, ledger: DataFrame, *, label: str) -> None:

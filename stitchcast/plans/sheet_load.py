@@ -11,7 +11,7 @@ from stitchcast.functions.expressions import exprs, literal
 from stitchcast.operators.partitioning import top_rows
 from stitchcast.operators.sheets import clean_sheets, count_rejections, rejected_rows
 from stitchcast.settings import SHOP
-from stitchcast.sources.scratch import stage
+from stitchcast.sources.scratch import stage, workspace
 from stitchcast.sources.store import Store
 
 _SHOP_SHEET = ["shop_id", "sheet_id"]
@@ -24,10 +24,10 @@ def load_sheets(store: Store, sheet_rows: DataFrame, *, label: str, loaded_at: d
     """
     if store.has_batch(label):
         return
-    sales = stage(clean_sheets(sheet_rows), "sheet-sales")
-    sheets = sales.groupBy(*_SHOP_SHEET).agg(*exprs("max(uploaded_at) AS uploaded_at"))
-    stamped = sales.selectExpr("*", f"{literal(loaded_at)} AS loaded_at")
-    with store.batch(label) as batch:
+    with workspace(store.spark) as scratch, store.batch(label) as batch:
+        sales = stage(clean_sheets(sheet_rows), f"{scratch}/sales")
+        stamped = sales.selectExpr("*", f"{literal(loaded_at)} AS loaded_at")
+        sheets = sales.groupBy(*_SHOP_SHEET).agg(*exprs("max(uploaded_at) AS uploaded_at"))
         log = batch.upsert("sheet_log", sheets, _SHOP_SHEET)
         known = log.unionByName(store.read("sheet_log", like=log))
         newest = top_rows(known, SHOP, "uploaded_at DESC, sheet_id DESC", 1)

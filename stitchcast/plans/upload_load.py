@@ -16,17 +16,11 @@ from stitchcast.operators.partitioning import spread, top_rows
 from stitchcast.operators.series import build_daily_series
 from stitchcast.session import concurrently
 from stitchcast.settings import SHOP
-from stitchcast.sources.scratch import materialize, stage
-from stitchcast.sources.store import Store
+from stitchcast.sources.scratch import materialize, stage, workspace
+from stitchcast.sources.store import Batch, Store
 from stitchcast.sources.uploads import upload_records
 
 _UPLOAD = ("upload_id",)
-_SHOP_UPLOAD = ("shop_id", "upload_id")
-
-
-def read_once(uploads: DataFrame) -> DataFrame:
-    """The records of all uploads, parsed once for the passes that profile and then read them."""
-    return stage(upload_records(uploads), "upload-records")
 
 
 def _current_uploads(log: DataFrame) -> DataFrame:
@@ -34,6 +28,35 @@ def _current_uploads(log: DataFrame) -> DataFrame:
     return newest.select("upload_id")
 
 
+def _write_tables(
+    batch: Batch, files: DataFrame, sales: DataFrame, priors: DataFrame | None, loaded_at: datetime
+) -> None:
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{literal(loaded_at)} AS loaded_at")
+
+    log = batch.upsert("upload_log", stamped(files), _UPLOAD)
+    known = log.unionByName(batch.store.read("upload_log", like=log))
+    current = sales.join(_current_uploads(known), "upload_id", "left_semi")
+
+    def write_series() -> None:
+        series = build_daily_series(current, [*SHOP, *_UPLOAD])
+        daily = batch.upsert("daily_series", stamped(series), SHOP)
+        if priors is not None:
+            history = with_shared_factors(history_features(spread(daily, SHOP)), priors)
+            batch.upsert("daily_features", stamped(feature_matrix(history)), SHOP)
+
+    def write_others() -> None:
+        batch.upsert("transactions", stamped(current), SHOP)
+        refused = log.where("status != 'ok'").selectExpr(
+            "upload_id", "shop_id", "uploaded_at", "file_name", "status", "reason", "loaded_at"
+        )
+        batch.upsert("refused_uploads", refused, _UPLOAD)
+        if priors is not None:
+            batch.replace("default_factors", stamped(describe_factors(priors)))
+
+    concurrently(batch.store.spark, write_series, write_others)
+
+
 def load_uploads(
     store: Store,
     uploads: DataFrame,
@@ -51,37 +74,13 @@ def load_uploads(
     """
     if store.has_batch(label):
         return
-    records = read_once(uploads)
-    file_layouts = materialize(layouts.file_layouts(records, keywords))
-    raw = layouts.raw_sales(records, file_layouts)
-    sales = stage(layouts.clean_upload_rows(raw, price_is_total), "upload-sales")
-    summary = layouts.summarize_files(layouts.validate_files(records, file_layouts), sales)
-
-    def stamped(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{literal(loaded_at)} AS loaded_at")
-
-    with store.batch(label) as batch:
-        log = batch.upsert("upload_log", stamped(summary), _UPLOAD)
-        earlier = store.read("upload_log", like=log)
-        current = sales.join(_current_uploads(log.unionByName(earlier)), "upload_id", "left_semi")
-
-        def write_series() -> None:
-            series = stamped(build_daily_series(current, _SHOP_UPLOAD))
-            daily = batch.upsert("daily_series", series, SHOP)
-            if priors is not None:
-                history = with_shared_factors(history_features(spread(daily, SHOP)), priors)
-                batch.upsert("daily_features", stamped(feature_matrix(history)), SHOP)
-
-        def write_others() -> None:
-            batch.upsert("transactions", stamped(current), SHOP)
-            refused = log.where("status != 'ok'").selectExpr(
-                "upload_id", "shop_id", "uploaded_at", "file_name", "status", "reason", "loaded_at"
-            )
-            batch.upsert("refused_uploads", refused, _UPLOAD)
-            if priors is not None:
-                batch.replace("default_factors", stamped(describe_factors(priors)))
-
-        concurrently(store.spark, write_series, write_others)
+    with workspace(store.spark) as scratch, store.batch(label) as batch:
+        records = stage(upload_records(uploads), f"{scratch}/records")
+        file_layouts = materialize(layouts.file_layouts(records, keywords))
+        raw = layouts.raw_sales(records, file_layouts)
+        sales = stage(layouts.clean_upload_rows(raw, price_is_total), f"{scratch}/sales")
+        files = layouts.summarize_files(layouts.validate_files(records, file_layouts), sales)
+        _write_tables(batch, files, sales, priors, loaded_at)
 
 
 def upload_report(store: Store) -> DataFrame:

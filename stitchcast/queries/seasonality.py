@@ -12,7 +12,7 @@ from stitchcast.operators.series_reports import compare_seasonality
 from stitchcast.plans import seasonality
 from stitchcast.queries.inputs import Inputs, open_store
 from stitchcast.settings import AS_OF
-from stitchcast.sources.factor_documents import parse_documents
+from stitchcast.sources.factor_documents import parse_documents, read_audit_trail
 from stitchcast.sources.scratch import scratch_folder
 
 
@@ -91,6 +91,11 @@ def load_saved_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_rows(saved, "shop_id", "origin").selectExpr("* EXCEPT (origin)", "origin")
 
 
+def saved_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and on how much evidence each shop's saved factors were calibrated."""
+    return read_audit_trail(Inputs(spark, data_dir)["shops"])
+
+
 def default_factor_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default factors by kind, each with a description and the donor's own factor."""
     inputs = Inputs(spark, data_dir)

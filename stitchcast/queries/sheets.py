@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.operators import sheets
 from stitchcast.operators.cleaning import with_clean_values
-from stitchcast.operators.partitioning import use_every_core
 from stitchcast.plans.sheet_load import load_sheets, quarantine_sheet_rows, snapshot_report
 from stitchcast.queries.inputs import open_store
 from stitchcast.settings import AS_OF
@@ -14,7 +13,7 @@ from stitchcast.sources.tables import read_table
 
 
 def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_every_core(read_table(spark, data_dir, "sheet_rows"), "sheet_id", "row_no")
+    return read_table(spark, data_dir, "sheet_rows")
 
 
 def parse_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:

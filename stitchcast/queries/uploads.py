@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.operators import layouts
 from stitchcast.plans.service import advice_report, run_service
-from stitchcast.plans.upload_load import load_uploads, read_once, upload_report
+from stitchcast.plans.upload_load import load_uploads, upload_report
 from stitchcast.queries.inputs import Inputs, open_store
 from stitchcast.settings import AS_OF
 from stitchcast.sources import uploads
+from stitchcast.sources.scratch import scratch_folder, stage
 from stitchcast.sources.tables import read_table
 
 
@@ -19,6 +20,11 @@ def _uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> D
     return read_table(spark, data_dir, "upload_files")
 
 
+def _staged_records(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    records = uploads.upload_records(_uploads(spark, data_dir, folder))
+    return stage(records, scratch_folder(spark, "upload-records"))
+
+
 def _columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.profile_columns(uploads.upload_records(_uploads(spark, data_dir)))
 
@@ -85,14 +91,14 @@ def unify_upload_layouts(
 
     With ``folder``, the uploads are the files in it instead of the ``upload_files`` table.
     """
-    records = read_once(_uploads(spark, data_dir, folder))
+    records = _staged_records(spark, data_dir, folder)
     raw = layouts.raw_sales(records, layouts.file_layouts(records))
     return raw.drop("is_serial", "uncleaned_cells")
 
 
 def refused_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The files that are unsupported, unreadable or without dates, with a reason for the shop."""
-    records = read_once(_uploads(spark, data_dir, folder))
+    records = _staged_records(spark, data_dir, folder)
     files = layouts.validate_files(records, layouts.file_layouts(records))
     return files.where("status != 'ok'").drop("data_rows")
 

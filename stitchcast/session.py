@@ -7,13 +7,25 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Spark's own sizes suit a cluster, and would leave one machine's cores idle on a few megabytes.
+_LOCAL_DEFAULTS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. No result depends on its time zone or ANSI mode."""
-    builder = SparkSession.builder.appName("stitchcast").config(map=dict(conf or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start or join a session. Any other will do: no result depends on time zone or ANSI mode."""
+    local = _LOCAL_DEFAULTS if (master or "").startswith("local") else {}
+    settings = {**_DEFAULTS, **local, **(conf or {})}
+    builder = SparkSession.builder.appName("stitchcast").config(map=settings)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -30,30 +30,46 @@ def to_documents(calibration: DataFrame, computed_at: datetime, keys: Keys = SHO
     )
 
 
-def _members(value_type: str) -> str:
-    return f"STRUCT<{', '.join(f'{kind}: {value_type}' for kind in SLOTS)}>"
+def read_audit_trail(documents: DataFrame) -> DataFrame:
+    """When and on what evidence each shop's document was made; null for what it does not say."""
+    kinds = {
+        "origin": "STRING",
+        "computed_at": "TIMESTAMP_NTZ",
+        "scale_factor": "DOUBLE",
+        "active_days": "BIGINT",
+        "donor_days": "BIGINT",
+    }
+    members = f"json_tuple(index_json, {literals(kinds)}) AS ({', '.join(kinds)})"
+    return documents.selectExpr("shop_id", members).selectExpr(
+        "shop_id", *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in kinds.items())
+    )
 
 
-def _entries(kind: str) -> str:
-    """A map's entries in document order. Quoted numbers keep their quotes and so become null."""
-    return f"""transform(
-        map_entries(maps.{kind}),
-        entry -> struct(entry.key AS key, try_cast(to_json(entry.value) AS DOUBLE) AS value))"""
+def _members(value_type: str) -> str:
+    return f"STRUCT<{', '.join(f'{kind}: {value_type}' for kind in SLOTS)}>"
 
 
-def _last_value(kind: str, condition: str) -> str:
-    return f"try_element_at(filter({kind}_entries, other -> {condition}), -1).value"
+def _entries(kind: str) -> list[str]:
+    """A map's keys, slots and numbers, last entry first. What is no slot or number becomes null."""
+    keys, values = f"reverse(map_keys(maps.{kind}))", f"reverse(map_values(maps.{kind}))"
+    slot = r"IF(key RLIKE r'\A[+-]?\d+\z', coalesce(try_cast(key AS INT), -1), NULL)"
+    return [
+        f"{keys} AS {kind}_keys",
+        f"transform({keys}, key -> {slot}) AS {kind}_slots",
+        f"transform({values}, value -> try_cast(to_json(value) AS DOUBLE)) AS {kind}_numbers",
+    ]
 
 
 def _is_usable(kind: str) -> str:
-    value = f"coalesce(entry.value, {_last_value(kind, 'other.key = entry.key')})"
-    return rf"""startswith(get(texts, 0).{kind}, '{{') AND forall(
-        {kind}_entries, entry -> entry.key RLIKE r'\A[+-]?\d+\z' AND {value} IS NOT NULL)"""
+    is_overridden = f"array_position({kind}_keys, {kind}_keys[i]) <= i"
+    faults = f"filter({kind}_numbers, (number, i) -> number IS NULL AND NOT {is_overridden})"
+    return f"""startswith(get(texts, 0).{kind}, '{{')
+        AND forall({kind}_slots, slot -> slot IS NOT NULL) AND size({faults}) = 0"""
 
 
 def _saved_factors(kind: str) -> str:
-    value = _last_value(kind, "try_cast(other.key AS INT) = slot")
-    return f"transform(array({literals(SLOTS[kind])}), slot -> coalesce({value}, 1D))"
+    number = f"get({kind}_numbers, int(array_position({kind}_slots, slot)) - 1)"
+    return f"transform(array({literals(SLOTS[kind])}), slot -> coalesce({number}, 1D))"
 
 
 def parse_documents(documents: DataFrame, priors: DataFrame) -> DataFrame:
@@ -72,7 +88,7 @@ def parse_documents(documents: DataFrame, priors: DataFrame) -> DataFrame:
     return (
         with_shared_factors(documents, priors, "defaults")
         .selectExpr("*", f"{maps} AS maps", f"{texts} AS texts")
-        .selectExpr("*", *(f"{_entries(kind)} AS {kind}_entries" for kind in SLOTS))
+        .selectExpr("*", *(column for kind in SLOTS for column in _entries(kind)))
         .selectExpr("*", f"{usable} AS is_usable")
         .selectExpr(
             *carried,

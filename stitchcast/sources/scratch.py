@@ -5,9 +5,13 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stitchcast.sources.writing import file_system
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -34,13 +38,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, purpose: str, rows_per_file: int = 250_000) -> DataFrame:
-    """Compute a large frame once, as Parquet.
+def stage(frame: DataFrame, path: str, rows_per_file: int = 100_000) -> DataFrame:
+    """Compute a large frame once, as Parquet in a new folder.
 
     Unlike a checkpoint, consumers read only the columns they need, and the output of one
     oversized task is spread over many.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
     frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new folder for what a job stages, made for the block and removed when it ends."""
+    folder = scratch_folder(spark, "workspace")
+    files, new_path = file_system(spark, folder)
+    files.mkdirs(new_path(folder))
+    try:
+        yield folder
+    finally:
+        files.delete(new_path(folder), True)

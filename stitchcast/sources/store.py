@@ -11,13 +11,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stitchcast.settings import Keys
-from stitchcast.sources.writing import write_counted
+from stitchcast.sources.writing import file_system, write_counted
 
 
 @dataclass(frozen=True)
@@ -125,6 +126,11 @@ class Store:
             rows = rows.alias("stored").join(renewed.alias("renewed"), superseded, "left_anti")
         return rows.drop("batch") if like is None else rows.selectExpr(*like.columns)
 
+    def sql(self, statement: str, **parameters) -> DataFrame:
+        """Run a query that names tables as ``{table}`` and parameters as ``:name``."""
+        tables = {name: self.read(name) for _, name, _, _ in Formatter().parse(statement) if name}
+        return self.spark.sql(statement, args=parameters, **tables)
+
     def compact(self, table: str) -> None:
         """Rewrite a table that many batches have changed as one part, which is cheaper to read."""
         with self.batch(f"compact {table}") as batch:
@@ -138,13 +144,11 @@ class Store:
 
 
 class _Markers:
-    """Small JSON files numbered from 0, reached through the session's Hadoop file systems."""
+    """Small JSON files numbered from 0. They never change, so each is read only once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._new_path(folder).getFileSystem(configuration)
+        self._files, self._new_path = file_system(spark, folder)
         self._seen: list[dict] = []
 
     def read(self) -> list[dict]:

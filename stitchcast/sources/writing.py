@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,3 +12,10 @@ def write_counted(frame: DataFrame, write: Callable[[DataFrameWriter], None]) ->
     written = Observation()
     write(frame.observe(written, F.expr("count(*) AS n_rows")).write)
     return written.get["n_rows"]
+
+
+def file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, Callable[[str], JavaObject]]:
+    """The Hadoop file system that Spark would use for a folder, and the maker of its paths."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return new_path(folder).getFileSystem(configuration), new_path

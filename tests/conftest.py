@@ -10,15 +10,14 @@ from stitchcast.sources.store import Batch, Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     session = get_session(
         "local[*]",
         {
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any step that leaves local time.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -193,6 +193,22 @@ def test_the_rollout_equals_mllib_predicting_one_day_at_a_time(spark):
         assert fast.predicted == pytest.approx(slow.history[-4:])
 
 
+def test_the_forest_can_be_refitted_or_tested_on_stored_features(spark):
+    history = [*(1 + np.random.default_rng(5).poisson(3, 200)), *[40] * 30]
+    daily = series.daily_units(distinct_sales(frame(spark, "shop_sales", ledger_lines({1: history}))))
+    stored = features.history_features(series.fill_gaps(daily))
+    packed = with_shared_factors(series.pack_series(daily), starting_priors(spark))
+
+    def totals(**options):
+        trials = forest.forest_trials(stored, packed, settings=forest.ForestSettings(10, **options))
+        return {trial.phase: sum(trial.predicted) for trial in trials.collect()}
+
+    plain, refitted, leaky = totals(), totals(refit=True), totals(causal=False)
+    assert refitted["holdout"] == pytest.approx(plain["holdout"])
+    assert refitted["future"] > 4 * plain["future"]
+    assert leaky["holdout"] > plain["holdout"]
+
+
 def test_weekly_trees_beat_last_week(spark, data_dir):
     result = _run(spark, "weekly_tree_models", data_dir)
     cells = f"""SELECT shop_id, category, week_start, actual, predicted AS naive

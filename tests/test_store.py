@@ -1,12 +1,13 @@
 """The store, named tables, and where intermediate results go."""
 
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from stitchcast.sources.catalog import TableExistsError, write_named_table
-from stitchcast.sources.scratch import scratch_folder
+from stitchcast.sources.scratch import scratch_folder, stage, workspace
 from stitchcast.sources.store import Store
 
 
@@ -34,6 +35,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(store, rows):
     assert _texts(store.read("t")) == "cefgh"
     assert _texts(before) == "abcd"
     assert store.rows_written("second") == {"t": 3}
+    assert _texts(store.sql("SELECT text FROM {t} WHERE key = :key", key=1)) == "eh"
 
     store.compact("t")
     assert len(store.parts("t")) == 1
@@ -93,6 +95,14 @@ def test_a_managed_table_is_not_replaced(spark, rows, tmp_path):
     assert _texts(spark.table(name)) == "a"
 
 
+def test_a_workspace_is_removed_even_after_a_failure(spark, rows):
+    with pytest.raises(KeyboardInterrupt), workspace(spark) as folder:
+        assert _texts(stage(rows((1, "a")), f"{folder}/rows")) == "a"
+        raise KeyboardInterrupt
+    made = Path(folder.removeprefix("file:"))
+    assert made.parent.exists() and not made.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

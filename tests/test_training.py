@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from stitchcast.cli import main
 from stitchcast.models import sarima
 from stitchcast.models.forest import ForestSettings
 from stitchcast.operators.factors import starting_priors
@@ -124,26 +123,3 @@ def test_the_service_resumes_after_its_last_finished_stage(spark, store, tmp_pat
         assert (shop.low_units, shop.high_units) == pytest.approx(bands, abs=0.5)
     advice = _table(store, "recommendations").groupby("shop_id").size()
     assert list(advice) == [4 + (shop.signal != "stable") for shop in advised]
-
-
-def test_the_command_line_goes_from_files_to_advice(spark, store, tmp_path, capsys):
-    (tmp_path / "sales.csv").write_text(_sales_file(_history(25)))
-    shared = ["--store", store.root, "--run-id", "1"]
-    main(["load", str(tmp_path / "sales.csv"), "--shop-id", "7", *shared])
-    assert '"daily_series": 25' in capsys.readouterr().out
-    main(["train", *shared])
-    main(["advise", *shared])
-    assert "sold best so far: Gym" in capsys.readouterr().out
-    main(["compact", "weekly_plan", "--store", store.root, "--out", str(tmp_path / "plan")])
-    assert spark.read.parquet(str(tmp_path / "plan")).selectExpr("sum(n_days)").first()[0] == 30
-
-
-def test_the_command_line_lists_and_runs_queries(spark, data_dir, tmp_path, capsys):
-    main(["list"])
-    assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
-    command = ["query", "forecast_listing", "--data", data_dir, "--out", str(tmp_path / "out")]
-    main([*command, "--set", "days=2", "--set", "models=trend"])
-    listed = spark.read.parquet(str(tmp_path / "out")).select("model_name", "days_ahead")
-    assert set(listed.collect()) == {("trend", 1), ("trend", 2)}
-    with pytest.raises(SystemExit, match="not weeks"):
-        main([*command, "--set", "weeks=2"])
