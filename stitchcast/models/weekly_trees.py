@@ -9,16 +9,15 @@ from functools import partial
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stitchcast.functions import dates
-from stitchcast.functions.expressions import WHOLE_SERIES, exprs, last_rows, named, over
-from stitchcast.models.forest import ForestSettings, training_set
+from stitchcast.functions.expressions import WHOLE_SERIES, last_rows, named, over
+from stitchcast.models.tree_training import grow_forest, in_fixed_order
 from stitchcast.session import concurrently
 from stitchcast.settings import SHOP_CATEGORY
 from stitchcast.sources.scratch import materialize
 
-_FOREST = ForestSettings(trees=50)
+_CELL = (*SHOP_CATEGORY, "week_start")
 _BOOSTING = {"maxIter": 12, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 10, "seed": 42}
 
 # Categories are free text without a bound on their number, so they are hashed into a few codes.
@@ -49,10 +48,8 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
         "day_of_month": "day(week_start)",
         "is_resolution": dates.is_resolution("week_start"),
         "is_event_week": "has_event",
+        "category_code": f"pmod(xxhash64(category), {_CATEGORY_CODES})",
     }
-    code = F.expr(f"pmod(xxhash64(category), {_CATEGORY_CODES})").alias(
-        "category_code", metadata={"ml_attr": {"type": "nominal", "num_vals": _CATEGORY_CODES}}
-    )
     weeks = (
         panel.selectExpr(
             "*",
@@ -62,12 +59,11 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
         )
         .where(f"n_weeks >= {min_weeks} AND weeks_before > 0")
         .selectExpr("*", f"mean_13 + {_MIN_LEVEL} AS level")
-        .select("*", code, *exprs(*named(inputs)))
+        .selectExpr("*", *named(inputs))
     )
-    assembler = VectorAssembler(inputCols=[*inputs, "category_code"], outputCol="features")
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     return assembler.transform(weeks).selectExpr(
-        *SHOP_CATEGORY,
-        "week_start",
+        *_CELL,
         "units AS actual",
         "lag_1 AS naive",
         "level",
@@ -78,6 +74,14 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
     )
 
 
+def _with_boosted_votes(earlier: DataFrame, holdout: DataFrame) -> DataFrame:
+    n_rows = earlier.count()
+    if not n_rows:
+        return holdout.selectExpr("*", "0D AS boosted")
+    regressor = GBTRegressor(weightCol="weight", predictionCol="boosted", **_BOOSTING)
+    return regressor.fit(in_fixed_order(earlier, _CELL, n_rows)).transform(holdout)
+
+
 def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int = 14) -> DataFrame:
     """Both models' predictions for the last weeks of each shop with at least ``min_weeks``.
 
@@ -86,24 +90,15 @@ def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int
     """
     rows = materialize(_model_rows(panel, holdout_weeks, min_weeks))
     earlier, holdout = rows.where("is_training"), rows.where("NOT is_training")
-    estimators = {"forest": _FOREST.regressor(), "boosted": GBTRegressor(**_BOOSTING)}
-    if n_rows := earlier.count():
-        identity = [*SHOP_CATEGORY, "week_start"]
-        training = training_set(earlier, n_rows, identity, "features", "label", "weight")
-        fits = [
-            partial(estimator.setPredictionCol(name).setWeightCol("weight").fit, training)
-            for name, estimator in estimators.items()
-        ]
-        for model in concurrently(panel.sparkSession, *fits):
-            holdout = model.transform(holdout)
-    else:
-        holdout = holdout.selectExpr("*", *(f"0D AS {name}" for name in estimators))
-    by_model = ", ".join(f"'{name}', {name}" for name in estimators)
-    return holdout.selectExpr("*", f"stack(2, {by_model}) AS (model_name, multiple)").selectExpr(
-        *SHOP_CATEGORY,
-        "week_start",
-        "model_name",
-        "actual",
-        "naive",
-        "greatest(0D, multiple * level) AS predicted",
+    forest, boosted = concurrently(
+        panel.sparkSession,
+        partial(grow_forest, earlier, _CELL, weightCol="weight"),
+        partial(_with_boosted_votes, earlier, holdout),
+    )
+    return (
+        forest.transform(boosted, "forest")
+        .selectExpr("*", "stack(2, 'forest', forest, 'boosted', boosted) AS (model_name, multiple)")
+        .selectExpr(
+            *_CELL, "model_name", "actual", "naive", "greatest(0D, multiple * level) AS predicted"
+        )
     )

@@ -50,12 +50,11 @@ def calibrate(
     any takes the median of the others. ``origin`` is ``calibrated``, or ``donor_only`` for a series
     without sales, which keeps the corrections in ``priors``, or ``default`` if the donor is empty.
     """
-    donor_summary = donor_indices(donor).coalesce(1).selectExpr(
-        f"""struct(
-            {gather_factors()} AS factors,
-            coalesce(sum(IF(kind = 'weekday', n_days, 0)), 0) AS n_days,
-            sum(IF(kind = 'weekday', units, 0)) AS units)"""
-    )
+    summary = f"""struct(
+        {gather_factors()} AS factors,
+        coalesce(sum(IF(kind = 'weekday', n_days, 0)), 0) AS n_days,
+        sum(IF(kind = 'weekday', units, 0)) AS units)"""
+    donor_summary = donor_indices(donor).coalesce(1).selectExpr(summary)
     observed = ratio("units", "month_active_days[i] * active_mean * donor.factors.month[i]")
     shrunk = f"""zip_with(
         transform(month_units, (units, i) -> {observed}), month_active_days,
@@ -85,7 +84,7 @@ def calibrate(
             "* EXCEPT (defaults, donor, shrunk, known, active_days)",
             f"{factors} AS factors",
             "coalesce(active_days, 0) AS active_days",
-            "coalesce(array_size(filter(month_active_days, days -> days > 0)), 0) AS months_with_data",
+            "coalesce(array_size(array_remove(month_active_days, 0)), 0) AS months_with_data",
             "donor.n_days AS donor_days",
             f"coalesce({scale}, {literal(DEFAULT_SCALE_FACTOR)}) AS scale_factor",
         )

@@ -76,10 +76,12 @@ def factor_rows(frame: DataFrame, *carried: str) -> DataFrame:
 def describe_factors(factors: DataFrame) -> DataFrame:
     """List factors with a ``description`` and their ``position`` per kind, slots in text order."""
     month = "date_format(make_date(2000, pmod(slot - 1, 12) + 1, 1), 'MMMM')"
+    weekday = day_name("pmod(slot, 7)")
     description = f"""CASE kind
-        WHEN 'weekday' THEN concat('Demand on ', {day_name("pmod(slot, 7)")}, 's against an average day')
+        WHEN 'weekday' THEN concat('Demand on ', {weekday}, 's against an average day')
         WHEN 'month' THEN concat('Daily demand in ', {month}, ' against an average day')
-        WHEN 'correction' THEN concat('Local adjustment of the borrowed factor for ', {month}) END"""
+        WHEN 'correction' THEN concat('Local adjustment of the borrowed factor for ', {month})
+        END"""
     return factors.selectExpr(
         "kind",
         "slot",

@@ -1,6 +1,6 @@
 """Keeping work evenly spread when one shop, sheet or file holds much of the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchcast.functions.expressions import RUNNING, exprs, over
@@ -11,7 +11,8 @@ from stitchcast.sources.scratch import materialize
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: the cores, or the configured shuffle partitions if more."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(configured)) if configured.isdigit() else cores
 
 
 def spread(frame: DataFrame, keys: Keys) -> DataFrame:
@@ -60,7 +61,7 @@ def top_rows(frame: DataFrame, keys: Keys, order: str, limit: int) -> DataFrame:
     return ranked.where(f"position <= {int(limit)}")
 
 
-def number_rows(frame: DataFrame, keys: Keys, *order) -> DataFrame:
+def number_rows(frame: DataFrame, keys: Keys, *order: Column | str) -> DataFrame:
     """Add ``position``, from 1 per key in the given order, without gathering a key in one task.
 
     Rows are sorted into ranges, which cut through large keys. Each range numbers its own rows and

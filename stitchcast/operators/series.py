@@ -63,7 +63,8 @@ def fill_gaps(
     Each row generates the empty periods that follow it, so there is no calendar to join.
     """
     in_order = over(keys, period)
-    first = f"IF(lag({period}) {in_order} IS NULL, datediff({start}, {period}), 0)" if start else "0"
+    is_first = f"lag({period}) {in_order} IS NULL"
+    first = f"IF({is_first}, datediff({start}, {period}), 0)" if start else "0"
     stop = f"coalesce(date_sub(lead({period}) {in_order}, {step}), {end or period})"
     return (
         spread(totals, keys)

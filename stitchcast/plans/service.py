@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stitchcast.models.forest import ForestSettings
 from stitchcast.operators import planning
 from stitchcast.operators.runs import winning_forecasts
 from stitchcast.operators.sales_reports import list_top_categories, sales_spans
@@ -45,7 +44,6 @@ def run_service(
     *,
     run_id: int,
     as_of: datetime,
-    forest: ForestSettings = ForestSettings(),
 ) -> None:
     """Load, train and advise. Started again with its ``run_id``, it skips the finished stages.
 
@@ -55,9 +53,7 @@ def run_service(
     daily, features = store.read("daily_series"), store.read("daily_features")
     if daily.isEmpty():
         return
-    train_models(
-        store, daily, donor, priors, run_id=run_id, as_of=as_of, features=features, forest=forest
-    )
+    train_models(store, daily, donor, priors, run_id=run_id, as_of=as_of, features=features)
     issue_advice(store, label=f"advise {run_id}")
 
 

@@ -70,10 +70,13 @@ def load_uploads(
     """Validate, clean and store a batch of uploads, unless ``label`` was loaded before.
 
     A refused file is quarantined and affects no other. A file older than the one that its shop
-    has in the store is logged but replaces nothing. Without ``priors`` no features are written.
+    has in the store is logged but replaces nothing. Without ``priors`` the store's own default
+    factors are used, and if it has none, no features are written.
     """
     if store.has_batch(label):
         return
+    if priors is None and store.parts("default_factors"):
+        priors = store.read("default_factors")
     with workspace(store.spark) as scratch, store.batch(label) as batch:
         records = stage(upload_records(uploads), f"{scratch}/records")
         file_layouts = materialize(layouts.file_layouts(records, keywords))

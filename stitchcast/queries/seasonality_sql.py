@@ -4,7 +4,7 @@ from stitchcast.queries.inputs_sql import DONOR, SAVED_FACTORS, SERIES, SHOP_FAC
 
 
 def calibrated_slots(series: str, keys: str, owners: str) -> str:
-    """The 31 calibrated factors of every series in ``owners``, from the daily units in ``series``."""
+    """The 31 calibrated factors of each key in ``owners``, from the daily units in ``series``."""
     return f"""
 month_ratios AS (
     SELECT {keys}, 'correction' AS kind, month AS slot,

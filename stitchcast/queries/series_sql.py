@@ -19,7 +19,8 @@ _WAVES = """
 
 
 def _rolling(function: str, days: int, skip: int) -> str:
-    return f"{function}(units) OVER (w ROWS BETWEEN {days + skip - 1} PRECEDING AND {skip} PRECEDING)"
+    rows = f"{days + skip - 1} PRECEDING AND {skip} PRECEDING"
+    return f"{function}(units) OVER (w ROWS BETWEEN {rows})"
 
 
 def _statistics(std: str, skip: int) -> str:

@@ -94,7 +94,8 @@ shop_totals AS (
            max(week_start) AS last_week
     FROM dated GROUP BY shop_id)
 SELECT t.*, count(DISTINCT category) AS kept_categories, count(units) AS panel_rows,
-       coalesce(sum(units), 0)::BIGINT AS panel_units, count(*) FILTER (has_event = 1) AS event_rows,
+       coalesce(sum(units), 0)::BIGINT AS panel_units,
+       count(*) FILTER (has_event = 1) AS event_rows,
        count(change) AS matrix_rows, avg(abs(change)) AS naive_mae
 FROM shop_totals t
 LEFT JOIN (SELECT *, units - lag(units) OVER w AS change FROM panel {_IN_ORDER}) USING (shop_id)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 Keys = Sequence[str]
-"""The columns that identify one demand series."""
+"""The columns that identify one demand series. They must not hold nulls."""
 
 SHOP: Keys = ("shop_id",)
 SHOP_CATEGORY: Keys = ("shop_id", "category")

@@ -88,7 +88,7 @@ def split_records(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"size({_fields('header')}) AS width")
         .selectExpr("*", f"regexp_extract_all(text, {next_record}, 1) AS records")
         .selectExpr("*", f"{reason} AS reason", "size(records) - 1 AS data_rows")
-        .selectExpr("*", "posexplode_outer(IF(reason IS NULL, records, NULL)) AS (record_no, record)")
+        .selectExpr("*", "posexplode_outer(nvl2(reason, NULL, records)) AS (record_no, record)")
     )
     return records.selectExpr(
         "*", f"transform({_fields('record')}, field -> {_cell_value('field')}) AS filled"

@@ -24,7 +24,8 @@ def to_documents(calibration: DataFrame, computed_at: datetime, keys: Keys = SHO
     )
     document = f"""struct(
         {maps}, origin, {literal(computed_at.isoformat())} AS computed_at, scale_factor,
-        active_days, donor_days, {round_half_up("donor_mean", 2)} AS donor_mean, months_with_data)"""
+        active_days, donor_days, {round_half_up("donor_mean", 2)} AS donor_mean,
+        months_with_data)"""
     return calibration.selectExpr(
         *keys, f"to_json({document}, map('ignoreNullFields', 'false')) AS index_json"
     )

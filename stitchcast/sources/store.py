@@ -32,6 +32,10 @@ class Part:
     n_rows: int
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 class Batch:
     """Changes that become visible together.
 
@@ -54,11 +58,14 @@ class Batch:
 
     def upsert(self, table: str, rows: DataFrame, keys: Keys) -> DataFrame:
         """Put rows in the place of all earlier rows that have the same keys."""
-        if any(part.keys not in ([], list(keys)) for part in self.store.parts(table)):
-            raise ValueError(f"Earlier upserts into {table} used other keys than {list(keys)}.")
         return self._write(table, rows, "upsert", keys)
 
     def _write(self, table: str, rows: DataFrame, mode: str, keys: Keys = ()) -> DataFrame:
+        kept = [] if mode == "replace" else self.store.parts(table)
+        if kept and _types(StructType.fromJson(kept[-1].schema)) != _types(rows.schema):
+            raise ValueError(f"The rows do not have the columns of {table}: {rows.dtypes}")
+        if keys and any(part.keys not in ([], list(keys)) for part in kept):
+            raise ValueError(f"Earlier upserts into {table} used other keys than {list(keys)}.")
         path = f"{self.store.root}/{table}/batch={self._id}"
         n_rows = write_counted(rows, lambda writer: writer.parquet(path))
         self.parts[table] = Part(self._id, mode, list(keys), rows.schema.jsonValue(), n_rows)

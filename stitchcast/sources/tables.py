@@ -52,5 +52,6 @@ def stream_table(
     folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     pattern = f"{folder}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default a file that is moved in a week after it was written would be passed over.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -20,7 +20,8 @@ def read_upload_folder(spark: SparkSession, folder: str, shop_id: int | None = N
 
     The files belong to ``shop_id`` or, without it, to the shop whose number names their folder,
     as in ``inbox/1042/orders.csv``. A file's id is a hash of its path and modification time, so a
-    file that is sent again counts as a new upload.
+    file that is sent again counts as a new upload. Like every Spark source, this does not list
+    files of no bytes or whose name starts with ``_`` or ``.``.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     shop_of_folder = r"""coalesce(

@@ -7,19 +7,27 @@ from stitchcast.operators.calibration import donor_indices, donor_series
 from stitchcast.sources.store import Store
 from stitchcast.streaming.sink import start_into_store
 
+_DAY = ["purchase_day"]
+
 
 def keep_donor_indices(
     purchases: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Upsert ``donor_days`` and renew ``donor_indices`` from them, both in one step.
 
-    The streaming state is one count per calendar day.
+    A batch's counts are simply added to the stored ones. There is one per calendar day, far too
+    few to be worth a state store on every shuffle partition.
     """
 
-    def apply_batch(changed: DataFrame, label: str) -> None:
+    def apply_batch(arrived: DataFrame, label: str) -> None:
+        added = donor_series(arrived)
+        stored = store.read("donor_days", like=added)
+        totals = added.join(stored.withColumnRenamed("units", "earlier"), _DAY, "left").selectExpr(
+            *_DAY, "units + coalesce(earlier, 0) AS units"
+        )
         with store.batch(label) as batch:
-            days = batch.upsert("donor_days", changed, ["purchase_day"])
-            others = store.read("donor_days", like=days).join(days, "purchase_day", "left_anti")
-            batch.replace("donor_indices", donor_indices(days.unionByName(others)))
+            changed = batch.upsert("donor_days", totals, _DAY)
+            days = changed.unionByName(stored.join(changed, _DAY, "left_anti"))
+            batch.replace("donor_indices", donor_indices(days))
 
-    return start_into_store(donor_series(purchases), store, "donor_indices", apply_batch, every)
+    return start_into_store(purchases, store, "donor_indices", apply_batch, every)

@@ -222,7 +222,8 @@ class Upload:
             return
         self.found_by, self.date_col = candidates[0]
         recent = [col for col in full if min(dated[col]).year >= 2020]
-        if recent and any(d and d.year < 2000 for d in _column_dates(self.column(self.date_col))[1]):
+        _, first_choice = _column_dates(self.column(self.date_col))
+        if recent and any(moment and moment.year < 2000 for moment in first_choice):
             self.found_by, self.date_col = "rescue", recent[0]
         self.is_serial, self.dates = _column_dates(self.column(self.date_col))
 
@@ -263,7 +264,7 @@ def current_uploads(uploads):
 
 
 def upload_rows(files, shops=None):
-    """Rows of ``upload_files`` from (name, content) pairs, by default each for a shop of its own."""
+    """Rows of ``upload_files`` from (name, content) pairs, by default each of another shop."""
     return [
         {
             "upload_id": number,
@@ -288,7 +289,7 @@ AWKWARD_FILES = [
     ("rescue.csv", "date,old,update_date\n1970-01-01,1/1/2019,1/2/2025\n,1/1/2025,2/2/2025\n"),
     ("passed over.csv", "update_date,dia_semana,Día\n1/1/2025,1/1/2025,2/1/2025\n"),
     ("half.csv", "a,b\n1/1/2025,x\nx,1/1/2025\n"),
-    ("roles.csv", " Sub  Total ,TOTAL,Product Type,Antigüedad,,Precio ($),,date\n1,2,a,b,,3,,1/1/2025"),
+    ("roles.csv", "date,Precio ($), Sub  Total ,TOTAL,,Product Type,,Antigüedad\n1/1/2025,1,2,3"),
     ("header only.csv", "date,qty\n"),
     ("no rows left.csv", "date,qty\nsoon,1\n1/1/2025,0\n"),
     ("wide.csv", "date,qty\n1/1/2025,1,\n"),

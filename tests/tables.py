@@ -10,6 +10,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stitchcast.operators.ledger import distinct_sales
+from stitchcast.operators.series import daily_units
 from stitchcast.sources.tables import SCHEMAS
 
 _TYPES = {
@@ -49,9 +51,10 @@ AWKWARD_TEXTS = [
 
 def arrow_table(name, rows):
     """Rows, as dicts that may leave columns out, in the schema of an input table."""
+    declared = re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", SCHEMAS[name])
     fields = [
         (column, pa.decimal128(int(digits), int(scale)) if digits else _TYPES[kind])
-        for column, kind, digits, scale in re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", SCHEMAS[name])
+        for column, kind, digits, scale in declared
     ]
     decimals = {column for column, kind in fields if pa.types.is_decimal(kind)}
     typed = [
@@ -67,7 +70,7 @@ def frame(spark, name, rows=()):
 
 
 def write_tables(folder, **tables):
-    """Write a data folder. A table that is not given is empty; None makes a folder for its files."""
+    """Write a data folder. Tables that are not given are empty; None makes an empty folder."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         rows, path = tables.get(name, []), Path(folder, f"{name}.parquet")
@@ -96,6 +99,11 @@ def ledger_lines(histories, first_day=date(2025, 1, 6)):
     ]
 
 
+def daily_frame(spark, histories):
+    """The daily units of :func:`ledger_lines`, as a DataFrame."""
+    return daily_units(distinct_sales(frame(spark, "shop_sales", ledger_lines(histories))))
+
+
 def _awkward_sales(pick):
     # These sort differently by code point than by UTF-16 unit, locale or case.
     categories = [None, "General", "", "Zoo", "apple", "Época", "\uff5e", "\U0001f455"]
@@ -105,7 +113,7 @@ def _awkward_sales(pick):
         end = datetime(2025, 12, 20) - timedelta(days=pick([0, 26, 27, 350]))
         days = [0, n_days - 1, *(pick(range(n_days)) for _ in range(2 * n_days))]
         for number, back in enumerate(days):
-            sold_at = end - timedelta(days=back) + timedelta(microseconds=pick(range(86_400_000_000)))
+            sold_at = end + timedelta(days=-back, microseconds=pick(range(86_400_000_000)))
             lines.append(
                 {
                     "sale_id": len(lines),
@@ -221,9 +229,12 @@ def _awkward_sheets(pick):
         ["45930", "45931", "45932", "12"],
         [None, "pending"],
     ]
+    payment_days = [[None], ["3/4/2025"], ["3/4/2025", "4/4/2025", None], ["3/4/2025", "1/1/2019"]]
+    quantities = [None, "", "2", "2.7", "0.5", "-1", "+3", "1e1", "1e9", "1,5"]
+    prices = [None, "1.005", "-2.675", ".75", "$1,200", "NaN", "999999999.999"]
     rows = []
     for sheet_id in range(56):
-        others = pick([[None], ["3/4/2025"], ["3/4/2025", "4/4/2025", None], ["3/4/2025", "1/1/2019"]])
+        others = pick(payment_days)
         arrival = datetime(2025, pick([10, 10, 11]), 1)
         for row_no in range(pick([1, 2, 4, 30])):
             row = {
@@ -234,8 +245,8 @@ def _awkward_sheets(pick):
                 "order_ref": pick([None, "A", "a"]),
                 "date_text": pick(styles[sheet_id % len(styles)]),
                 "other_date_text": pick(others),
-                "quantity_text": pick([None, "", "2", "2.7", "0.5", "-1", "+3", "1e1", "1e9", "1,5"]),
-                "price_text": pick([None, "1.005", "-2.675", ".75", "$1,200", "NaN", "999999999.999"]),
+                "quantity_text": pick(quantities),
+                "price_text": pick(prices),
                 "product_text": pick([None, *AWKWARD_TEXTS]),
                 "category_text": pick([None, " ", "t-sHIRT 3d", "\tAÑO  nuevo\u00a0", "o'neil"]),
             }
@@ -248,8 +259,8 @@ def awkward_tables():
     pick = random.Random(7).choice
     days = [date(2025, 12, 24) - timedelta(back) for back in (-1, 0, 30, 31, 91, 92, 365, 366)]
     interest = [
-        {"keyword": keyword, "geo": geo, "interest_day": day, "fetched_at": datetime(2026, 1, fetch)}
-        | {"score": pick([None, 0, 37, 100])}
+        {"keyword": keyword, "geo": geo, "interest_day": day}
+        | {"fetched_at": datetime(2026, 1, fetch), "score": pick([None, 0, 37, 100])}
         for keyword in ("tee", "Tee", "hood", "late", "")
         for geo in ("MX", "", "US")
         for day in days

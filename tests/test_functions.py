@@ -54,7 +54,8 @@ def test_serial_dates(spark):
 def test_numbers(spark):
     readable = {".75": "0.75", "+3.": "3", "-1E2": "-100", "999999999.99": "999999999.99"}
     readable |= {"0.99999999999999999999": "0.99999999999999999999", "1e-999999999": "0"}
-    unreadable = ["$1,200", "1,5", "NaN", "Infinity", "1e9", "1e2147483647", "1d", "0x1", "٣", ".", ""]
+    unreadable = ["$1,200", "1,5", "NaN", "Infinity", "1e9", "1e2147483647", "1d", "0x1"]
+    unreadable += ["٣", ".", ""]
     cases = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable)
     check(spark, parsing.exact_number("x"), cases)
 
@@ -65,7 +66,8 @@ def test_stripping_covers_unicode_white_space(spark):
 
 
 def test_title_case_is_that_of_python(spark):
-    texts = ["t-sHIRT 3d o'neil", "AÑO  nuevo", "ßeta ǆem", "ΟΔΟΣ", "rock & ink_2x", "\U0001f455tee", ""]
+    texts = ["t-sHIRT 3d o'neil", "AÑO  nuevo", "ßeta ǆem", "ΟΔΟΣ", "rock & ink_2x"]
+    texts += ["\U0001f455tee", ""]
     check(spark, parsing.title_case("x"), {text: text.title() for text in texts})
 
 

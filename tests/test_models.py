@@ -11,15 +11,16 @@ from pyspark.ml.feature import VectorAssembler
 
 from stitchcast.models import forest
 from stitchcast.models.batching import map_series
+from stitchcast.models.forest_rollout import Trees
+from stitchcast.models.tree_training import ForestSettings, grow_forest
 from stitchcast.operators import features, series
 from stitchcast.operators.factors import starting_priors, with_shared_factors
-from stitchcast.operators.ledger import distinct_sales
 from stitchcast.queries.index import QUERIES
 from stitchcast.queries.inputs_sql import SERIES
 from tests.compare import STATEMENTS, run_sql
-from tests.tables import awkward_tables, frame, ledger_lines, write_tables
+from tests.tables import awkward_tables, daily_frame, ledger_lines, write_tables
 
-FORECASTERS = {"sarima_forecast": 14, "trend_seasonal_forecast": 14, "forest_recursive_forecast": 30}
+MIN_DAYS = {"sarima_forecast": 14, "trend_seasonal_forecast": 14, "forest_recursive_forecast": 30}
 
 
 def _holdout_length(n_days):
@@ -43,7 +44,7 @@ def odd_histories():
     return shops | {200: [3] * 60, 201: [1] + [0] * 98 + [1], 202: [1] * 40 + [10**9] + [1] * 40}
 
 
-@pytest.mark.parametrize("name", FORECASTERS)
+@pytest.mark.parametrize("name", MIN_DAYS)
 def test_forecasts_beat_repeating_last_week_and_know_the_weekdays(spark, data_dir, histories, name):
     result = _run(spark, name, data_dir).sort_values("forecast_day")
     beats, knows = [], []
@@ -61,14 +62,14 @@ def test_forecasts_beat_repeating_last_week_and_know_the_weekdays(spark, data_di
     assert np.mean(beats) > 0.75 and np.mean(knows) > 0.75
 
 
-@pytest.mark.parametrize("name", FORECASTERS)
-def test_trials_cover_the_right_days_and_never_see_the_holdout(spark, tmp_path, odd_histories, name):
+@pytest.mark.parametrize("name", MIN_DAYS)
+def test_trials_cover_their_days_and_never_see_the_holdout(spark, tmp_path, odd_histories, name):
     def forecast(shops, folder):
         rows = _run(spark, name, write_tables(tmp_path / folder, shop_sales=ledger_lines(shops)))
         return rows.sort_values(["shop_id", "forecast_day"], ignore_index=True)
 
     result = forecast(odd_histories, "real")
-    eligible = {shop: days for shop, days in odd_histories.items() if len(days) >= FORECASTERS[name]}
+    eligible = {shop: days for shop, days in odd_histories.items() if len(days) >= MIN_DAYS[name]}
     assert set(result.shop_id) == set(eligible)
     assert np.isfinite(result.predicted).all() and (result.predicted >= 0).all()
     tampered = {}
@@ -113,7 +114,7 @@ def test_category_diagnostics_choose_a_method_by_length(spark, tmp_path):
     history = {n: 1 + rng.poisson(5, n) for n in (3, 7, 97, 98, 400)} | {500: [2] * 120}
     folder = write_tables(tmp_path, shop_sales=ledger_lines(history))
     result = _run(spark, "category_sarima_diagnostics", folder).set_index("shop_id").sort_index()
-    assert list(result.method) == ["mean", "smoothing", "smoothing", "sarima", "sarima", "smoothing"]
+    assert list(result.method) == ["mean", *["smoothing"] * 2, *["sarima"] * 2, "smoothing"]
     fitted = result.method == "sarima"
     assert (result.aic.notna() == fitted).all() and (result.fallback_reason.isna() == fitted).all()
     assert result.residual_rmse[400] == pytest.approx(5**0.5, rel=0.1)
@@ -163,21 +164,36 @@ def test_the_forest_fits_holdout_days_from_their_stored_features(spark, data_dir
 
 
 def test_the_forest_relies_on_recent_demand(spark, data_root):
-    ranking = _run(spark, "forest_feature_importance", f"{data_root}/sf0.001").sort_values("position")
+    ranking = _run(spark, "forest_feature_importance", f"{data_root}/sf0.001")
+    ranking = ranking.sort_values("position")
     assert sorted(ranking.feature) == sorted(features.MODEL_INPUTS) and len(ranking) == 26
-    assert ranking.importance.is_monotonic_decreasing and ranking.importance.sum() == pytest.approx(1)
+    assert ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1)
     assert list(ranking.is_top) == [True] * 5 + [False] * 21
     assert ranking.importance[ranking.feature.isin(features.HISTORY_FEATURES)].sum() > 0.5
 
 
+def test_shards_grow_all_the_trees_and_vote_as_one_forest(spark):
+    columns = ["id", "id % 7 AS a", "id % 11 AS b", "a * a + b / 9 AS label"]
+    rows = spark.range(16_000).selectExpr(*columns)
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    model = grow_forest(rows, ["id"], ForestSettings(trees=10, feature_subset="all"))
+    assert [part.getNumTrees for part in model.parts] == [4, 3, 3]
+    assert model.importances().sum() == pytest.approx(1) and model.importances()[0] > 0.99
+    voted = model.transform(rows.limit(77)).drop("features").toArrow().to_pandas()
+    assert list(voted.prediction) == pytest.approx(list(voted.label), abs=0.6)
+    trees = Trees.from_description("".join(part.toDebugString for part in model.parts), depth=6)
+    assert trees.predict(voted[["a", "b"]].to_numpy()) == pytest.approx(voted.prediction.to_numpy())
+
+
 def test_the_rollout_equals_mllib_predicting_one_day_at_a_time(spark):
     rng = np.random.default_rng(3)
-    ledger = frame(spark, "shop_sales", ledger_lines({n: [1, *rng.poisson(2, n), 1] for n in (21, 300)}))
-    daily, priors = series.daily_units(distinct_sales(ledger)), starting_priors(spark)
+    daily = daily_frame(spark, {n: [1, *rng.poisson(2, n), 1] for n in (21, 300)})
+    priors = starting_priors(spark)
     causal = features.causal_features(features.history_features(series.fill_gaps(daily)))
     assembler = VectorAssembler(inputCols=list(features.MODEL_INPUTS), outputCol="features")
     days = assembler.transform(features.feature_matrix(with_shared_factors(causal, priors)))
-    model = forest.ForestSettings(trees=8).regressor().setLabelCol("units").fit(days.cache())
+    model = grow_forest(days.cache(), ["shop_id", "sale_day"], ForestSettings(8), labelCol="units")
 
     state = with_shared_factors(series.pack_series(daily), priors).orderBy("shop_id")
     state = spark.createDataFrame(state.toArrow())
@@ -195,12 +211,12 @@ def test_the_rollout_equals_mllib_predicting_one_day_at_a_time(spark):
 
 def test_the_forest_can_be_refitted_or_tested_on_stored_features(spark):
     history = [*(1 + np.random.default_rng(5).poisson(3, 200)), *[40] * 30]
-    daily = series.daily_units(distinct_sales(frame(spark, "shop_sales", ledger_lines({1: history}))))
+    daily = daily_frame(spark, {1: history})
     stored = features.history_features(series.fill_gaps(daily))
     packed = with_shared_factors(series.pack_series(daily), starting_priors(spark))
 
     def totals(**options):
-        trials = forest.forest_trials(stored, packed, settings=forest.ForestSettings(10, **options))
+        trials = forest.forest_trials(stored, packed, settings=ForestSettings(10), **options)
         return {trial.phase: sum(trial.predicted) for trial in trials.collect()}
 
     plain, refitted, leaky = totals(), totals(refit=True), totals(causal=False)
@@ -212,7 +228,8 @@ def test_the_forest_can_be_refitted_or_tested_on_stored_features(spark):
 def test_weekly_trees_beat_last_week(spark, data_dir):
     result = _run(spark, "weekly_tree_models", data_dir)
     cells = f"""SELECT shop_id, category, week_start, actual, predicted AS naive
-                FROM ({STATEMENTS["weekly_naive_errors"]}) WINDOW w AS (PARTITION BY shop_id, category)
+                FROM ({STATEMENTS["weekly_naive_errors"]})
+                WINDOW w AS (PARTITION BY shop_id, category)
                 QUALIFY count(*) OVER w >= 13 AND week_start > max(week_start) OVER w - 28"""
     expected = run_sql(cells, data_dir).to_pandas()
     assert set(result.model_name) == {"forest", "boosted"} and (result.predicted >= 0).all()
@@ -224,12 +241,11 @@ def test_weekly_trees_beat_last_week(spark, data_dir):
 
 def test_weekly_trees_never_see_the_week_that_they_predict(spark, tmp_path):
     history = list(1 + np.random.default_rng(4).poisson(2, 140))
-    predictions = [
-        _run(spark, "weekly_tree_models", write_tables(tmp_path / name, shop_sales=ledger_lines({1: days})))
-        .sort_values(["model_name", "week_start"])
-        .predicted.tolist()
-        for name, days in (("real", history), ("tampered", history[:-1] + [500]))
-    ]
+    predictions = []
+    for name, days in (("real", history), ("tampered", history[:-1] + [500])):
+        folder = write_tables(tmp_path / name, shop_sales=ledger_lines({1: days}))
+        result = _run(spark, "weekly_tree_models", folder)
+        predictions.append(list(result.sort_values(["model_name", "week_start"]).predicted))
     assert len(predictions[0]) == 8 and predictions[0] == pytest.approx(predictions[1])
 
 

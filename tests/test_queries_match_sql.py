@@ -18,11 +18,12 @@ def comparisons(request, spark, data_root, tmp_path_factory):
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (name, tables): pool.submit(assert_matches_sql, spark, name, folders[tables])
-            for name, tables in ((case["name"], case["tables"]) for case in selected)
+            for name, tables in selected
             if os.path.isdir(folders[tables])
         }
         pool.shutdown(cancel_futures=True)

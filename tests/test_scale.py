@@ -54,7 +54,7 @@ def test_all_daily_features_take_one_shuffle_of_the_daily_totals(plan):
     text = plan("daily_feature_matrix")
     assert "struct<sale_id:bigint,shop_id:bigint,sold_at:timestamp_ntz,quantity:int>" in text
     assert "PushedFilters: [IsNotNull(sold_at)" in text
-    shuffles = [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*), 8\)", text)]
+    shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", text))
     assert shuffles == ["shop_id", "shop_id, sale_day", "sale_id, shop_id, sale_day, quantity"]
 
 

@@ -42,7 +42,8 @@ def test_stored_features_include_the_day_itself(ask):
 def test_next_day_features(ask):
     expected = {"lag_1": 10, "lag_7": 4, "mean_7": 7, "std_7": 2, "week_change_pct": 0}
     expected |= {"momentum_7": 6, "days_since_start": 10, "trend": 10 / 9}
-    assert _fields(ask("next_day_features", {1: range(1, 11)})[0], expected) == pytest.approx(expected)
+    [row] = ask("next_day_features", {1: range(1, 11)})
+    assert _fields(row, expected) == pytest.approx(expected)
 
 
 def test_causal_features_are_the_next_day_features_of_the_days_before(ask):
@@ -101,8 +102,9 @@ def test_parameters_out_of_range_are_refused(spark, data_dir, name, parameters):
 
 
 def test_series_can_be_keyed_by_any_columns(spark):
-    lines = [line | {"product": f"design {line['quantity']}"} for line in ledger_lines({1: [1, 2, 0, 1]})]
-    daily = series.daily_units(distinct_sales(frame(spark, "shop_sales", lines), "product"), ["product"])
+    sales = distinct_sales(frame(spark, "shop_sales", ledger_lines({1: [1, 2, 0, 1]})))
+    designs = sales.selectExpr("*", "concat('design ', quantity) AS product")
+    daily = series.daily_units(designs, ["product"])
     packed = series.pack_series(daily, ["product"]).select("product", "history")
     assert dict(packed.collect()) == {"design 1": [1, 0, 0, 1], "design 2": [2]}
 
@@ -132,7 +134,10 @@ def test_small_distinct_counts_are_exact(spark, data_dir):
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     sales = spark.range(200_000).selectExpr(
-        "'a' AS category", "DATE '2025-01-01' AS sale_day", "string(id) AS product", "id % 3 AS shop_id"
+        "'a' AS category",
+        "DATE '2025-01-01' AS sale_day",
+        "string(id) AS product",
+        "id % 3 AS shop_id",
     )
     once = estimate_variety(sales).first()
     assert (once.n_products, once.n_shops) == (pytest.approx(200_000, rel=0.03), 3)

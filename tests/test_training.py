@@ -7,17 +7,15 @@ import numpy as np
 import pytest
 
 from stitchcast.models import sarima
-from stitchcast.models.forest import ForestSettings
+from stitchcast.models.tree_training import ForestSettings
 from stitchcast.operators.factors import starting_priors
-from stitchcast.operators.ledger import distinct_sales
 from stitchcast.operators.runs import leaderboard
-from stitchcast.operators.series import daily_units
 from stitchcast.plans.training import train_models, training_report
 from stitchcast.queries.index import QUERIES
 from stitchcast.settings import AS_OF, CONTEST_MODELS
 from tests.compare import STATEMENTS, run_sql
 from tests.plain_uploads import upload_rows
-from tests.tables import frame, ledger_lines, write_tables
+from tests.tables import daily_frame, ledger_lines, write_tables
 
 
 def _history(n_days):
@@ -70,6 +68,11 @@ def test_a_run_is_judged_and_published(spark, store, tmp_path):
     assert list(forecasts.high_units) == pytest.approx(list(1.3 * forecasts.units), abs=0.012)
     assert len(_table(store, "factor_documents")) == 6
 
+    elsewhere = [{"run_id": 1, "shop_id": 7, "run_at": datetime(2024, 1, 1), "baseline_mae": 1}]
+    imported = write_tables(tmp_path / "imported", training_runs=elsewhere)
+    published = QUERIES["publish_run_records"](spark, imported, store.root)
+    assert published.where("shop_id = 7").collect() == [(7, 2, 3, 42, 42, 90)]
+
 
 def test_training_without_sales_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="no sales"):
@@ -79,10 +82,11 @@ def test_training_without_sales_is_an_error(spark, tmp_path):
 def test_a_run_survives_a_stop_a_failed_model_and_a_failed_calibration(
     spark, store, stopping_after, monkeypatch
 ):
-    daily = daily_units(distinct_sales(frame(spark, "shop_sales", ledger_lines({1: _history(60)}))))
+    daily = daily_frame(spark, {1: _history(60)})
+    days = spark.range(9).selectExpr("id", "date_from_unix_date(int(id)) AS purchase_day")
 
     def train(run_id, donor_units):
-        donor = spark.range(9).selectExpr("date_from_unix_date(int(id)) AS purchase_day", donor_units)
+        donor = days.selectExpr("purchase_day", donor_units)
         options = {"as_of": datetime(2025, 12, run_id), "forest": ForestSettings(trees=5)}
         train_models(store, daily, donor, starting_priors(spark), run_id=run_id, **options)
 
@@ -93,9 +97,10 @@ def test_a_run_survives_a_stop_a_failed_model_and_a_failed_calibration(
     train(1, "id AS units")
 
     failure = "raise_error('made up for the test')"
-    monkeypatch.setattr(sarima, "sarima_trials", lambda *_: spark.range(1).selectExpr(failure).first())
+    monkeypatch.setattr(sarima, "sarima_trials", lambda *_: days.selectExpr(failure).first())
     train(2, f"bigint({failure}) AS units")
-    outcomes = {row.model_name: (row.status, bool(row.reason)) for row in training_report(store, 2).collect()}
+    reports = training_report(store, 2).collect()
+    outcomes = {report.model_name: (report.status, bool(report.reason)) for report in reports}
     assert outcomes == {"sarima": ("failed", True), "trend": ("ok", False), "forest": ("ok", False)}
     assert sorted(_table(store, "training_runs").run_id) == [1, 2]
     assert sorted(_table(store, "model_metrics").run_id) == [1, 1, 1, 2, 2]

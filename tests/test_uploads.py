@@ -58,10 +58,11 @@ def test_workbooks_are_read_as_cells(case):
 
 def test_workbook_headers_are_found(case):
     expected = [
-        (file.upload_id, col, file.header_row, text, sum(map(bool, file.column(col))), len(file.rows))
+        (file.upload_id, col, file.header_row, text, filled, len(file.rows))
         for file in case.files
         if file.kind == "workbook"
         for col, text in file.headers.items()
+        if (filled := sum(map(bool, file.column(col))))
     ]
     case.check(uploads.workbook_headers, expected)
 
@@ -133,7 +134,8 @@ def test_refused_files_come_with_a_reason(case):
 
 
 def test_a_folder_of_files_serves_as_uploads(spark, tmp_path):
-    for path, content in {"7/a.csv": b"date\n1/1/2025", "8/b.xlsx": workbook([["Date"], [45930]])}.items():
+    files = {"7/a.csv": b"date\n1/1/2025", "8/b.xlsx": workbook([["Date"], [45930]])}
+    for path, content in files.items():
         (tmp_path / path).parent.mkdir()
         (tmp_path / path).write_bytes(content)
     raw = uploads.unify_upload_layouts(spark, "unused", folder=str(tmp_path))
@@ -164,7 +166,7 @@ def test_whatever_a_csv_writer_writes_is_read_back(spark, files):
         text = io.StringIO()
         csv.writer(text, delimiter=mark).writerows([["x", "y"], *rows])
         contents.append(text.getvalue())
-    expected = [[["x", "y"], *([cell or None for cell in row] for row in rows)] for rows, _ in files]
+    expected = [[["x", "y"], *([x or None, y or None] for x, y in rows)] for rows, _ in files]
     assert _records(spark, delimited_records, "a.csv", contents) == expected
 
 
