@@ -22,7 +22,8 @@ def week_start(day: str) -> str:
 
 def year_week(day: str) -> str:
     """The ISO year and week, such as 2026-W01 for 29 December 2025."""
-    return f"concat(extract(YEAROFWEEK FROM {day}), '-W', lpad(weekofyear({day}), 2, '0'))"
+    year, week = f"extract(YEAROFWEEK FROM {day})", f"weekofyear({day})"
+    return f"concat(lpad({year}, 4, '0'), '-W', lpad({week}, 2, '0'))"
 
 
 def season(day: str) -> str:

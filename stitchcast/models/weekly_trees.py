@@ -10,11 +10,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
-from stitchcast.functions import dates
-from stitchcast.functions.expressions import WHOLE_SERIES, last_rows, named, over
+from stitchcast.functions import dates, scores
+from stitchcast.functions.expressions import WHOLE_SERIES, exprs, last_rows, named, over
 from stitchcast.models.tree_training import grow_forest, in_fixed_order
 from stitchcast.session import concurrently
-from stitchcast.settings import SHOP_CATEGORY
+from stitchcast.settings import SHOP, SHOP_CATEGORY
 from stitchcast.sources.scratch import materialize
 
 _CELL = (*SHOP_CATEGORY, "week_start")
@@ -102,3 +102,27 @@ def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int
             *_CELL, "model_name", "actual", "naive", "greatest(0D, multiple * level) AS predicted"
         )
     )
+
+
+def rank_weekly_models(predictions: DataFrame) -> DataFrame:
+    """Score both models and the ``naive`` forecast per shop, and rank them by percent error."""
+    naive = predictions.where("model_name = 'forest'").selectExpr(
+        "* EXCEPT (model_name, predicted)", "'naive' AS model_name", "double(naive) AS predicted"
+    )
+    errors = (
+        predictions.unionByName(naive)
+        .groupBy("shop_id", "model_name")
+        .agg(
+            *exprs(
+                "count(*) AS n_scored",
+                *scores.error_aggregates(),
+                "avg(abs(actual - naive)) AS naive_mae",
+            )
+        )
+    )
+    return errors.selectExpr(
+        "* EXCEPT (naive_mae)",
+        f"{scores.improvement_pct('mae', 'naive_mae')} AS improvement_pct",
+        f"{scores.meets_goal('mae', 'naive_mae')} AS meets_goal",
+        f"row_number() {over(SHOP, 'mape, mae, model_name')} AS position",
+    )

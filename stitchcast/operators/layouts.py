@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from stitchcast.functions import parsing
 from stitchcast.functions.expressions import exprs, literal, literals, named, over
 from stitchcast.operators import cleaning
-from stitchcast.operators.partitioning import salted_join
+from stitchcast.operators.partitioning import salted_join, spread
 
 RoleKeywords = Mapping[str, Sequence[Sequence[str]]]
 
@@ -52,10 +52,11 @@ def profile_columns(records: DataFrame) -> DataFrame:
     """
     column = ("upload_id", "file_kind", "header_row", "data_rows", "col_no")
     measures = {"filled_cells": "count(value)", **cleaning.DATE_EVIDENCE}
+    # From an inner explode Spark infers a filter, which would split every record a second time.
     cells = (
         records.where("record_no >= 0")
-        .selectExpr("*", "posexplode(cells) AS (col_no, cell)")
-        .where("record_no = 0 OR cell IS NOT NULL")
+        .selectExpr("*", "posexplode_outer(cells) AS (col_no, cell)")
+        .where("col_no IS NOT NULL AND (record_no = 0 OR cell IS NOT NULL)")
         .selectExpr(
             *column,
             "IF(record_no = 0, cell, NULL) AS header_text",
@@ -70,7 +71,7 @@ def profile_columns(records: DataFrame) -> DataFrame:
         .agg(*exprs(*named(measures)))
     )
     return (
-        halves.repartition("upload_id")
+        spread(halves, ["upload_id"])
         .groupBy(*column)
         .agg(*exprs(*(f"max({name}) AS {name}" for name in ("header_text", *measures))))
         .where("file_kind = 'delimited' OR filled_cells > 0")

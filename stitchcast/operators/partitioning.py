@@ -7,12 +7,16 @@ from stitchcast.functions.expressions import RUNNING, exprs, over
 from stitchcast.settings import Keys
 from stitchcast.sources.scratch import materialize
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-heavy stage: the cores, or the configured shuffle partitions if more."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, int(configured)) if configured.isdigit() else cores
+    configured = (spark.conf.get(setting, None) or "" for setting in _PARTITION_SETTINGS)
+    return max([spark.sparkContext.defaultParallelism, *map(int, filter(str.isdigit, configured))])
 
 
 def spread(frame: DataFrame, keys: Keys) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.functions.dates import SEASONS
-from stitchcast.models.weekly_trees import compare_tree_models
+from stitchcast.models.weekly_trees import compare_tree_models, rank_weekly_models
 from stitchcast.operators import weekly
 from stitchcast.operators.factors import with_shared_factors
 from stitchcast.operators.ledger import MONEY, with_net_revenue
@@ -72,6 +72,11 @@ def weekly_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_tree_models(with_event_weeks(_weekly_units(inputs), inputs["event_calendar"]))
 
 
+def weekly_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models of :func:`weekly_tree_models` beat repeating last week, shop by shop."""
+    return rank_weekly_models(weekly_tree_models(spark, data_dir))
+
+
 def weekly_category_etl(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

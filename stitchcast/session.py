@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Spark's own sizes suit a cluster, and would leave one machine's cores idle on a few megabytes.
 _LOCAL_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -5,11 +5,13 @@ from pyspark.sql.types import StructType
 
 from stitchcast.sources.writing import write_counted
 
-# RFC 4180 quoting. Naming the line separator keeps carriage returns inside fields as they are.
+# RFC 4180 quoting. Left to its defaults, the reader would change carriage returns inside fields
+# and take NUL characters for escapes.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

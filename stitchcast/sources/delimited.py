@@ -1,16 +1,20 @@
 """Uploaded text files, each with its own delimiter and columns.
 
 Spark's CSV source needs one dialect and one schema for all files, and uploads share neither. They
-are cut into records and cells with built-in regular expressions instead, without a shuffle.
+are read with built-in regular expressions instead. A file's own task only finds where its records
+end; blocks of records are then spread over the cluster to be cut into cells.
 """
 
 from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import literal
+from stitchcast.operators.partitioning import spread
 
 # The delimiters that are recognised, in order of preference.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}
 
+_RECORDS_PER_BLOCK = 10_000
+
 # In these patterns <d> stands for the delimiter. All loops are possessive, so matching takes
 # linear time and constant stack however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -18,10 +22,12 @@ _QUOTED = f'"{_QUOTED_TEXT}"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^<d>\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:[<d>]{_FIELD})*+"
 _EMPTY_LINES = r"(?:\r?\n)*+"
-_FIRST_RECORD = rf"\A{_EMPTY_LINES}({_RECORD})"
 _ALL_QUOTES_CLOSED = rf"\A{_RECORD}(?:\r?\n{_RECORD})*+\z"
 _CELL = rf"[<d>]((?:{_QUOTED})?+[^<d>]*+)"
 
+# The header, or as much of it as precedes an unclosed quote.
+_FIRST_RECORD = rf"\A{_EMPTY_LINES}({_RECORD}[<d>]?)"
+
 # A record of at most <n> delimiters. Failing that, the rest of the file is consumed with nothing
 # captured, so an empty last record marks a malformed file.
 _NEXT_RECORD = (
@@ -56,8 +62,8 @@ def _cell_value(field: str) -> str:
         ELSE {field} END"""
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Cut every ``file_bytes`` into records; other columns are carried along.
+def split_records(files: DataFrame, key: str = "upload_id") -> DataFrame:
+    """Cut the ``file_bytes`` of every ``key`` into records; other columns are carried along.
 
     Adds ``delimiter``, ``record_no`` (0 is the header), ``cells`` (unquoted, empty ones null,
     padded to the header's width) and the file's number of ``data_rows``. A file that cannot be
@@ -89,10 +95,11 @@ def split_records(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"regexp_extract_all(text, {next_record}, 1) AS records")
         .selectExpr("*", f"{reason} AS reason", "size(records) - 1 AS data_rows")
         .selectExpr("*", "posexplode_outer(nvl2(reason, NULL, records)) AS (record_no, record)")
+        .selectExpr("*", f"record_no div {_RECORDS_PER_BLOCK} AS block")
     )
-    return records.selectExpr(
-        "*", f"transform({_fields('record')}, field -> {_cell_value('field')}) AS filled"
-    ).selectExpr(
+    values = f"transform({_fields('record')}, field -> {_cell_value('field')})"
+    filled = spread(records, [key, "block"]).selectExpr("*", f"{values} AS filled")
+    return filled.selectExpr(
         *carried,
         "reason",
         f"CASE separator {names} END AS delimiter",

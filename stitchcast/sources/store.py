@@ -141,7 +141,7 @@ class Store:
     def compact(self, table: str) -> None:
         """Rewrite a table that many batches have changed as one part, which is cheaper to read."""
         with self.batch(f"compact {table}") as batch:
-            batch.replace(table, self.read(table).hint("rebalance"))
+            batch.replace(table, self.read(table))
 
     def _scan(self, table: str, parts: list[Part]) -> DataFrame:
         folder = f"{self.root}/{table}"

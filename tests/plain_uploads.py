@@ -295,6 +295,7 @@ AWKWARD_FILES = [
     ("wide.csv", "date,qty\n1/1/2025,1,\n"),
     ("unclosed.csv", 'date,note\n1/1/2025,"oops\n'),
     ("unclosed header.csv", '"date,note\n1/1/2025,x\n'),
+    ("cut header.csv", 'date;"quant'),
     ("latin.csv", b"date,d\xeda\n1/1/2025,x\n"),
     ("empty.csv", b""),
     ("blank.csv", "\ufeff\n\r\n"),

@@ -41,6 +41,7 @@ AWKWARD_TEXTS = [
     "lone\rreturn",
     "\ufeffmarked",
     "#hash",
+    'nul "\x00',
     "null",
     "general",
     "café",

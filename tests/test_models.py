@@ -13,6 +13,7 @@ from stitchcast.models import forest
 from stitchcast.models.batching import map_series
 from stitchcast.models.forest_rollout import Trees
 from stitchcast.models.tree_training import ForestSettings, grow_forest
+from stitchcast.models.weekly_trees import rank_weekly_models
 from stitchcast.operators import features, series
 from stitchcast.operators.factors import starting_priors, with_shared_factors
 from stitchcast.queries.index import QUERIES
@@ -249,6 +250,20 @@ def test_weekly_trees_never_see_the_week_that_they_predict(spark, tmp_path):
     assert len(predictions[0]) == 8 and predictions[0] == pytest.approx(predictions[1])
 
 
+def test_weekly_models_are_ranked_against_last_week(spark):
+    predictions = spark.sql(
+        """SELECT 1 AS shop_id, * FROM VALUES
+               ('forest', 2, 4, 3D), ('forest', 4, 2, 4D),
+               ('boosted', 2, 4, 8D), ('boosted', 4, 2, 4D)
+           AS weeks(model_name, actual, naive, predicted)"""
+    )
+    assert sorted(rank_weekly_models(predictions).collect()) == [
+        (1, "boosted", 2, 3, 150, -17, -50, False, 3),
+        (1, "forest", 2, 0.5, 25, 0.5, 75, True, 1),
+        (1, "naive", 2, 2, 75, -3, 0, False, 2),
+    ]
+
+
 def _least_rmse(errors):
     """Try every subset of the models; the best blend is the free optimum of one of them."""
     candidates = []
