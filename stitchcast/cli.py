@@ -18,7 +18,7 @@ from stitchcast.plans.upload_load import load_uploads, upload_report
 from stitchcast.queries.index import QUERIES
 from stitchcast.session import get_session
 from stitchcast.sources.csv_files import write_csv
-from stitchcast.sources.store import Store
+from stitchcast.sources.store import MissingTableError, Store
 from stitchcast.sources.uploads import read_upload_folder
 
 
@@ -37,7 +37,7 @@ def _options(function: Callable, assignments: Sequence[str]) -> dict:
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in kinds:
-            raise SystemExit(f"{function.__name__} takes {sorted(kinds)}, not {name}.")
+            raise ValueError(f"{function.__name__} takes {sorted(kinds)}, not {name}.")
         options[name] = _parse(text, kinds[name])
     return options
 
@@ -147,7 +147,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    result = args.run(get_session(), args)
+    try:
+        result = args.run(get_session(), args)
+    except (MissingTableError, ValueError) as error:
+        raise SystemExit(f"stitchcast {args.command}: {error}") from error
     if not args.out:
         result.show(truncate=100)
     elif args.format == "csv":

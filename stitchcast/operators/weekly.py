@@ -14,30 +14,37 @@ MONEY_MEASURES = {
     "gross": "sum(gross)",
     "net": "sum(net)",
     "mean_ticket": ratio_or_zero("sum(gross)", "count(*)"),
-    "n_products": "count(DISTINCT product)",
-    "n_states": "count(DISTINCT ship_state)",
 }
+VARIETY = {"n_products": "product", "n_states": "ship_state"}
 ACTIVE_DAYS = {"active_days": "bit_count(bit_or(shiftleft(1, weekday(sale_day))))"}
 
+_CELL = [*SHOP_CATEGORY, "week_start"]
+
 
 def _weeks(rows: str = "") -> str:
     return over(SHOP_CATEGORY, "week_start", rows)
 
 
 def build_panel(
-    sales: DataFrame, extra: dict[str, str] | None = None, min_sales: int = 2, pad_weeks: int = 0
+    sales: DataFrame,
+    extra: dict[str, str] | None = None,
+    distinct: dict[str, str] | None = None,
+    min_sales: int = 2,
+    pad_weeks: int = 0,
 ) -> DataFrame:
     """Every week of a shop's life for each of its categories with at least ``min_sales``.
 
-    Measures ``units``, ``n_sales`` and the ``extra`` aggregates, all 0 in a week without sales.
-    ``pad_weeks`` adds empty weeks after the shop's last sale.
+    Measures ``units``, ``n_sales``, the ``extra`` aggregates and the number of values of the
+    ``distinct`` columns, all 0 in a week without sales. ``pad_weeks`` adds empty weeks after the
+    shop's last sale.
     """
     measures = {"units": "sum(quantity)", "n_sales": "count(*)", **(extra or {})}
-    totals = (
-        sales.selectExpr("*", f"{dates.week_start('sale_day')} AS week_start")
-        .groupBy(*SHOP_CATEGORY, "week_start")
-        .agg(*exprs(*named(measures)))
-    )
+    counts = {name: f"count(DISTINCT {column})" for name, column in (distinct or {}).items()}
+    cells = sales.selectExpr("*", f"{dates.week_start('sale_day')} AS week_start").groupBy(*_CELL)
+    totals = cells.agg(*exprs(*named(measures)))
+    if counts:
+        # In one aggregation, the sums would be shuffled again with every distinct value.
+        totals = totals.join(cells.agg(*exprs(*named(counts))), _CELL)
     frequent = (
         spread(with_shop_span(totals, sales), SHOP_CATEGORY)
         .selectExpr("*", f"sum(n_sales) {over(SHOP_CATEGORY)} AS category_sales")
@@ -46,7 +53,7 @@ def build_panel(
     return fill_gaps(
         frequent,
         SHOP_CATEGORY,
-        list(measures),
+        [*measures, *counts],
         period="week_start",
         step=7,
         start=dates.week_start("shop_first_day"),

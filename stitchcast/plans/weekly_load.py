@@ -27,7 +27,8 @@ _SALE_DETAILS = ("sold_at", "product", "category", "garment", "ship_state", "shi
 
 
 def _full_panel(sales: DataFrame) -> DataFrame:
-    return weekly.with_week_calendar(weekly.build_panel(sales, weekly.MONEY_MEASURES))
+    panel = weekly.build_panel(sales, weekly.MONEY_MEASURES, weekly.VARIETY)
+    return weekly.with_week_calendar(panel)
 
 
 def _write_matrix(batch: Batch, panel: DataFrame) -> None:

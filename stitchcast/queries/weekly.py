@@ -22,7 +22,7 @@ def weekly_category_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's gap-free grid of weeks and categories, with money, variety and event flags."""
     inputs = Inputs(spark, data_dir)
     sales = with_net_revenue(inputs.sales("category", "product", "ship_state", *MONEY))
-    panel = weekly.build_panel(sales, weekly.MONEY_MEASURES)
+    panel = weekly.build_panel(sales, weekly.MONEY_MEASURES, weekly.VARIETY)
     labelled = weekly.with_week_calendar(panel).selectExpr(*panel.columns, "year_week")
     return with_event_weeks(labelled, inputs["event_calendar"])
 

@@ -21,6 +21,10 @@ from stitchcast.settings import Keys
 from stitchcast.sources.writing import file_system, write_counted
 
 
+class MissingTableError(LookupError):
+    """No job has written the table yet."""
+
+
 @dataclass(frozen=True)
 class Part:
     """What one batch wrote to one table."""
@@ -121,7 +125,7 @@ class Store:
         parts = self.parts(table)
         if not parts:
             if like is None:
-                raise LookupError(f"The store at {self.root} has no table {table}.")
+                raise MissingTableError(f"The store at {self.root} has no table {table}.")
             return like.limit(0)
         rows = self._scan(table, parts)
         upserts = [part for part in parts[1:] if part.mode == "upsert" and part.n_rows]

@@ -151,6 +151,33 @@ def test_the_donor_study_beats_the_training_mean(spark, data_root):
         assert reported[variant] == pytest.approx(100 * (errors / rows.actual).mean())
 
 
+@pytest.mark.parametrize(("n_days", "n_rows"), [(43, 0), (44, 60), (140, 58)])
+def test_the_donor_study_keeps_weekdays_aligned_across_gaps(spark, tmp_path, n_days, n_rows):
+    days = [date(2023, 1, 2) + timedelta(day) for day in range(n_days) if day not in (50, 108, 120)]
+    purchases = [{"purchase_day": day} for day in days for _ in range(2 + day.weekday())] + [{}]
+    purchases += [{"purchase_day": day} for day in days[20:90:11] if n_days > 100]
+    study = _run(spark, "donor_sarima_study", write_tables(tmp_path, donor_purchases=purchases))
+    assert len(study) == n_rows
+    assert list(study.predicted) == pytest.approx(list(study.actual), abs=0.5)
+
+
+def test_holdout_days_are_not_trained_on(spark, tmp_path, odd_histories):
+    def all_but_the_last_day(last_units):
+        shops = {shop: [*days[:-1], last_units] for shop, days in odd_histories.items()}
+        folder = write_tables(tmp_path / str(last_units), shop_sales=ledger_lines(shops))
+        result = _run(spark, "forest_holdout", folder).sort_values(["shop_id", "sale_day"])
+        assert np.isfinite(result.predicted).all() and (result.predicted >= 0).all()
+        return list(result.groupby("shop_id").head(-1).predicted)
+
+    assert all_but_the_last_day(1) == pytest.approx(all_but_the_last_day(900))
+
+
+def test_no_feature_matters_for_constant_demand(spark, tmp_path):
+    folder = write_tables(tmp_path, shop_sales=ledger_lines({1: [2] * 40, 2: [7] * 100}))
+    ranking = _run(spark, "forest_feature_importance", folder).sort_values("position")
+    assert list(ranking.feature) == sorted(features.MODEL_INPUTS) and not ranking.importance.any()
+
+
 def test_the_forest_fits_holdout_days_from_their_stored_features(spark, data_dir, histories):
     result = _run(spark, "forest_holdout", data_dir).sort_values("sale_day")
     assert set(result.shop_id) == {shop for shop, days in histories.items() if len(days) >= 30}

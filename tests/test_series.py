@@ -13,7 +13,7 @@ from stitchcast.operators.weekly import build_panel
 from stitchcast.queries.index import QUERIES
 from stitchcast.queries.inputs_sql import SALES
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import frame, ledger_lines, write_tables
+from tests.tables import awkward_tables, frame, ledger_lines, write_tables
 
 
 @pytest.fixture
@@ -125,11 +125,16 @@ def test_a_wide_interest_export_is_unpivoted(spark):
     assert dict(summary.collect()) == {"printed tee": 15, "kid's `cap`": 2.5}
 
 
-def test_small_distinct_counts_are_exact(spark, data_dir):
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request, data_dir, tmp_path):
+    return data_dir if request.param == "sample" else write_tables(tmp_path, **awkward_tables())
+
+
+def test_small_distinct_counts_are_exact(spark, tables):
     exact = f"""WITH {SALES} SELECT category, date_trunc('month', sale_day)::DATE,
                 count(DISTINCT product), count(DISTINCT shop_id) FROM sales GROUP BY ALL"""
-    estimates = QUERIES["approx_distinct_products"](spark, data_dir).collect()
-    assert_same_rows(estimates, run_sql(exact, data_dir).to_pylist())
+    estimates = QUERIES["approx_distinct_products"](spark, tables).collect()
+    assert_same_rows(estimates, run_sql(exact, tables).to_pylist())
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
@@ -144,12 +149,12 @@ def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     assert estimate_variety(sales.union(sales).repartition(5)).first() == once
 
 
-def test_estimated_quartiles_lie_near_their_rank(spark, data_dir):
+def test_estimated_quartiles_lie_near_their_rank(spark, tables):
     exact = f"""WITH {SALES} SELECT category, list(units ORDER BY units) AS units
-                FROM (SELECT category, sum(quantity)::INT AS units FROM sales
+                FROM (SELECT category, sum(quantity)::BIGINT AS units FROM sales
                       GROUP BY category, shop_id, sale_day) GROUP BY ALL"""
-    values = {row["category"]: row["units"] for row in run_sql(exact, data_dir).to_pylist()}
-    fences = QUERIES["approx_outlier_fences"](spark, data_dir).collect()
+    values = {row["category"]: row["units"] for row in run_sql(exact, tables).to_pylist()}
+    fences = QUERIES["approx_outlier_fences"](spark, tables).collect()
     assert {row.category: row.n_values for row in fences} == {k: len(v) for k, v in values.items()}
     for row in fences:
         for share, quartile in ((0.25, row.q1), (0.75, row.q3)):

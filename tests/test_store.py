@@ -8,7 +8,7 @@ import pytest
 
 from stitchcast.sources.catalog import TableExistsError, write_named_table
 from stitchcast.sources.scratch import scratch_folder, stage, workspace
-from stitchcast.sources.store import Store
+from stitchcast.sources.store import MissingTableError, Store
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_a_batch_that_stops_is_never_seen(store, rows):
         batch.append("u", rows((1, "b")))
         raise KeyboardInterrupt
     assert _texts(store.read("t")) == "a" and not store.has_batch("second")
-    with pytest.raises(LookupError):
+    with pytest.raises(MissingTableError):
         store.read("u")
 
     with store.batch("second") as batch:
