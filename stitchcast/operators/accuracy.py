@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stitchcast.functions import scores
 from stitchcast.functions.arithmetic import round_half_up
 from stitchcast.functions.expressions import exprs, over
+from stitchcast.operators.partitioning import never_broadcast
 from stitchcast.operators.runs import run_key
 from stitchcast.settings import HORIZON_DAYS, SHOP
 
@@ -28,7 +29,7 @@ def with_actuals(
     return (
         forecasts.where("units IS NOT NULL")
         .join(runs.selectExpr("shop_id", "run_id"), run_key(forecasts))
-        .join(actuals, ["shop_id", "forecast_day"])
+        .join(never_broadcast(actuals), ["shop_id", "forecast_day"])
     )
 
 

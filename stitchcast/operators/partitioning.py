@@ -34,6 +34,15 @@ def use_every_core(scan: DataFrame, *columns: str) -> DataFrame:
     return scan.repartition(cores, *columns) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Keep a join side distributed that Spark would take for small.
+
+    Its estimates ignore the rows that gap filling adds, and stored series compress so well that a
+    file under the broadcast threshold can take hundreds of megabytes in memory.
+    """
+    return frame.hint("merge")
+
+
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,

@@ -150,10 +150,7 @@ def list_forecasts(
         forecasts = forecasts.where(f"days_ahead <= {days}")
     if models is not None:
         forecasts = forecasts.where(forecasts["model_name"].isin(list(models)))
-    latest = _with_winner_errors(latest_runs(runs), metrics).selectExpr(
-        "shop_id", "run_id", "winner", f"{_IMPROVEMENT} AS improvement_pct"
-    )
-    return forecasts.join(latest, run_key(forecasts)).selectExpr(
+    return _with_winner_errors(_of_latest_run(runs, forecasts, "baseline_mae"), metrics).selectExpr(
         "shop_id",
         "model_name",
         "forecast_day",
@@ -164,7 +161,7 @@ def list_forecasts(
         "low_units",
         "high_units",
         "winner",
-        "improvement_pct",
+        f"{_IMPROVEMENT} AS improvement_pct",
     )
 
 

@@ -13,6 +13,7 @@ from stitchcast.functions.expressions import exprs, literal, named
 from stitchcast.operators import cleaning
 from stitchcast.operators.partitioning import salted_join
 from stitchcast.settings import Keys
+from stitchcast.sources.scratch import materialize
 
 TYPED_COLUMNS = (
     "order_ref",
@@ -27,19 +28,22 @@ TYPED_COLUMNS = (
 _ROW_SPAN = ("min(row_no) AS first_row", "max(row_no) AS last_row")
 
 
-def _join_back(rows: DataFrame, facts: DataFrame, keys: Keys) -> DataFrame:
+def _join_back(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     span = ("first_row", "last_row")
-    return salted_join(rows, facts, keys, position="row_no", span=span, width=100_000, how="left")
+    return salted_join(rows, facts, keys, position="row_no", span=span, width=100_000, how=how)
 
 
 def split_by_arrival(sheet_rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The whole sheets whose first row arrived before ``cutoff``, and all the others."""
-    arrivals = sheet_rows.groupBy("sheet_id").agg(
-        *exprs(*_ROW_SPAN, f"min(uploaded_at) < {literal(cutoff)} AS is_early")
+    early = materialize(
+        sheet_rows.groupBy("sheet_id")
+        .agg(*exprs(*_ROW_SPAN, "min(uploaded_at) AS arrived_at"))
+        .where(f"arrived_at < {literal(cutoff)}")
+    )
+    return (
+        _join_back(sheet_rows, early, ["sheet_id"], "left_semi"),
+        _join_back(sheet_rows, early, ["sheet_id"], "left_anti"),
     )
-    rows = _join_back(sheet_rows, arrivals, ["sheet_id"])
-    columns = sheet_rows.columns
-    return rows.where("is_early").select(*columns), rows.where("NOT is_early").select(*columns)
 
 
 def date_sources(sheet_rows: DataFrame) -> DataFrame:

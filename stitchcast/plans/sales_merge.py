@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stitchcast.functions.expressions import literal
 from stitchcast.operators import series
 from stitchcast.operators.ledger import distinct_sales, with_revenue
+from stitchcast.operators.partitioning import never_broadcast
 from stitchcast.sources.scratch import materialize
 from stitchcast.sources.store import Batch, Store
 
@@ -58,8 +59,9 @@ def merge_sales(store: Store, ledger: DataFrame, *, label: str) -> None:
             series.fill_gaps(recounted.unionByName(untouched), measures=series.DAILY_MEASURES)
         )
         values = f"struct({', '.join(_VALUES)})"
+        old = never_broadcast(before.selectExpr(*SHOP_DAY, f"{values} AS old"))
         changed = (
-            after.join(before.selectExpr(*SHOP_DAY, f"{values} AS old"), SHOP_DAY, "left")
+            after.join(old, SHOP_DAY, "left")
             .where(f"NOT old <=> {values}")
             .selectExpr(
                 *after.columns,

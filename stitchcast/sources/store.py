@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stitchcast.settings import Keys
-from stitchcast.sources.writing import file_system, write_counted
+from stitchcast.sources.writing import file_system, write_measured
+
+_MAX_BROADCAST_KEYS = 500_000
 
 
 class MissingTableError(LookupError):
@@ -27,13 +29,14 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Part:
-    """What one batch wrote to one table."""
+    """What one batch wrote to one table. ``n_keys`` estimates the keys that it supersedes."""
 
     batch_id: str
     mode: str
     keys: list[str]
     schema: dict
     n_rows: int
+    n_keys: int
 
 
 def _types(schema: StructType) -> dict[str, str]:
@@ -71,8 +74,9 @@ class Batch:
         if keys and any(part.keys not in ([], list(keys)) for part in kept):
             raise ValueError(f"Earlier upserts into {table} used other keys than {list(keys)}.")
         path = f"{self.store.root}/{table}/batch={self._id}"
-        n_rows = write_counted(rows, lambda writer: writer.parquet(path))
-        self.parts[table] = Part(self._id, mode, list(keys), rows.schema.jsonValue(), n_rows)
+        n_keys = f"approx_count_distinct(xxhash64({', '.join(keys)}))" if keys and kept else "0"
+        sizes = write_measured(rows, lambda to: to.parquet(path), n_rows="count(*)", n_keys=n_keys)
+        self.parts[table] = Part(self._id, mode, list(keys), rows.schema.jsonValue(), **sizes)
         return self.store.spark.read.schema(rows.schema).parquet(path)
 
 
@@ -128,13 +132,8 @@ class Store:
                 raise MissingTableError(f"The store at {self.root} has no table {table}.")
             return like.limit(0)
         rows = self._scan(table, parts)
-        upserts = [part for part in parts[1:] if part.mode == "upsert" and part.n_rows]
-        if upserts:
-            keys = upserts[0].keys
-            renewed = self._scan(table, upserts).select(*keys, "batch").distinct()
-            same_key = " AND ".join(f"stored.{key} <=> renewed.{key}" for key in keys)
-            superseded = F.expr(f"{same_key} AND stored.batch < renewed.batch")
-            rows = rows.alias("stored").join(renewed.alias("renewed"), superseded, "left_anti")
+        if upserts := [part for part in parts[1:] if part.mode == "upsert" and part.n_rows]:
+            rows = self._without_superseded(rows, table, upserts)
         return rows.drop("batch") if like is None else rows.selectExpr(*like.columns)
 
     def sql(self, statement: str, **parameters) -> DataFrame:
@@ -147,6 +146,18 @@ class Store:
         with self.batch(f"compact {table}") as batch:
             batch.replace(table, self.read(table))
 
+    def _without_superseded(self, rows: DataFrame, table: str, upserts: list[Part]) -> DataFrame:
+        """Few renewed keys are broadcast, so that the table is not shuffled; many are merged."""
+        keys = upserts[0].keys
+        are_few = sum(part.n_keys for part in upserts) <= _MAX_BROADCAST_KEYS
+        renewed = self._scan(table, upserts).select(*keys, "batch").distinct().alias("renewed")
+        same_key = " AND ".join(f"stored.{key} <=> renewed.{key}" for key in keys)
+        return rows.alias("stored").join(
+            renewed.hint("broadcast" if are_few else "merge"),
+            F.expr(f"{same_key} AND stored.batch < renewed.batch"),
+            "left_anti",
+        )
+
     def _scan(self, table: str, parts: list[Part]) -> DataFrame:
         folder = f"{self.root}/{table}"
         schema = StructType.fromJson(parts[-1].schema).add("batch", "string")

@@ -4,14 +4,22 @@ from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from stitchcast.functions.expressions import exprs, named
 
-def write_counted(frame: DataFrame, write: Callable[[DataFrameWriter], None]) -> int:
-    """Run a write and return the number of rows written, without a second pass."""
+Write = Callable[[DataFrameWriter], None]
+
+
+def write_measured(frame: DataFrame, write: Write, **aggregates: str) -> dict[str, int]:
+    """Run a write and return aggregates of the written rows, without a second pass."""
     written = Observation()
-    write(frame.observe(written, F.expr("count(*) AS n_rows")).write)
-    return written.get["n_rows"]
+    write(frame.observe(written, *exprs(*named(aggregates))).write)
+    return written.get
+
+
+def write_counted(frame: DataFrame, write: Write) -> int:
+    """Run a write and return the number of rows written."""
+    return write_measured(frame, write, n_rows="count(*)")["n_rows"]
 
 
 def file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, Callable[[str], JavaObject]]:

@@ -67,6 +67,13 @@ def test_top_rows_are_trimmed_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
 
 
+@pytest.mark.parametrize("name", ["ensemble_forecast", "forecast_listing", "forecast_accuracy"])
+def test_daily_rows_are_not_the_side_that_is_broadcast(spark, data_dir, capsys, name):
+    QUERIES[name](spark, data_dir).explain("formatted")
+    broadcast = re.findall(r"\) BroadcastExchange\nInput .*", capsys.readouterr().out)
+    assert broadcast and not any("forecast_day" in columns for columns in broadcast)
+
+
 def _largest_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

@@ -42,6 +42,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_and_no_others(store, rows):
     assert _texts(Store(store.spark, store.root).read("t")) == "cefgh"
 
 
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_renewed_keys_are_broadcast_only_while_few(store, rows, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr("stitchcast.sources.store._MAX_BROADCAST_KEYS", limit)
+    for pairs in ([(1, "a"), (2, "b")], [(2, "c"), (2, "d"), (3, "e")]):
+        with store.batch("load") as batch:
+            batch.upsert("t", rows(*pairs), ["key"])
+    store.read("t").explain()
+    assert join in capsys.readouterr().out and _texts(store.read("t")) == "acde"
+
+
 def test_a_batch_that_stops_is_never_seen(store, rows):
     with store.batch("first") as batch:
         batch.replace("t", rows((1, "a")))
