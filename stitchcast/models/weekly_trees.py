@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from stitchcast.functions import dates, scores
 from stitchcast.functions.expressions import WHOLE_SERIES, exprs, last_rows, named, over
 from stitchcast.models.tree_training import grow_forest, in_fixed_order
+from stitchcast.scratch import materialize
 from stitchcast.session import concurrently
 from stitchcast.settings import SHOP, SHOP_CATEGORY
-from stitchcast.sources.scratch import materialize
 
 _CELL = (*SHOP_CATEGORY, "week_start")
 _BOOSTING = {"maxIter": 12, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 10, "seed": 42}

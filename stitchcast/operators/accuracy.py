@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from stitchcast.functions import scores
 from stitchcast.functions.arithmetic import round_half_up
 from stitchcast.functions.expressions import exprs, over
-from stitchcast.operators.partitioning import never_broadcast
 from stitchcast.operators.runs import run_key
+from stitchcast.partitioning import never_broadcast
 from stitchcast.settings import HORIZON_DAYS, SHOP
 
 _MODEL_OF_RUN = ("run_id", "model_name", "shop_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from stitchcast.functions import parsing
 from stitchcast.functions.expressions import exprs, literal, literals, named, over
 from stitchcast.operators import cleaning
-from stitchcast.operators.partitioning import salted_join, spread
+from stitchcast.partitioning import salted_join, spread
 
 RoleKeywords = Mapping[str, Sequence[Sequence[str]]]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stitchcast.functions import dates
 from stitchcast.functions.expressions import exprs, flag
-from stitchcast.operators.partitioning import salted_join
+from stitchcast.partitioning import salted_join
 from stitchcast.settings import SHOP
 
 

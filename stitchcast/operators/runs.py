@@ -8,7 +8,7 @@ from stitchcast.functions.arithmetic import mean_of_cents
 from stitchcast.functions.dates import whole_days_since
 from stitchcast.functions.expressions import exprs, literal, literals, over
 from stitchcast.functions.scores import improvement_pct, meets_goal, model_preference
-from stitchcast.operators.partitioning import top_rows
+from stitchcast.partitioning import top_rows
 from stitchcast.settings import CONTEST_MODELS, SHOP
 
 STALE_AFTER_DAYS = 30

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stitchcast.functions.arithmetic import percent, ratio
 from stitchcast.functions.expressions import exprs, literal, over
-from stitchcast.operators.partitioning import number_rows, top_rows
+from stitchcast.partitioning import number_rows, top_rows
 from stitchcast.settings import SHOP, SHOP_CATEGORY, Keys
 
 _PERIOD = ("min(sale_day) AS first_day", "max(sale_day) AS last_day")

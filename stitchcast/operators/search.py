@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import exprs, literal, literals
 from stitchcast.functions.parsing import strip
-from stitchcast.operators.partitioning import top_rows
+from stitchcast.partitioning import top_rows
 
 PERIOD_MONTHS = (1, 3, 12)
 DEFAULT_MONTHS = 3

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from stitchcast.functions import dates
 from stitchcast.functions.expressions import RUNNING, array_of, exprs, over
-from stitchcast.operators.partitioning import spread
+from stitchcast.partitioning import spread
 from stitchcast.settings import SHOP, SHOP_CATEGORY, Keys
 
 DAILY_MEASURES = ("units", "revenue", "n_sales", "n_products")
+PACKED_COLUMNS = ("first_day", "last_day", "total_units", "n_days", "history")
 
 
 def daily_units(sales: DataFrame, keys: Keys = SHOP) -> DataFrame:
@@ -128,6 +129,12 @@ def pack_series(
     return packed.selectExpr("* EXCEPT (days)", f"{n_days} AS n_days", f"{history} AS history")
 
 
+def unpack_series(series: DataFrame, keys: Keys = SHOP) -> DataFrame:
+    """The gap-free daily ``units`` of packed series."""
+    days = spread(series, keys).selectExpr("*", "posexplode(history) AS (day, units)")
+    return days.selectExpr(*keys, "date_add(first_day, day) AS sale_day", "units")
+
+
 def seasonal_profile(daily: DataFrame, keys: Keys = SHOP, end: str = "sale_day") -> DataFrame:
     """:func:`pack_series` with the totals that seasonal factors are made from.
 

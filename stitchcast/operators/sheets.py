@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from stitchcast.functions import parsing
 from stitchcast.functions.expressions import exprs, literal, named
 from stitchcast.operators import cleaning
-from stitchcast.operators.partitioning import salted_join
+from stitchcast.partitioning import salted_join
+from stitchcast.scratch import materialize
 from stitchcast.settings import Keys
-from stitchcast.sources.scratch import materialize
 
 TYPED_COLUMNS = (
     "order_ref",

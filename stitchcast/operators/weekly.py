@@ -6,8 +6,8 @@ from stitchcast.functions import dates
 from stitchcast.functions.arithmetic import percent, ratio_or_zero
 from stitchcast.functions.expressions import RUNNING, exprs, flag, last_rows, named, over
 from stitchcast.operators.factors import combined_factor_on, factor_on
-from stitchcast.operators.partitioning import number_rows, spread
 from stitchcast.operators.series import fill_gaps, with_shop_span
+from stitchcast.partitioning import number_rows, spread
 from stitchcast.settings import SHOP_CATEGORY
 
 MONEY_MEASURES = {

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stitchcast.functions.expressions import RUNNING, exprs, over
+from stitchcast.scratch import materialize
 from stitchcast.settings import Keys
-from stitchcast.sources.scratch import materialize
 
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",

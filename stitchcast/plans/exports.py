@@ -10,10 +10,10 @@ from stitchcast.functions.expressions import literal
 from stitchcast.operators.ledger import distinct_sales, with_revenue
 from stitchcast.operators.sales_reports import list_transactions
 from stitchcast.operators.series import build_daily_series
+from stitchcast.scratch import materialize
 from stitchcast.session import concurrently
 from stitchcast.sources.catalog import TableExistsError, write_named_table
 from stitchcast.sources.csv_files import read_csv, write_csv
-from stitchcast.sources.scratch import materialize
 
 _TRANSACTIONS = {
     "sale_id": "BIGINT",

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from stitchcast.functions.dates import whole_days_since
 from stitchcast.functions.expressions import literal
 from stitchcast.models.transfer import forecast_by_transfer
+from stitchcast.operators.factor_documents import with_saved_factors
 from stitchcast.operators.runs import STALE_AFTER_DAYS
 from stitchcast.settings import SHOP
-from stitchcast.sources.factor_documents import with_saved_factors
 from stitchcast.sources.store import Store
 
 _TABLE = "current_forecasts"

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from stitchcast.operators import planning, runs, sales_reports, series_reports
+from stitchcast.operators.factor_documents import read_audit_trail, with_saved_factors
 from stitchcast.operators.series import seasonal_profile
 from stitchcast.plans.seasonality import saved_documents
-from stitchcast.sources.factor_documents import read_audit_trail, with_saved_factors
 from stitchcast.sources.store import Store
 
 

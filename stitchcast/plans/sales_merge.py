@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from stitchcast.functions.expressions import literal
 from stitchcast.operators import series
 from stitchcast.operators.ledger import distinct_sales, with_revenue
-from stitchcast.operators.partitioning import never_broadcast
-from stitchcast.sources.scratch import materialize
+from stitchcast.partitioning import never_broadcast
+from stitchcast.scratch import materialize
 from stitchcast.sources.store import Batch, Store
 
 SHOP_DAY = ["shop_id", "sale_day"]

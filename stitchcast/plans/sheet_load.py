@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import exprs, literal
-from stitchcast.operators.partitioning import top_rows
 from stitchcast.operators.sheets import clean_sheets, count_rejections, rejected_rows
+from stitchcast.partitioning import top_rows
+from stitchcast.scratch import stage, workspace
 from stitchcast.settings import SHOP
-from stitchcast.sources.scratch import stage, workspace
 from stitchcast.sources.store import Store
 
 _SHOP_SHEET = ["shop_id", "sheet_id"]

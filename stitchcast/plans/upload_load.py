@@ -12,11 +12,11 @@ from stitchcast.functions.expressions import literal
 from stitchcast.operators import layouts
 from stitchcast.operators.factors import describe_factors, with_shared_factors
 from stitchcast.operators.features import feature_matrix, history_features
-from stitchcast.operators.partitioning import spread, top_rows
 from stitchcast.operators.series import build_daily_series
+from stitchcast.partitioning import spread, top_rows
+from stitchcast.scratch import materialize, stage, workspace
 from stitchcast.session import concurrently
 from stitchcast.settings import SHOP
-from stitchcast.sources.scratch import materialize, stage, workspace
 from stitchcast.sources.store import Batch, Store
 from stitchcast.sources.uploads import upload_records
 

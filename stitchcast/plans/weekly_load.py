@@ -12,13 +12,13 @@ from stitchcast.functions.dates import week_start
 from stitchcast.functions.expressions import exprs
 from stitchcast.operators import weekly
 from stitchcast.operators.ledger import MONEY, distinct_sales, with_net_revenue
-from stitchcast.operators.partitioning import spread
 from stitchcast.operators.retail_calendar import (
     with_event_weeks,
     with_nearby_event,
     with_retail_calendar,
 )
 from stitchcast.operators.sales_reports import profile_categories
+from stitchcast.partitioning import spread
 from stitchcast.session import concurrently
 from stitchcast.settings import SHOP, SHOP_CATEGORY
 from stitchcast.sources.store import Batch, Store

@@ -10,9 +10,8 @@ from stitchcast.models.holdout import model_eligibility, trial_days
 from stitchcast.models.smoothing import forecast_by_smoothing
 from stitchcast.operators.calibration import calibrate
 from stitchcast.operators.factors import with_shared_factors
-from stitchcast.operators.features import history_features
 from stitchcast.operators.sales_reports import sales_spans
-from stitchcast.operators.series import fill_gaps, pack_series, seasonal_profile
+from stitchcast.operators.series import PACKED_COLUMNS, pack_series, seasonal_profile
 from stitchcast.plans.training import record_fits, train_models, training_report
 from stitchcast.queries.inputs import Inputs, open_store
 from stitchcast.settings import AS_OF, SHOP, SHOP_CATEGORY
@@ -90,7 +89,7 @@ def sarima_fit_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_sarima_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and diagnostics of a seasonal ARIMA per category; smoothing under 14 weeks."""
     profiles = Inputs(spark, data_dir).category_profiles()
-    return sarima.diagnose_fits(profiles.select(*SHOP_CATEGORY, "n_days", "total_units", "history"))
+    return sarima.diagnose_fits(profiles.select(*SHOP_CATEGORY, *PACKED_COLUMNS))
 
 
 def trend_seasonal_forecast(
@@ -107,10 +106,8 @@ def trend_seasonal_forecast(
     return days.selectExpr("* EXCEPT (predicted)", "predicted")
 
 
-def _forest_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    daily = inputs.daily()
-    series = with_shared_factors(pack_series(daily), inputs["seasonal_priors"])
-    return history_features(fill_gaps(daily)), series
+def _with_default_factors(inputs: Inputs) -> DataFrame:
+    return with_shared_factors(pack_series(inputs.daily()), inputs["seasonal_priors"])
 
 
 def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,20 +116,18 @@ def forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     Those features include the day itself, so the errors flatter the forest;
     :func:`forest_recursive_forecast` is the fair test.
     """
-    return forest.predict_holdout(*_forest_inputs(Inputs(spark, data_dir)))
+    return forest.predict_holdout(_with_default_factors(Inputs(spark, data_dir)))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features by how much the forest of :func:`forest_holdout` relies on them."""
-    return forest.rank_features(*_forest_inputs(Inputs(spark, data_dir)))
+    return forest.rank_features(_with_default_factors(Inputs(spark, data_dir)))
 
 
 def forest_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's holdout and next 30 days by a forest that is fed its own predictions."""
     inputs = Inputs(spark, data_dir)
-    daily = inputs.daily()
-    series = inputs.with_shop_factors(pack_series(daily))
-    return trial_days(forest.forest_trials(history_features(fill_gaps(daily)), series))
+    return trial_days(forest.forest_trials(inputs.with_shop_factors(pack_series(inputs.daily()))))
 
 
 def train_and_publish(

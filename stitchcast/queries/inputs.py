@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.operators.calibration import donor_series
+from stitchcast.operators.factor_documents import with_saved_factors
 from stitchcast.operators.ledger import distinct_sales
 from stitchcast.operators.runs import winning_forecasts
 from stitchcast.operators.series import daily_units, seasonal_profile, with_shop_span
+from stitchcast.scratch import scratch_folder
 from stitchcast.settings import SHOP_CATEGORY
-from stitchcast.sources.factor_documents import with_saved_factors
-from stitchcast.sources.scratch import scratch_folder
 from stitchcast.sources.store import Store
 from stitchcast.sources.tables import read_table
 

@@ -13,9 +13,9 @@ from stitchcast.operators.retail_calendar import with_nearby_event, with_retail_
 from stitchcast.operators.series import daily_units
 from stitchcast.plans.exports import export_history, load_ledger_table, read_history
 from stitchcast.queries.inputs import Inputs
+from stitchcast.scratch import scratch_folder
 from stitchcast.settings import SHOP_CATEGORY
 from stitchcast.sources.catalog import forget_table
-from stitchcast.sources.scratch import scratch_folder
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.operators.calibration import calibrate, donor_indices
+from stitchcast.operators.factor_documents import parse_documents, read_audit_trail
 from stitchcast.operators.factors import describe_factors, factor_rows
 from stitchcast.operators.outliers import clip_outliers
 from stitchcast.operators.series import seasonal_profile
 from stitchcast.operators.series_reports import compare_seasonality
 from stitchcast.plans import seasonality
 from stitchcast.queries.inputs import Inputs, open_store
+from stitchcast.scratch import scratch_folder
 from stitchcast.settings import AS_OF
-from stitchcast.sources.factor_documents import parse_documents, read_audit_trail
-from stitchcast.sources.scratch import scratch_folder
 
 
 def donor_daily_totals(

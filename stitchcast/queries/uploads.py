@@ -8,9 +8,9 @@ from stitchcast.operators import layouts
 from stitchcast.plans.service import advice_report, run_service
 from stitchcast.plans.upload_load import load_uploads, upload_report
 from stitchcast.queries.inputs import Inputs, open_store
+from stitchcast.scratch import scratch_folder, stage
 from stitchcast.settings import AS_OF
 from stitchcast.sources import uploads
-from stitchcast.sources.scratch import scratch_folder, stage
 from stitchcast.sources.tables import read_table
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stitchcast.sources.writing import file_system
+from stitchcast.session import file_system
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -1,9 +1,10 @@
-"""Sessions, and running several Spark jobs of one session side by side."""
+"""Sessions, their file systems, and running several of their jobs side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,13 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, Callable[[str], JavaObject]]:
+    """The Hadoop file system that Spark would use for a folder, and the maker of its paths."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return new_path(folder).getFileSystem(configuration), new_path
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one job's tail does not idle the cluster.
 

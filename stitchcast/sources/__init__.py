@@ -1 +1 @@
-"""Readers and writers: input tables, uploaded files, CSV and JSON exchange, and the store."""
+"""Readers and writers: input tables, uploaded files, CSV exports, named tables and the store."""

@@ -8,7 +8,7 @@ end; blocks of records are then spread over the cluster to be cut into cells.
 from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import literal
-from stitchcast.operators.partitioning import spread
+from stitchcast.partitioning import spread
 
 # The delimiters that are recognised, in order of preference.
 DELIMITERS = {"comma": ",", "semicolon": ";", "tab": "\t", "pipe": "|"}

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stitchcast.session import file_system
 from stitchcast.settings import Keys
-from stitchcast.sources.writing import file_system, write_measured
+from stitchcast.sources.writing import write_measured
 
 _MAX_BROADCAST_KEYS = 500_000
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.functions.expressions import literal
-from stitchcast.operators.partitioning import use_every_core
+from stitchcast.partitioning import use_every_core
 from stitchcast.sources.delimited import split_records
 from stitchcast.sources.workbooks import split_rows
 

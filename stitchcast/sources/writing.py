@@ -1,9 +1,8 @@
-"""What all writers share."""
+"""Writes that report what they wrote."""
 
 from collections.abc import Callable
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 
 from stitchcast.functions.expressions import exprs, named
 
@@ -20,10 +19,3 @@ def write_measured(frame: DataFrame, write: Write, **aggregates: str) -> dict[st
 def write_counted(frame: DataFrame, write: Write) -> int:
     """Run a write and return the number of rows written."""
     return write_measured(frame, write, n_rows="count(*)")["n_rows"]
-
-
-def file_system(spark: SparkSession, folder: str) -> tuple[JavaObject, Callable[[str], JavaObject]]:
-    """The Hadoop file system that Spark would use for a folder, and the maker of its paths."""
-    new_path = spark._jvm.org.apache.hadoop.fs.Path
-    configuration = spark._jsparkSession.sessionState().newHadoopConf()
-    return new_path(folder).getFileSystem(configuration), new_path

@@ -240,11 +240,10 @@ def test_the_rollout_equals_mllib_predicting_one_day_at_a_time(spark):
 def test_the_forest_can_be_refitted_or_tested_on_stored_features(spark):
     history = [*(1 + np.random.default_rng(5).poisson(3, 200)), *[40] * 30]
     daily = daily_frame(spark, {1: history})
-    stored = features.history_features(series.fill_gaps(daily))
     packed = with_shared_factors(series.pack_series(daily), starting_priors(spark))
 
     def totals(**options):
-        trials = forest.forest_trials(stored, packed, settings=ForestSettings(10), **options)
+        trials = forest.forest_trials(packed, settings=ForestSettings(10), **options)
         return {trial.phase: sum(trial.predicted) for trial in trials.collect()}
 
     plain, refitted, leaky = totals(), totals(refit=True), totals(causal=False)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stitchcast.operators.partitioning import number_rows, salted_join
+from stitchcast.partitioning import number_rows, salted_join
 from stitchcast.queries.index import QUERIES
 
 PURE_SQL = [

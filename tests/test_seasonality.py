@@ -5,10 +5,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from stitchcast.operators.factor_documents import parse_documents
 from stitchcast.operators.factors import STARTING_FACTORS, starting_priors
 from stitchcast.plans.seasonality import export_donor_file
 from stitchcast.queries import seasonality
-from stitchcast.sources.factor_documents import parse_documents
 from tests.tables import frame, ledger_lines, write_tables
 
 FLAT_DONOR = [{"purchase_day": date(2023, 1, 1) + timedelta(day)} for day in range(365)]

@@ -105,8 +105,11 @@ def test_series_can_be_keyed_by_any_columns(spark):
     sales = distinct_sales(frame(spark, "shop_sales", ledger_lines({1: [1, 2, 0, 1]})))
     designs = sales.selectExpr("*", "concat('design ', quantity) AS product")
     daily = series.daily_units(designs, ["product"])
-    packed = series.pack_series(daily, ["product"]).select("product", "history")
-    assert dict(packed.collect()) == {"design 1": [1, 0, 0, 1], "design 2": [2]}
+    packed = series.pack_series(daily, ["product"])
+    histories = dict(packed.select("product", "history").collect())
+    assert histories == {"design 1": [1, 0, 0, 1], "design 2": [2]}
+    unpacked = series.unpack_series(packed, ["product"])
+    assert_same_rows(unpacked.collect(), series.fill_gaps(daily, ["product"]).collect())
 
 
 def test_the_panel_can_run_past_the_last_sale(spark):

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from stitchcast.scratch import scratch_folder, stage, workspace
 from stitchcast.sources.catalog import TableExistsError, write_named_table
-from stitchcast.sources.scratch import scratch_folder, stage, workspace
 from stitchcast.sources.store import MissingTableError, Store
 
 
