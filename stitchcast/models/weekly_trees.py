@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from stitchcast.functions import dates, scores
 from stitchcast.functions.expressions import WHOLE_SERIES, exprs, last_rows, named, over
 from stitchcast.models.tree_training import grow_forest, in_fixed_order
+from stitchcast.operators.weekly import CELL, over_weeks
 from stitchcast.scratch import materialize
 from stitchcast.session import concurrently
-from stitchcast.settings import SHOP, SHOP_CATEGORY
+from stitchcast.settings import SHOP
 
-_CELL = (*SHOP_CATEGORY, "week_start")
 _BOOSTING = {"maxIter": 12, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 10, "seed": 42}
 
 # Categories are free text without a bound on their number, so they are hashed into a few codes.
@@ -27,17 +27,13 @@ _CATEGORY_CODES = 32
 _MIN_LEVEL = 0.5
 
 
-def _weeks(rows: str = "") -> str:
-    return over(SHOP_CATEGORY, "week_start", rows)
-
-
 def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFrame:
     past = {
-        **{f"lag_{weeks}": f"lag(units, {weeks}) {_weeks()}" for weeks in (1, 2, 3, 4)},
-        **{f"mean_{weeks}": f"avg(units) {_weeks(last_rows(weeks, 1))}" for weeks in (2, 4, 13)},
-        "std_4": f"stddev_samp(units) {_weeks(last_rows(4, 1))}",
-        "max_4": f"max(units) {_weeks(last_rows(4, 1))}",
-        "mean_so_far": f"avg(units) {_weeks('UNBOUNDED PRECEDING AND 1 PRECEDING')}",
+        **{f"lag_{n}": f"lag(units, {n}) {over_weeks()}" for n in (1, 2, 3, 4)},
+        **{f"mean_{n}": f"avg(units) {over_weeks(last_rows(n, 1))}" for n in (2, 4, 13)},
+        "std_4": f"stddev_samp(units) {over_weeks(last_rows(4, 1))}",
+        "max_4": f"max(units) {over_weeks(last_rows(4, 1))}",
+        "mean_so_far": f"avg(units) {over_weeks('UNBOUNDED PRECEDING AND 1 PRECEDING')}",
     }
     inputs = {
         **{f"relative_{name}": f"{name} / level" for name in past},
@@ -54,8 +50,8 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
         panel.selectExpr(
             "*",
             *(f"coalesce({statistic}, 0) AS {name}" for name, statistic in past.items()),
-            f"row_number() {_weeks()} - 1 AS weeks_before",
-            f"count(*) {_weeks(WHOLE_SERIES)} AS n_weeks",
+            f"row_number() {over_weeks()} - 1 AS weeks_before",
+            f"count(*) {over_weeks(WHOLE_SERIES)} AS n_weeks",
         )
         .where(f"n_weeks >= {min_weeks} AND weeks_before > 0")
         .selectExpr("*", f"mean_13 + {_MIN_LEVEL} AS level")
@@ -63,7 +59,7 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
     )
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     return assembler.transform(weeks).selectExpr(
-        *_CELL,
+        *CELL,
         "units AS actual",
         "lag_1 AS naive",
         "level",
@@ -79,7 +75,7 @@ def _with_boosted_votes(earlier: DataFrame, holdout: DataFrame) -> DataFrame:
     if not n_rows:
         return holdout.selectExpr("*", "0D AS boosted")
     regressor = GBTRegressor(weightCol="weight", predictionCol="boosted", **_BOOSTING)
-    return regressor.fit(in_fixed_order(earlier, _CELL, n_rows)).transform(holdout)
+    return regressor.fit(in_fixed_order(earlier, CELL, n_rows)).transform(holdout)
 
 
 def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int = 14) -> DataFrame:
@@ -92,14 +88,14 @@ def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int
     earlier, holdout = rows.where("is_training"), rows.where("NOT is_training")
     forest, boosted = concurrently(
         panel.sparkSession,
-        partial(grow_forest, earlier, _CELL, weightCol="weight"),
+        partial(grow_forest, earlier, CELL, weightCol="weight"),
         partial(_with_boosted_votes, earlier, holdout),
     )
     return (
         forest.transform(boosted, "forest")
         .selectExpr("*", "stack(2, 'forest', forest, 'boosted', boosted) AS (model_name, multiple)")
         .selectExpr(
-            *_CELL, "model_name", "actual", "naive", "greatest(0D, multiple * level) AS predicted"
+            *CELL, "model_name", "actual", "naive", "greatest(0D, multiple * level) AS predicted"
         )
     )
 

@@ -18,10 +18,11 @@ MONEY_MEASURES = {
 VARIETY = {"n_products": "product", "n_states": "ship_state"}
 ACTIVE_DAYS = {"active_days": "bit_count(bit_or(shiftleft(1, weekday(sale_day))))"}
 
-_CELL = [*SHOP_CATEGORY, "week_start"]
+CELL = [*SHOP_CATEGORY, "week_start"]
 
 
-def _weeks(rows: str = "") -> str:
+def over_weeks(rows: str = "") -> str:
+    """The ``OVER`` clause for the weeks of one shop and category, in order."""
     return over(SHOP_CATEGORY, "week_start", rows)
 
 
@@ -40,11 +41,11 @@ def build_panel(
     """
     measures = {"units": "sum(quantity)", "n_sales": "count(*)", **(extra or {})}
     counts = {name: f"count(DISTINCT {column})" for name, column in (distinct or {}).items()}
-    cells = sales.selectExpr("*", f"{dates.week_start('sale_day')} AS week_start").groupBy(*_CELL)
+    cells = sales.selectExpr("*", f"{dates.week_start('sale_day')} AS week_start").groupBy(*CELL)
     totals = cells.agg(*exprs(*named(measures)))
     if counts:
         # In one aggregation, the sums would be shuffled again with every distinct value.
-        totals = totals.join(cells.agg(*exprs(*named(counts))), _CELL)
+        totals = totals.join(cells.agg(*exprs(*named(counts))), CELL)
     frequent = (
         spread(with_shop_span(totals, sales), SHOP_CATEGORY)
         .selectExpr("*", f"sum(n_sales) {over(SHOP_CATEGORY)} AS category_sales")
@@ -71,23 +72,23 @@ def with_week_calendar(panel: DataFrame) -> DataFrame:
         "weekofyear(week_start) AS iso_week",
         f"{dates.season('week_start')} AS season",
         f"{dates.is_resolution('week_start')} AS is_resolution",
-        f"row_number() {_weeks()} - 1 AS weeks_since_start",
+        f"row_number() {over_weeks()} - 1 AS weeks_since_start",
     )
 
 
 def with_lag_features(panel: DataFrame) -> DataFrame:
     """Add lags and statistics of earlier weeks, and growth up to this one; 0 where undefined."""
-    statistics = {f"lag_{weeks}": f"lag(units, {weeks}) {_weeks()}" for weeks in (1, 2, 3, 4)}
+    statistics = {f"lag_{weeks}": f"lag(units, {weeks}) {over_weeks()}" for weeks in (1, 2, 3, 4)}
     for weeks in (2, 4):
-        statistics[f"mean_{weeks}"] = f"avg(units) {_weeks(last_rows(weeks, skip=1))}"
-        statistics[f"std_{weeks}"] = f"stddev_samp(units) {_weeks(last_rows(weeks, skip=1))}"
-    statistics["max_4"] = f"max(units) {_weeks(last_rows(4, skip=1))}"
+        statistics[f"mean_{weeks}"] = f"avg(units) {over_weeks(last_rows(weeks, skip=1))}"
+        statistics[f"std_{weeks}"] = f"stddev_samp(units) {over_weeks(last_rows(weeks, skip=1))}"
+    statistics["max_4"] = f"max(units) {over_weeks(last_rows(4, skip=1))}"
     statistics["change"] = f"units - {statistics['lag_1']}"
     return panel.selectExpr(
         "*",
         *(f"coalesce({statistic}, 0) AS {name}" for name, statistic in statistics.items()),
         f"{ratio_or_zero(statistics['change'], statistics['lag_1'])} AS change_ratio",
-        f"sum(units) {_weeks(RUNNING)} AS cum_units",
+        f"sum(units) {over_weeks(RUNNING)} AS cum_units",
     )
 
 
@@ -122,9 +123,7 @@ def naive_errors(panel: DataFrame) -> DataFrame:
     """The errors of predicting each week by the one before; any miss of a zero week is 100%."""
     pct_error = f"coalesce({percent('abs_error', 'actual')}, IF(predicted > 0, 100D, 0D))"
     return (
-        panel.selectExpr(
-            *SHOP_CATEGORY, "week_start", "units AS actual", f"lag(units) {_weeks()} AS predicted"
-        )
+        panel.selectExpr(*CELL, "units AS actual", f"lag(units) {over_weeks()} AS predicted")
         .where("predicted IS NOT NULL")
         .selectExpr("*", "abs(actual - predicted) AS abs_error")
         .selectExpr("*", f"{pct_error} AS pct_error")
@@ -139,12 +138,11 @@ def transfer_features(panel: DataFrame) -> DataFrame:
     whole = over(SHOP_CATEGORY)
     days = (f"date_add(week_start, {weekday})" for weekday in range(7))
     expected = " + ".join(f"greatest(0D, active_mean * {combined_factor_on(day)})" for day in days)
-    prior_ratio = ratio_or_zero(f"lag(units) {_weeks()}", f"lag(expected_units) {_weeks()}")
+    prior_ratio = ratio_or_zero(f"lag(units) {over_weeks()}", f"lag(expected_units) {over_weeks()}")
     return (
         panel.selectExpr("*", f"sum(units) {whole} / sum(active_days) {whole} AS active_mean")
         .selectExpr(
-            *SHOP_CATEGORY,
-            "week_start",
+            *CELL,
             "units",
             f"{factor_on('month', 'week_start')} AS month_factor",
             f"{expected} AS expected_units",
