@@ -12,7 +12,9 @@ from pyspark.ml.feature import VectorAssembler
 from stitchcast.models import forest
 from stitchcast.models.batching import map_series
 from stitchcast.models.forest_rollout import Trees
+from stitchcast.models.sarima import sarima_trials
 from stitchcast.models.tree_training import ForestSettings, grow_forest
+from stitchcast.models.trend import trend_trials
 from stitchcast.models.weekly_trees import rank_weekly_models
 from stitchcast.operators import features, series
 from stitchcast.operators.factors import starting_priors, with_shared_factors
@@ -89,6 +91,18 @@ def test_trials_cover_their_days_and_never_see_the_holdout(spark, tmp_path, odd_
     )
 
 
+@pytest.mark.parametrize("fit", [sarima_trials, trend_trials])
+def test_fits_do_not_depend_on_partitioning(spark, fit):
+    rng = np.random.default_rng(6)
+    shops = {n: [1, *rng.poisson(rng.choice([0.01, 0.3, 5]), n), 1] for n in range(20, 110)}
+    packed = series.pack_series(daily_frame(spark, shops))
+    together, apart = (
+        {(trial.shop_id, trial.phase): trial.predicted for trial in fit(parts).collect()}
+        for parts in (packed.repartition(1), packed.repartition(16))
+    )
+    assert all(apart[key] == pytest.approx(days, abs=1e-9) for key, days in together.items())
+
+
 def test_sarima_repeats_the_last_week_without_a_fit_and_records_why(spark, store, tmp_path):
     history = {1: range(1, 15), 2: 1 + np.random.default_rng(1).poisson(5, 100)}
     folder = write_tables(tmp_path / "data", shop_sales=ledger_lines(history))
