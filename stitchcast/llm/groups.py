@@ -1,0 +1,43 @@
+"""Joining facts about a group to its rows when one group may hold much of the table.
+
+Rows take one of 1,024 salts, and a group's facts are copied only to the salts that occur in it. A
+group of one row costs one copy, and a huge group is joined by up to 1,024 tasks.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from stitchcast.functions.expressions import exprs, named
+from stitchcast.partitioning import never_broadcast
+from stitchcast.settings import Keys
+
+_SALTS = 1024
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {_SALTS})) AS salt")
+
+
+def _groups(salted: DataFrame, keys: Keys, facts: Mapping[str, str]) -> DataFrame:
+    return salted.groupBy(*keys).agg(*exprs(*named(facts), "collect_set(salt) AS salts"))
+
+
+def _join(salted: DataFrame, groups: DataFrame, keys: Keys, how: str) -> DataFrame:
+    copies = groups.selectExpr("*", "explode(salts) AS salt").drop("salts")
+    return salted.join(never_broadcast(copies), [*keys, "salt"], how).drop("salt")
+
+
+def with_group_facts(
+    rows: DataFrame, keys: Keys, facts: Mapping[str, str], *, spread_by: str, having: str = "true"
+) -> DataFrame:
+    """The rows of the groups that meet ``having``, each with the aggregates of its group."""
+    salted = _salted(rows, spread_by)
+    return _join(salted, _groups(salted, keys, facts).where(having), keys, "inner")
+
+
+def look_up(rows: DataFrame, facts: DataFrame, keys: Keys, *, spread_by: str) -> DataFrame:
+    """A left join of rows to a table that has few rows per key."""
+    salted = _salted(rows, spread_by)
+    wanted = _groups(salted, keys, {}).join(never_broadcast(facts), list(keys))
+    return _join(salted, wanted, keys, "left")
