@@ -1,9 +1,11 @@
 """Keeping work evenly spread when one shop, sheet or file holds much of the data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stitchcast.functions.expressions import RUNNING, exprs, over
+from stitchcast.functions.expressions import RUNNING, exprs, named, over
 from stitchcast.scratch import materialize
 from stitchcast.settings import Keys
 
@@ -11,6 +13,7 @@ _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
+_SALTS = 1024
 
 
 def task_count(spark: SparkSession) -> int:
@@ -65,6 +68,38 @@ def salted_join(
     return salted.join(facts.selectExpr("*", salts), [*keys, "salt"], how).drop("salt")
 
 
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {_SALTS})) AS salt")
+
+
+def _groups(salted: DataFrame, keys: Keys, facts: Mapping[str, str]) -> DataFrame:
+    return salted.groupBy(*keys).agg(*exprs(*named(facts), "collect_set(salt) AS salts"))
+
+
+def _join_salts(salted: DataFrame, groups: DataFrame, keys: Keys, how: str) -> DataFrame:
+    copies = groups.selectExpr("*", "explode(salts) AS salt").drop("salts")
+    return salted.join(never_broadcast(copies), [*keys, "salt"], how).drop("salt")
+
+
+def with_group_facts(
+    rows: DataFrame, keys: Keys, facts: Mapping[str, str], *, spread_by: str, having: str = "true"
+) -> DataFrame:
+    """The rows of the groups that meet ``having``, each with the aggregates of its group.
+
+    Rows take one of 1,024 salts from the hash of ``spread_by``, and a group's facts are copied only
+    to the salts that occur in it. So a single row costs one copy, and a huge group many tasks.
+    """
+    salted = _salted(rows, spread_by)
+    return _join_salts(salted, _groups(salted, keys, facts).where(having), keys, "inner")
+
+
+def look_up(rows: DataFrame, facts: DataFrame, keys: Keys, *, spread_by: str) -> DataFrame:
+    """A left join to a table of few rows per key, salted as in :func:`with_group_facts`."""
+    salted = _salted(rows, spread_by)
+    wanted = _groups(salted, keys, {}).join(never_broadcast(facts), list(keys))
+    return _join_salts(salted, wanted, keys, "left")
+
+
 def top_rows(frame: DataFrame, keys: Keys, order: str, limit: int) -> DataFrame:
     """The first ``limit`` rows per key with their ``position`` from 1.
 
