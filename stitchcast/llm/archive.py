@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchcast.functions.expressions import exprs, literal
 from stitchcast.llm import warc
 from stitchcast.llm.bucketed import default_buckets, read_bucketed, write_bucketed
-from stitchcast.llm.groups import with_group_facts
-from stitchcast.partitioning import never_broadcast
+from stitchcast.partitioning import never_broadcast, with_group_facts
 from stitchcast.scratch import materialize
 
 _HEADS = "head BINARY, address BINARY, holds_payload BOOLEAN, lane INT"

@@ -25,7 +25,7 @@ from stitchcast.partitioning import spread
 from stitchcast.scratch import materialize
 
 _WORDS_PER_BLOCK = 256
-_PASSES_PER_CODE = 4
+_PASSES_PER_CODE = 1
 _FILTERS_PER_VECTOR = 1000
 _VECTORS_PER_PRODUCT = 512
 _TRIALS = 2000

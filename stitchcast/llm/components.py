@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import exprs
-from stitchcast.llm.groups import look_up, with_group_facts
-from stitchcast.partitioning import never_broadcast
+from stitchcast.partitioning import look_up, never_broadcast, with_group_facts
 from stitchcast.scratch import materialize
 
 

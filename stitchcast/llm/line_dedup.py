@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchcast.functions.expressions import exprs, literal
 from stitchcast.llm.bucketed import default_buckets, read_bucketed, write_bucketed
 from stitchcast.llm.columns import ROW_KEY, carry, let, release
-from stitchcast.llm.groups import with_group_facts
-from stitchcast.partitioning import never_broadcast
+from stitchcast.partitioning import never_broadcast, with_group_facts
 from stitchcast.scratch import materialize, workspace
 from stitchcast.session import file_system
 
@@ -164,7 +163,7 @@ def drop_common_lines(
     """
     spark = documents.sparkSession
     shares = [step / n_batches for step in range(1, n_batches)]
-    borders = set(documents.select("doc_id").approxQuantile("doc_id", shares, 0.01))
+    borders = set(documents.approxQuantile("doc_id", shares, 0.01) if shares else ())
     batch_no = " + ".join(["0", *(f"IF(row_key.doc_id > {int(at)}, 0, 1)" for at in borders)])
     sightings = line_sightings(documents, min_chars).selectExpr("*", f"{batch_no} AS batch_no")
     with workspace(spark) as folder:

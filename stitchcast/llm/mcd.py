@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stitchcast.functions.expressions import RUNNING, array_of, exprs, named, over
-from stitchcast.llm.groups import look_up
+from stitchcast.partitioning import look_up
 from stitchcast.scratch import materialize
 
 _SHELLS_PER_DOUBLING = 32

@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import exprs
-from stitchcast.llm.groups import with_group_facts
 from stitchcast.llm.mapping import Columns, map_groups
-from stitchcast.partitioning import never_broadcast
+from stitchcast.partitioning import never_broadcast, with_group_facts
 from stitchcast.settings import Keys
 
 SEATS = {"bucket": pa.int64(), "tile": pa.int64(), "side": pa.int32(), "node": pa.binary()}
