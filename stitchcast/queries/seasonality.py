@@ -42,13 +42,13 @@ def donor_sarima_study(
     """Forecasts of the donor's last 30 days, fitted with and without its extreme days."""
     store = open_store(spark, store_dir)
     seasonality.run_donor_study(store, Inputs(spark, data_dir).donor())
-    return store.read("donor_study_days")
+    return store.read("donor_study_days").drop("fit_status")
 
 
 def donor_study_errors(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The holdout errors of :func:`donor_sarima_study`, which say whether clipping helps."""
+    """The holdout errors and fit status of :func:`donor_sarima_study`: does clipping help?"""
     store = open_store(spark, store_dir)
     seasonality.run_donor_study(store, Inputs(spark, data_dir).donor())
     return store.read("donor_study_errors")
@@ -92,7 +92,7 @@ def load_saved_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and on how much evidence each shop's saved factors were calibrated."""
+    """When and on how much evidence the factors that each shop uses were calibrated."""
     return read_audit_trail(Inputs(spark, data_dir)["shops"])
 
 
