@@ -31,21 +31,6 @@ def to_documents(calibration: DataFrame, computed_at: datetime, keys: Keys = SHO
     )
 
 
-def read_audit_trail(documents: DataFrame) -> DataFrame:
-    """When and on what evidence each shop's document was made; null for what it does not say."""
-    kinds = {
-        "origin": "STRING",
-        "computed_at": "TIMESTAMP_NTZ",
-        "scale_factor": "DOUBLE",
-        "active_days": "BIGINT",
-        "donor_days": "BIGINT",
-    }
-    members = f"json_tuple(index_json, {literals(kinds)}) AS ({', '.join(kinds)})"
-    return documents.selectExpr("shop_id", members).selectExpr(
-        "shop_id", *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in kinds.items())
-    )
-
-
 def _members(value_type: str) -> str:
     return f"STRUCT<{', '.join(f'{kind}: {value_type}' for kind in SLOTS)}>"
 
@@ -73,6 +58,20 @@ def _saved_factors(kind: str) -> str:
     return f"transform(array({literals(SLOTS[kind])}), slot -> coalesce({number}, 1D))"
 
 
+def _judged(documents: DataFrame) -> DataFrame:
+    """Add the entries of each document's maps, and whether it ``is_usable``."""
+    maps = f"from_json(index_json, '{_members('MAP<STRING, VARIANT>')}', {_STRICT})"
+    # The parser stops at the end of the first value. Inside an array it must read the whole
+    # document, which exposes text after the closing brace.
+    texts = f"from_json('[' || index_json || ',null]', 'ARRAY<{_members('STRING')}>', {_STRICT})"
+    usable = " AND ".join(["size(texts) = 2", *map(_is_usable, SLOTS)])
+    return (
+        documents.selectExpr("*", f"{maps} AS maps", f"{texts} AS texts")
+        .selectExpr("*", *(column for kind in SLOTS for column in _entries(kind)))
+        .selectExpr("*", f"coalesce({usable}, false) AS is_usable")
+    )
+
+
 def parse_documents(documents: DataFrame, priors: DataFrame) -> DataFrame:
     """Replace ``index_json`` by ``factors`` and their ``origin``.
 
@@ -80,21 +79,33 @@ def parse_documents(documents: DataFrame, priors: DataFrame) -> DataFrame:
     numbers. Any other document is set aside whole for the ``default`` factors in ``priors``. A
     slot that the chosen source lacks is 1, and the last of repeated keys counts.
     """
-    carried = [name for name in documents.columns if name != "index_json"]
-    maps = f"from_json(index_json, '{_members('MAP<STRING, VARIANT>')}', {_STRICT})"
-    # The parser stops at the end of the first value. Inside an array it must read the whole
-    # document, which exposes text after the closing brace.
-    texts = f"from_json('[' || index_json || ',null]', 'ARRAY<{_members('STRING')}>', {_STRICT})"
-    usable = " AND ".join(["size(texts) = 2", *map(_is_usable, SLOTS)])
+    return _judged(with_shared_factors(documents, priors, "defaults")).selectExpr(
+        *(name for name in documents.columns if name != "index_json"),
+        f"IF(is_usable, {factor_struct(_saved_factors)}, defaults) AS factors",
+        "IF(is_usable, 'saved', 'default') AS origin",
+    )
+
+
+def read_audit_trail(documents: DataFrame) -> DataFrame:
+    """When and on what evidence the factors that each shop uses were made; null where unknown.
+
+    A shop whose document is set aside uses the ``default`` factors, whatever the document claims.
+    """
+    kinds = {
+        "computed_at": "TIMESTAMP_NTZ",
+        "scale_factor": "DOUBLE",
+        "active_days": "BIGINT",
+        "donor_days": "BIGINT",
+    }
+    names = ["origin", *kinds]
+    members = f"json_tuple(IF(is_usable, index_json, NULL), {literals(names)})"
     return (
-        with_shared_factors(documents, priors, "defaults")
-        .selectExpr("*", f"{maps} AS maps", f"{texts} AS texts")
-        .selectExpr("*", *(column for kind in SLOTS for column in _entries(kind)))
-        .selectExpr("*", f"{usable} AS is_usable")
+        _judged(documents)
+        .selectExpr("shop_id", "is_usable", f"{members} AS ({', '.join(names)})")
         .selectExpr(
-            *carried,
-            f"IF(is_usable, {factor_struct(_saved_factors)}, defaults) AS factors",
-            "IF(is_usable, 'saved', 'default') AS origin",
+            "shop_id",
+            "IF(is_usable, coalesce(origin, 'saved'), 'default') AS origin",
+            *(f"try_cast({name} AS {kind}) AS {name}" for name, kind in kinds.items()),
         )
     )
 

@@ -38,6 +38,10 @@ class Reports:
         """The strongest weekday and month, and the 30-day trend."""
         return series_reports.find_trends(seasonal_profile(self._read("daily_series")))
 
+    def factors(self) -> DataFrame:
+        """The default factors, which all shops share, by kind and with descriptions."""
+        return self._store.read("default_factors").orderBy("kind", "position")
+
     def seasonality(self) -> DataFrame:
         """Own against borrowed seasonality, with the evidence behind the calibration."""
         documents, priors = saved_documents(self._store), self._store.read("default_factors")

@@ -62,13 +62,16 @@ FROM (SELECT shop_id, count(units) AS active_days, count(DISTINCT month)::INT AS
 
 LOAD_SAVED_INDICES = f"WITH {SAVED_FACTORS} SELECT * FROM saved_slots"
 
-SAVED_INDEX_AUDIT = """
-SELECT shop_id, document ->> 'origin' AS origin,
+SAVED_INDEX_AUDIT = f"""
+WITH {SAVED_FACTORS}
+SELECT shop_id, if(document IS NULL, 'default', coalesce(document ->> 'origin', 'saved')) AS origin,
        try_cast(document ->> 'computed_at' AS TIMESTAMP) AS computed_at,
        try_cast(document ->> 'scale_factor' AS DOUBLE) AS scale_factor,
        try_cast(document ->> 'active_days' AS BIGINT) AS active_days,
        try_cast(document ->> 'donor_days' AS BIGINT) AS donor_days
-FROM (SELECT shop_id, try_cast(index_json AS JSON) AS document FROM shops)"""
+FROM shops LEFT JOIN (
+    SELECT shop_id, try_cast(index_json AS JSON) AS document FROM shops JOIN usable USING (shop_id)
+) USING (shop_id)"""
 
 DEFAULT_FACTOR_LIST = f"""
 WITH {DONOR}
