@@ -1,9 +1,12 @@
 """Uploaded sales files of any supported kind, read as records of text cells."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.functions.expressions import literal
 from stitchcast.partitioning import use_every_core
+from stitchcast.session import file_system
 from stitchcast.sources.delimited import split_records
 from stitchcast.sources.workbooks import split_rows
 
@@ -11,33 +14,62 @@ _FILE_KIND = r"""CASE
     WHEN file_name RLIKE r'(?i)\.csv\z' THEN 'delimited'
     WHEN file_name RLIKE r'(?i)\.xlsx?\z' THEN 'workbook'
     ELSE 'other' END"""
+_HIDDEN = "a name that starts with _ or . marks it as hidden or unfinished; rename it"
 
 FILE_COLUMNS = ("upload_id", "shop_id", "uploaded_at", "file_name", "file_kind")
 
 
+def _passed_over(spark: SparkSession, folder: str, listed: list[str]) -> DataFrame:
+    """The files that Spark's reader leaves out: empty ones, and those it takes for hidden."""
+    files, new_path = file_system(spark, folder)
+    visible = {urlsplit(uri).path for uri in listed}
+    rows = []
+    for match in files.globStatus(new_path(folder)):
+        entries = files.listFiles(match.getPath(), True)
+        while entries.hasNext():
+            entry = entries.next()
+            path, is_empty = entry.getPath(), entry.getLen() == 0
+            if is_empty or path.toUri().getRawPath() not in visible:
+                refusal = None if is_empty else _HIDDEN
+                rows.append((path.toString(), entry.getModificationTime(), refusal))
+    return spark.createDataFrame(rows, "path STRING, millis BIGINT, refusal STRING").selectExpr(
+        "path", "timestamp_millis(millis) AS modificationTime", "X'' AS content", "refusal"
+    )
+
+
 def read_upload_folder(spark: SparkSession, folder: str, shop_id: int | None = None) -> DataFrame:
-    """Present files as a table of uploads. A missing path is an error.
+    """Present every file as a row of uploads. A missing path is an error.
 
     The files belong to ``shop_id`` or, without it, to the shop whose number names their folder,
     as in ``inbox/1042/orders.csv``. A file's id is a hash of its path and modification time, so a
-    file that is sent again counts as a new upload. Like every Spark source, this does not list
-    files of no bytes or whose name starts with ``_`` or ``.``.
+    file that is sent again counts as a new upload. Spark cannot read a file whose name, or whose
+    folder's name, starts with ``_`` or ``.``; it comes with a ``refusal`` that says so.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    read = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    others = _passed_over(spark, str(folder), read.inputFiles())
     shop_of_folder = r"""coalesce(
         try_cast(regexp_extract(path, r'/(\d+)/[^/]*\z', 1) AS BIGINT),
-        raise_error('This file is not in a folder named after a shop: ' || path))"""
-    return files.selectExpr(
+        IF(length(content) = 0, NULL,
+            raise_error('This file is not in a folder named after a shop: ' || path)))"""
+    return read.unionByName(others, allowMissingColumns=True).selectExpr(
         "xxhash64(path, modificationTime) AS upload_id",
         f"CAST({shop_of_folder if shop_id is None else literal(shop_id)} AS BIGINT) AS shop_id",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS uploaded_at",
         "substring_index(path, '/', -1) AS file_name",
         "content AS file_bytes",
+        "refusal",
     )
 
 
+def _classified(uploads: DataFrame) -> DataFrame:
+    """Add ``file_kind``, and a ``reason`` for the files that are not even opened."""
+    refusal = "refusal" if "refusal" in uploads.columns else "NULL"
+    reason = f"IF(file_kind = 'other', 'the name does not end in .csv, .xlsx or .xls', {refusal})"
+    return uploads.selectExpr("*", f"{_FILE_KIND} AS file_kind").selectExpr("*", f"{reason} reason")
+
+
 def _files_of_kind(uploads: DataFrame, kind: str) -> DataFrame:
-    files = uploads.selectExpr("*", f"{_FILE_KIND} AS file_kind").where(f"file_kind = '{kind}'")
+    files = _classified(uploads).where(f"file_kind = '{kind}' AND reason IS NULL")
     return files.selectExpr(*FILE_COLUMNS, "file_bytes")
 
 
@@ -57,14 +89,12 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     Every upload appears: one that has no header record has one row with a ``reason`` instead.
     """
     columns = [*FILE_COLUMNS, "reason", "header_row", "data_rows", "record_no", "cells"]
-    unsupported = _files_of_kind(uploads, "other").selectExpr(
-        *FILE_COLUMNS, "'the name does not end in .csv, .xlsx or .xls' AS reason"
-    )
+    unopened = _classified(uploads).where("reason IS NOT NULL").select(*FILE_COLUMNS, "reason")
     workbooks = workbook_rows(uploads).where("reason IS NOT NULL OR record_no >= 0")
     return (
         delimited_records(uploads)
         .selectExpr("*", "0 AS header_row")
         .selectExpr(*columns)
         .unionByName(workbooks.selectExpr(*columns))
-        .unionByName(unsupported, allowMissingColumns=True)
+        .unionByName(unopened, allowMissingColumns=True)
     )

@@ -6,8 +6,9 @@ Spark cannot open a zip archive, so this is the one reader that runs in Python w
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -30,8 +31,8 @@ _ROW_FIELDS = pa.schema(
     }
 )
 
-Sheet = dict[int, dict[int, str]]
-"""The non-blank cells of a sheet by row and column, both counted from 0."""
+Row = tuple[int, dict[int, str]]
+"""A row's number, and its non-blank cells by column. Both are counted from 0."""
 
 
 def _name(element: ElementTree.Element) -> str:
@@ -63,12 +64,12 @@ def _rich_text(item: ElementTree.Element) -> str:
     return (item.text or "") if _name(item) == "t" else "".join(pieces)
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
+def _cell_text(cell: ElementTree.Element, shared: pa.Array) -> str | None:
     if cell.get("t") == "inlineStr":
         return _rich_text(cell)
     for child in cell:
         if _name(child) == "v" and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
+            return shared[int(child.text)].as_py() if cell.get("t") == "s" else child.text
     return None
 
 
@@ -81,55 +82,82 @@ def _column_number(address: str) -> int:
     return number - 1
 
 
-def _first_sheet(content: bytes) -> Sheet:
-    with zipfile.ZipFile(io.BytesIO(content)) as package:
+class _Sheet:
+    """The first sheet of a workbook. Its rows are parsed anew, one at a time, on each iteration."""
+
+    def __init__(self, content: bytes):
+        self._package = package = zipfile.ZipFile(io.BytesIO(content))
         if damaged := package.testzip():
             raise zipfile.BadZipFile(f"{damaged} is damaged")
         workbook = _links(package, "")["officeDocument"]
         links = _links(package, workbook)
         first = next(dict(sheet.attrib) for sheet in _elements(package, workbook, "sheet"))
-        link_id = next(value for key, value in first.items() if key.endswith("}id"))
+        self._part = links[next(value for key, value in first.items() if key.endswith("}id"))]
         strings = links.get("sharedStrings")
-        shared = [_rich_text(item) for item in _elements(package, strings, "si")] if strings else []
+        items = _elements(package, strings, "si") if strings else ()
+        self._shared = pa.array(map(_rich_text, items), pa.large_string())
 
-        sheet: Sheet = {}
+    def __iter__(self) -> Iterator[Row]:
         row_no = -1
-        for row in _elements(package, links[link_id], "row"):
+        for row in _elements(self._package, self._part, "row"):
             row_no = int(row.attrib["r"]) - 1 if "r" in row.attrib else row_no + 1
             if not 0 <= row_no < 2**31:
                 raise ValueError(f"{row_no + 1} is not a row number")
-            col_no = -1
+            cells, col_no = {}, -1
             for cell in row:
                 col_no = _column_number(cell.attrib["r"]) if "r" in cell.attrib else col_no + 1
-                if text := _cell_text(cell, shared):
-                    sheet.setdefault(row_no, {})[col_no] = text
-        return sheet
+                if text := _cell_text(cell, self._shared):
+                    cells[col_no] = text
+            if cells:
+                yield row_no, cells
+
+
+def _sorted_rows(rows: Iterable[Row]) -> list[Row]:
+    merged = defaultdict(dict)
+    for row_no, cells in rows:
+        merged[row_no] |= cells
+    return sorted(merged.items())
+
+
+def _measure(sheet: Iterable[Row]) -> tuple[Iterable[Row], int, int]:
+    """Read a sheet through, which proves it intact: its rows in order, their count and its width.
+
+    A small sheet is remembered, and a large one is parsed again rather than held. Only a sheet
+    that lists its rows out of order, which the format forbids, has to be sorted in memory.
+    """
+    remembered, n_rows, width, last_row = [], 0, 0, -1
+    for row_no, cells in sheet:
+        if row_no <= last_row:
+            return _measure(_sorted_rows(sheet))
+        n_rows, width, last_row = n_rows + 1, max(width, max(cells) + 1), row_no
+        if n_rows <= _ROWS_PER_BATCH:
+            remembered.append((row_no, cells))
+    return remembered if n_rows <= _ROWS_PER_BATCH else sheet, n_rows, width
 
 
-def _header_row(sheet: Sheet) -> int:
+def _header_row(top: dict[int, dict[int, str]], width: int) -> int:
     """Row 0 unless it is blank and one of the next rows is more than half filled."""
-    if 0 in sheet:
-        return 0
-    width = max((max(cells) + 1 for cells in sheet.values()), default=0)
-    candidates = range(1, _LAST_HEADER_ROW + 1)
-    return next((row_no for row_no in candidates if 2 * len(sheet.get(row_no, ())) > width), 0)
+    candidates = () if 0 in top else range(1, _LAST_HEADER_ROW + 1)
+    return next((row_no for row_no in candidates if 2 * len(top.get(row_no, ())) > width), 0)
 
 
 def _sheet_rows(content: bytes) -> Iterator[dict]:
     try:
-        sheet = _first_sheet(content)
+        sheet, n_rows, width = _measure(_Sheet(content))
     except Exception as error:
         # Damaged archives fail in many ways, and none of them may stop the other files.
         yield {"reason": f"not an intact xlsx package: {error!r}"}
         return
-    header_row = _header_row(sheet)
-    row_numbers = sorted({header_row, *sheet})
-    title_rows = row_numbers.index(header_row)
-    for record_no, row_no in enumerate(row_numbers, start=-title_rows):
-        cells = sheet.get(row_no, {})
+    rows = iter(sheet)
+    top = dict(islice(rows, _LAST_HEADER_ROW + 1))
+    header_row = _header_row(top, width)
+    title_rows = sum(row_no < header_row for row_no in top)
+    data_rows = n_rows - title_rows - (header_row in top)
+    top.setdefault(header_row, {})
+    for record_no, (row_no, cells) in enumerate(chain(sorted(top.items()), rows), -title_rows):
         yield {
             "header_row": header_row,
-            "data_rows": len(row_numbers) - title_rows - 1,
+            "data_rows": data_rows,
             "row_no": row_no,
             "record_no": record_no,
             "cells": [cells.get(col_no) for col_no in range(max(cells, default=-1) + 1)],
