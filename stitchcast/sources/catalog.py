@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stitchcast.functions.expressions import literal
+from stitchcast.session import file_system
 from stitchcast.sources.writing import write_counted
 
 WRITE_MODES = ("append", "replace", "fail")
@@ -18,7 +20,7 @@ def write_named_table(rows: DataFrame, name: str, location: str, mode: str = "ap
 
     Every mode creates a missing table. An existing one is added to (``append``), refused
     (``fail``) or pointed at a new folder once that is complete (``replace``), so a failed
-    replacement leaves the old rows readable.
+    replacement leaves the old rows readable. Only a change of columns makes the table anew.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}.")
@@ -31,14 +33,23 @@ def write_named_table(rows: DataFrame, name: str, location: str, mode: str = "ap
 
     path = f"{location}/{uuid.uuid4().hex}"
     n_rows = write_counted(rows, lambda writer: writer.parquet(path))
+    if exists and _is_external(spark, name) and spark.table(name).dtypes == rows.dtypes:
+        files, new_path = file_system(spark, path)
+        target = literal(files.makeQualified(new_path(path)).toString())
+        spark.sql(f"ALTER TABLE IDENTIFIER({literal(name)}) SET LOCATION {target}")
+        return n_rows
     if exists:
         forget_table(spark, name)
     spark.catalog.createTable(name, path, "parquet", rows.schema)
     return n_rows
 
 
+def _is_external(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.getTable(name).tableType == "EXTERNAL"
+
+
 def forget_table(spark: SparkSession, name: str) -> None:
     """Take an external table out of the catalog. Its files stay where they are."""
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if not _is_external(spark, name):
         raise ValueError(f"{name} is not an external table; dropping it would delete its data.")
     spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})

@@ -8,20 +8,26 @@ that it touches. A store takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from datetime import date
+from functools import reduce
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stitchcast.partitioning import look_up
 from stitchcast.session import file_system
 from stitchcast.settings import Keys
-from stitchcast.sources.writing import write_measured
+from stitchcast.sources.writing import write_counted, write_measured
 
 _MAX_BROADCAST_KEYS = 500_000
+_KEY_LISTS = "_renewed"
+_BATCH_NUMBER = "bigint(substring_index(batch, '-', 1))"
 
 
 class MissingTableError(LookupError):
@@ -30,7 +36,11 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Part:
-    """What one batch wrote to one table. ``n_keys`` estimates the keys that it supersedes."""
+    """What one batch wrote to one table.
+
+    ``n_keys`` estimates the keys that it supersedes: those of its rows or, with ``lists_keys``,
+    those of a list beside them. With a ``day_column`` its rows lie in one folder per day.
+    """
 
     batch_id: str
     mode: str
@@ -38,6 +48,8 @@ class Part:
     schema: dict
     n_rows: int
     n_keys: int
+    lists_keys: bool = False
+    day_column: str | None = None
 
 
 def _types(schema: StructType) -> dict[str, str]:
@@ -47,38 +59,65 @@ def _types(schema: StructType) -> dict[str, str]:
 class Batch:
     """Changes that become visible together.
 
-    Each method writes at once, may be called from several threads, and returns the written rows
+    Each method writes at once and may be called from several threads. Most return the written rows
     for later steps to build on.
     """
 
     def __init__(self, store: "Store", number: int):
         self.store = store
         self.parts: dict[str, Part] = {}
-        self._id = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        self.id = f"{number:010d}-{uuid.uuid4().hex[:12]}"
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table."""
-        return self._write(table, rows, "append")
+        return self._reread(rows, self._write(table, rows, "append"))
+
+    def append_by_day(self, table: str, rows: DataFrame, day_column: str) -> None:
+        """Add dated rows to a table that keeps a folder per day, for :meth:`Store.read_days`."""
+        self._write(table, rows, "append", (), day_column)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Put rows in the place of everything that the table held."""
-        return self._write(table, rows, "replace")
+        return self._reread(rows, self._write(table, rows, "replace"))
 
-    def upsert(self, table: str, rows: DataFrame, keys: Keys) -> DataFrame:
-        """Put rows in the place of all earlier rows that have the same keys."""
-        return self._write(table, rows, "upsert", keys)
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Keys, renewed: DataFrame | None = None
+    ) -> DataFrame:
+        """Put rows in the place of all earlier rows that have the same keys.
+
+        The earlier rows of the keys in ``renewed`` go too, even if nothing takes their place.
+        """
+        written = self._reread(rows, self._write(table, rows, "upsert", keys))
+        if renewed is not None and self.store.parts(table):
+            listed = renewed.select(*keys).unionByName(written.select(*keys)).distinct()
+            path = f"{self.store.root}/{table}/{_KEY_LISTS}/batch={self.id}"
+            n_keys = write_counted(listed, lambda to: to.parquet(path))
+            self.parts[table] = replace(self.parts[table], n_keys=n_keys, lists_keys=True)
+        return written
+
+    def _reread(self, rows: DataFrame, path: str) -> DataFrame:
+        return self.store.spark.read.schema(rows.schema).parquet(path)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, keys: Keys = ()) -> DataFrame:
-        kept = [] if mode == "replace" else self.store.parts(table)
+    def _write(
+        self, table: str, rows: DataFrame, mode: str, keys: Keys = (), day_column: str | None = None
+    ) -> str:
+        earlier = self.store.parts(table)
+        kept = [] if mode == "replace" else earlier
         if kept and _types(StructType.fromJson(kept[-1].schema)) != _types(rows.schema):
             raise ValueError(f"The rows do not have the columns of {table}: {rows.dtypes}")
         if keys and any(part.keys not in ([], list(keys)) for part in kept):
             raise ValueError(f"Earlier upserts into {table} used other keys than {list(keys)}.")
-        path = f"{self.store.root}/{table}/batch={self._id}"
-        n_keys = f"approx_count_distinct(xxhash64({', '.join(keys)}))" if keys and kept else "0"
-        sizes = write_measured(rows, lambda to: to.parquet(path), n_rows="count(*)", n_keys=n_keys)
-        self.parts[table] = Part(self._id, mode, list(keys), rows.schema.jsonValue(), **sizes)
-        return self.store.spark.read.schema(rows.schema).parquet(path)
+        day_column = earlier[-1].day_column if earlier else day_column
+        path = f"{self.store.root}/{table}/batch={self.id}"
+        sizes = write_measured(
+            rows.hint("rebalance", day_column) if day_column else rows,
+            lambda to: to.parquet(path, partitionBy=day_column),
+            n_rows="count(*)",
+            n_keys=f"approx_count_distinct(xxhash64({', '.join(keys)}))" if keys and kept else "0",
+        )
+        schema = rows.schema.jsonValue()
+        self.parts[table] = Part(self.id, mode, list(keys), schema, **sizes, day_column=day_column)
+        return path
 
 
 class Store:
@@ -90,7 +129,7 @@ class Store:
         self._markers = _Markers(spark, f"{self.root}/_batches")
 
     @contextmanager
-    def batch(self, label: str) -> Iterator[Batch]:
+    def batch(self, label: str | None = None) -> Iterator[Batch]:
         """Collect changes and publish them if the block ends without an error."""
         number = len(self._markers.read())
         batch = Batch(self, number)
@@ -98,9 +137,9 @@ class Store:
         tables = {table: asdict(part) for table, part in batch.parts.items()}
         self._markers.add(number, {"label": label, "tables": tables})
 
-    def has_batch(self, label: str) -> bool:
-        """Whether a batch with this label was published; jobs use it to skip finished work."""
-        return any(marker["label"] == label for marker in self._markers.read())
+    def has_batch(self, label: str | None) -> bool:
+        """Whether a batch with this label was published. Work without a label is never skipped."""
+        return label is not None and any(mark["label"] == label for mark in self._markers.read())
 
     def rows_written(self, label: str) -> dict[str, int]:
         """How many rows the batch with this label wrote to each table."""
@@ -133,9 +172,24 @@ class Store:
                 raise MissingTableError(f"The store at {self.root} has no table {table}.")
             return like.limit(0)
         rows = self._scan(table, parts)
-        if upserts := [part for part in parts[1:] if part.mode == "upsert" and part.n_rows]:
+        if upserts := [part for part in parts[1:] if part.n_keys]:
             rows = self._without_superseded(rows, table, upserts)
-        return rows.drop("batch") if like is None else rows.selectExpr(*like.columns)
+        stored = StructType.fromJson(parts[-1].schema).names
+        return rows.select(stored if like is None else like.columns)
+
+    def read_days(self, table: str, day_column: str, days: Sequence[date]) -> DataFrame:
+        """The rows of some days. Of a table kept by day, no other day's files are even listed."""
+        parts = self.parts(table)
+        if not parts or any(part.day_column != day_column or part.n_keys for part in parts):
+            return self.read(table).where(F.col(day_column).isin(*days))
+        batches, wanted = ",".join(part.batch_id for part in parts), ",".join(map(str, days))
+        folder, schema = f"{self.root}/{table}", StructType.fromJson(parts[-1].schema)
+        pattern = f"{folder}/batch={{{batches}}}/{day_column}={{{wanted}}}"
+        files, new_path = file_system(self.spark, folder)
+        if not days or not files.globStatus(new_path(pattern)):
+            return self.spark.createDataFrame([], schema).limit(0)
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(pattern)
+        return rows.select(schema.names)
 
     def sql(self, statement: str, **parameters) -> DataFrame:
         """Run a query that names tables as ``{table}`` and parameters as ``:name``."""
@@ -147,17 +201,32 @@ class Store:
         with self.batch(f"compact {table}") as batch:
             batch.replace(table, self.read(table))
 
+    def compact_crowded(self, max_parts: int) -> None:
+        """Compact the tables of the latest batch that have more than ``max_parts`` parts."""
+        for marker in self._markers.read()[-1:]:
+            for table in marker["tables"]:
+                if len(self.parts(table)) > max_parts:
+                    self.compact(table)
+
     def _without_superseded(self, rows: DataFrame, table: str, upserts: list[Part]) -> DataFrame:
-        """Few renewed keys are broadcast, so that the table is not shuffled; many are merged."""
-        keys = upserts[0].keys
-        are_few = sum(part.n_keys for part in upserts) <= _MAX_BROADCAST_KEYS
-        renewed = self._scan(table, upserts).select(*keys, "batch").distinct().alias("renewed")
-        same_key = " AND ".join(f"stored.{key} <=> renewed.{key}" for key in keys)
-        return rows.alias("stored").join(
-            renewed.hint("broadcast" if are_few else "merge"),
-            F.expr(f"{same_key} AND stored.batch < renewed.batch"),
-            "left_anti",
+        """Few renewed keys are broadcast, so that the table is not shuffled; many take a salt."""
+        key = f"struct({', '.join(upserts[0].keys)}) AS stored_key"
+        by_folder = defaultdict(list)
+        for part in upserts:
+            by_folder[f"{table}/{_KEY_LISTS}" if part.lists_keys else table].append(part)
+        renewals = (self._scan(*source).selectExpr(key, "batch") for source in by_folder.items())
+        latest = (
+            reduce(DataFrame.unionByName, renewals)
+            .groupBy("stored_key")
+            .agg(F.expr(f"max({_BATCH_NUMBER}) AS renewed_by"))
         )
+        if sum(part.n_keys for part in upserts) <= _MAX_BROADCAST_KEYS:
+            dated = rows.selectExpr("*", key).join(F.broadcast(latest), "stored_key", "left")
+        else:
+            place = "xxhash64(_metadata.file_name, _metadata.row_index) AS stored_place"
+            placed = rows.selectExpr("*", key, place)
+            dated = look_up(placed, latest, ["stored_key"], spread_by="stored_place")
+        return dated.where(f"renewed_by IS NULL OR {_BATCH_NUMBER} >= renewed_by")
 
     def _scan(self, table: str, parts: list[Part]) -> DataFrame:
         folder = f"{self.root}/{table}"

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stitchcast.sources.store import Store
 
+_MAX_PARTS = 200
+
 
 def start_into_store(
     stream: DataFrame,
@@ -19,6 +21,7 @@ def start_into_store(
 
     The stream's progress is kept inside the store, so the two cannot drift apart. A stop between
     publishing and recording progress replays the micro-batch, which its label then gives away.
+    Tables are compacted whenever they have gathered a few hundred parts.
     """
 
     def apply_once(rows: DataFrame, number: int) -> None:
@@ -28,6 +31,7 @@ def start_into_store(
             rows.write.format("noop").mode("append").save()
         else:
             apply_batch(rows, label)
+            store.compact_crowded(_MAX_PARTS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

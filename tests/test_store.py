@@ -98,6 +98,11 @@ def test_a_named_table_survives_refused_and_failed_writes(spark, rows, tmp_path)
     assert write_named_table(rows((2, "c"), (3, "d")), name, location) == 2
     assert _texts(spark.table(name)) == "acd"
 
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('team' = 'planning')")
+    write_named_table(rows((4, "e")), name, location, "replace")
+    assert _texts(spark.table(name)) == "e"
+    assert ("team", "planning") in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+
 
 def test_a_managed_table_is_not_replaced(spark, rows, tmp_path):
     name = f"t_{uuid.uuid4().hex}"
