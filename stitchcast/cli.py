@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,9 @@ def _parse(text: str, kind: type) -> object:
         return tuple(text.split(","))
     if datetime in (kind, *get_args(kind)):
         return datetime.fromisoformat(text)
-    return int(text) if kind is int else text
+    if kind is date:
+        return date.fromisoformat(text)
+    return int(text) if int in (kind, *get_args(kind)) else text
 
 
 def _options(function: Callable, assignments: Sequence[str]) -> dict:

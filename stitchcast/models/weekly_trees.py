@@ -1,7 +1,8 @@
 """A regression forest and boosted trees that predict weekly category demand one week ahead.
 
 Both are pooled over all shops. They learn a week's units as a multiple of the series' recent
-level, so that categories of any size can share them.
+level, so that categories of any size can share them. A week weighs as much as that level, since the
+multiple of a large category is less noisy.
 """
 
 from functools import partial
@@ -14,19 +15,33 @@ from stitchcast.functions import dates, scores
 from stitchcast.functions.expressions import WHOLE_SERIES, exprs, last_rows, named, over
 from stitchcast.models.tree_training import grow_forest, in_fixed_order
 from stitchcast.operators.weekly import CELL, over_weeks
+from stitchcast.partitioning import look_up
 from stitchcast.scratch import materialize
 from stitchcast.session import concurrently
 from stitchcast.settings import SHOP
 
-_BOOSTING = {"maxIter": 12, "maxDepth": 4, "stepSize": 0.1, "minInstancesPerNode": 10, "seed": 42}
-
-# Categories are free text without a bound on their number, so they are hashed into a few codes.
-_CATEGORY_CODES = 32
+# Boosting stops once a tree no longer lowers the error on validation weeks, long before maxIter.
+_BOOSTING = {
+    "maxIter": 1000,
+    "validationTol": 1e-4,
+    "maxDepth": 4,
+    "stepSize": 0.2,
+    "minInstancesPerNode": 10,
+    "seed": 42,
+}
+_VALIDATE_EVERY_WEEKS = 5
 
 # Added to a series' recent mean, so that the level of a dormant category is still positive.
 _MIN_LEVEL = 0.5
 
 
+def with_category_means(weeks: DataFrame) -> DataFrame:
+    """Encode each category, however many there are, by its mean ``label`` on training weeks."""
+    means = weeks.where("is_training").groupBy("category").agg(*exprs("avg(label) AS mean_label"))
+    encoded = look_up(weeks, means, ["category"], spread_by="shop_id")
+    return encoded.selectExpr(*weeks.columns, "round(coalesce(mean_label, 1), 9) AS category_mean")
+
+
 def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFrame:
     past = {
         **{f"lag_{n}": f"lag(units, {n}) {over_weeks()}" for n in (1, 2, 3, 4)},
@@ -44,7 +59,6 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
         "day_of_month": "day(week_start)",
         "is_resolution": dates.is_resolution("week_start"),
         "is_event_week": "has_event",
-        "category_code": f"pmod(xxhash64(category), {_CATEGORY_CODES})",
     }
     weeks = (
         panel.selectExpr(
@@ -55,26 +69,27 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
         )
         .where(f"n_weeks >= {min_weeks} AND weeks_before > 0")
         .selectExpr("*", f"mean_13 + {_MIN_LEVEL} AS level")
-        .selectExpr("*", *named(inputs))
-    )
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(weeks).selectExpr(
-        *CELL,
-        "units AS actual",
-        "lag_1 AS naive",
-        "level",
-        "features",
-        "units / level AS label",
-        "sqrt(level) AS weight",
-        f"weeks_before < n_weeks - {holdout_weeks} AS is_training",
+        .selectExpr(
+            *CELL,
+            *named(inputs),
+            "units AS actual",
+            "lag_1 AS naive",
+            "level",
+            "units / level AS label",
+            f"weeks_before < n_weeks - {holdout_weeks} AS is_training",
+            f"weeks_before % {_VALIDATE_EVERY_WEEKS} = 0 AS is_validation",
+        )
     )
+    assembler = VectorAssembler(inputCols=[*inputs, "category_mean"], outputCol="features")
+    return assembler.transform(with_category_means(materialize(weeks))).drop(*inputs)
 
 
 def _with_boosted_votes(earlier: DataFrame, holdout: DataFrame) -> DataFrame:
     n_rows = earlier.count()
     if not n_rows:
         return holdout.selectExpr("*", "0D AS boosted")
-    regressor = GBTRegressor(weightCol="weight", predictionCol="boosted", **_BOOSTING)
+    columns = {"weightCol": "level", "validationIndicatorCol": "is_validation"}
+    regressor = GBTRegressor(predictionCol="boosted", **columns, **_BOOSTING)
     return regressor.fit(in_fixed_order(earlier, CELL, n_rows)).transform(holdout)
 
 
@@ -88,7 +103,7 @@ def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int
     earlier, holdout = rows.where("is_training"), rows.where("NOT is_training")
     forest, boosted = concurrently(
         panel.sparkSession,
-        partial(grow_forest, earlier, CELL, weightCol="weight"),
+        partial(grow_forest, earlier, CELL, weightCol="level"),
         partial(_with_boosted_votes, earlier, holdout),
     )
     return (

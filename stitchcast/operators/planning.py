@@ -34,7 +34,7 @@ def timeline(daily: DataFrame, winning: DataFrame) -> DataFrame:
         "'actual' AS kind",
         "CAST(units AS DECIMAL(38, 2)) AS units",
     )
-    forecasts = winning.join(daily.select("shop_id").distinct(), "shop_id", "left_semi").selectExpr(
+    forecasts = winning.selectExpr(
         "shop_id",
         "forecast_day AS timeline_day",
         "'forecast' AS kind",
@@ -43,7 +43,12 @@ def timeline(daily: DataFrame, winning: DataFrame) -> DataFrame:
         "low_units",
         "high_units",
     )
-    return forecasts.unionByName(actuals, allowMissingColumns=True)
+    return (
+        forecasts.unionByName(actuals, allowMissingColumns=True)
+        .selectExpr("*", f"bool_or(kind = 'actual') {over(SHOP)} AS has_sales")
+        .where("has_sales")
+        .drop("has_sales")
+    )
 
 
 def forecast_outlook(winning: DataFrame) -> DataFrame:

@@ -86,7 +86,6 @@ def profile_categories(sales: DataFrame) -> DataFrame:
         .groupBy(*SHOP_CATEGORY)
         .agg(
             *exprs(
-                "sum(sold) AS n_sales",
                 "sum(gross) AS gross",
                 "sum(net) AS net",
                 "min(first_day) AS first_day",
@@ -95,9 +94,9 @@ def profile_categories(sales: DataFrame) -> DataFrame:
             )
         )
     )
-    variety = sales.groupBy(*SHOP_CATEGORY).agg(
-        *exprs("count(DISTINCT product) AS n_products", "count(DISTINCT ship_state) AS n_states")
-    )
+    # Both aggregates count sales, so they share the one scan and shuffle that removes the copies.
+    distinct = ("count(DISTINCT product) AS n_products", "count(DISTINCT ship_state) AS n_states")
+    variety = sales.groupBy(*SHOP_CATEGORY).agg(*exprs("count(*) AS n_sales", *distinct))
     return totals.join(variety, list(SHOP_CATEGORY)).selectExpr(
         *SHOP_CATEGORY,
         "n_sales",

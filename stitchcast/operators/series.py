@@ -33,19 +33,23 @@ def daily_totals(sales: DataFrame, keys: Keys = SHOP) -> DataFrame:
     )
 
 
-def with_shop_span(totals: DataFrame, sales: DataFrame, keys: Keys = SHOP_CATEGORY) -> DataFrame:
-    """Add ``shop_first_day`` and ``shop_last_day`` to series that are finer than a shop.
+def with_shop_span(
+    totals: DataFrame, keys: Keys = SHOP_CATEGORY, period: str = "sale_day"
+) -> DataFrame:
+    """Add ``shop_first_day`` and ``shop_last_day``, the shop's first and last period with units.
 
     A dormant category must run on to its shop's last day, or it would be forecast from an old
-    date. The span is joined by series, so a large shop's days never meet in one task.
+    date. Both sides of the join read one shuffle by series, so the sales are scanned once and a
+    large shop's days never meet in one task.
     """
-    own = sales.groupBy(*keys).agg(*exprs("min(sale_day) AS first", "max(sale_day) AS last"))
+    by_series, sold = spread(totals, keys), f"IF(units > 0, {period}, NULL)"
+    own = by_series.groupBy(*keys).agg(*exprs(f"min({sold}) AS first", f"max({sold}) AS last"))
     spans = own.selectExpr(
         *keys,
         f"min(first) {over(SHOP)} AS shop_first_day",
         f"max(last) {over(SHOP)} AS shop_last_day",
     )
-    return totals.join(spans, list(keys), "left")
+    return by_series.join(spans, list(keys))
 
 
 def fill_gaps(

@@ -110,6 +110,12 @@ def clean_sheets(sheet_rows: DataFrame, price_is_total: bool = False) -> DataFra
     )
 
 
+def _rejection(is_duplicate: str) -> str:
+    return f"""CASE WHEN sold_at IS NULL THEN 'bad_date'
+                    WHEN quantity < 1 THEN 'bad_quantity'
+                    WHEN {is_duplicate} THEN 'duplicate' END"""
+
+
 def rejected_rows(sheet_rows: DataFrame) -> DataFrame:
     """Every row that :func:`clean_sheets` leaves out, whole, with the first ``reason`` for it."""
     same_line = ["sheet_id", "line"]
@@ -118,12 +124,9 @@ def rejected_rows(sheet_rows: DataFrame) -> DataFrame:
     marked = _join_back(lines, repeated, same_line).selectExpr(
         *sheet_rows.columns, "nullif(first_row, row_no) AS earlier_copy"
     )
-    reason = """CASE WHEN sold_at IS NULL THEN 'bad_date'
-                     WHEN quantity < 1 THEN 'bad_quantity'
-                     WHEN earlier_copy IS NOT NULL THEN 'duplicate' END"""
     return (
         cleaning.with_clean_values(with_sheet_dates(marked, date_sources(sheet_rows)))
-        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("*", f"{_rejection('earlier_copy IS NOT NULL')} AS reason")
         .where("reason IS NOT NULL")
         .selectExpr(
             *sheet_rows.columns,
@@ -136,3 +139,17 @@ def rejected_rows(sheet_rows: DataFrame) -> DataFrame:
 def count_rejections(rejected: DataFrame) -> DataFrame:
     """The number of rejected rows per sheet and reason."""
     return rejected.groupBy("sheet_id", "reason").agg(*exprs("count(*) AS n_rows"))
+
+
+def rejection_counts(sheet_rows: DataFrame) -> DataFrame:
+    """What counting :func:`rejected_rows` gives, found from each distinct line and its copies."""
+    lines = sheet_rows.groupBy("sheet_id", *TYPED_COLUMNS).agg(
+        *exprs("min(row_no) AS row_no", "count(*) AS n_copies")
+    )
+    return (
+        cleaning.with_clean_values(with_sheet_dates(lines, date_sources(sheet_rows)))
+        .selectExpr("*", f"{_rejection('n_copies > 1')} AS reason")
+        .where("reason IS NOT NULL")
+        .groupBy("sheet_id", "reason")
+        .agg(*exprs("sum(n_copies - int(reason = 'duplicate')) AS n_rows"))
+    )

@@ -7,7 +7,7 @@ from stitchcast.functions.arithmetic import percent, ratio_or_zero
 from stitchcast.functions.expressions import RUNNING, exprs, flag, last_rows, named, over
 from stitchcast.operators.factors import combined_factor_on, factor_on
 from stitchcast.operators.series import fill_gaps, with_shop_span
-from stitchcast.partitioning import number_rows, spread
+from stitchcast.partitioning import look_up, number_rows, spread
 from stitchcast.settings import SHOP_CATEGORY
 
 MONEY_MEASURES = {
@@ -42,12 +42,9 @@ def build_panel(
     measures = {"units": "sum(quantity)", "n_sales": "count(*)", **(extra or {})}
     counts = {name: f"count(DISTINCT {column})" for name, column in (distinct or {}).items()}
     cells = sales.selectExpr("*", f"{dates.week_start('sale_day')} AS week_start").groupBy(*CELL)
-    totals = cells.agg(*exprs(*named(measures)))
-    if counts:
-        # In one aggregation, the sums would be shuffled again with every distinct value.
-        totals = totals.join(cells.agg(*exprs(*named(counts))), CELL)
+    totals = cells.agg(*exprs(*named(measures), *named(counts)))
     frequent = (
-        spread(with_shop_span(totals, sales), SHOP_CATEGORY)
+        spread(with_shop_span(totals, period="week_start"), SHOP_CATEGORY)
         .selectExpr("*", f"sum(n_sales) {over(SHOP_CATEGORY)} AS category_sales")
         .where(f"category_sales >= {min_sales}")
     )
@@ -57,8 +54,8 @@ def build_panel(
         [*measures, *counts],
         period="week_start",
         step=7,
-        start=dates.week_start("shop_first_day"),
-        end=f"date_add({dates.week_start('shop_last_day')}, {7 * pad_weeks})",
+        start="shop_first_day",
+        end=f"date_add(shop_last_day, {7 * pad_weeks})",
     )
 
 
@@ -104,10 +101,9 @@ def model_matrix(panel: DataFrame, order: DataFrame) -> DataFrame:
     week only feeds the lags, since nothing precedes it.
     """
     before, after = "array_repeat(0, int(position - 1))", "array_repeat(0, int(size - position))"
+    weeks = with_lag_features(panel).where("weeks_since_start > 0")
     return (
-        with_lag_features(panel)
-        .where("weeks_since_start > 0")
-        .join(order, "category", "left")
+        look_up(weeks, order, ["category"], spread_by="shop_id")
         .withColumn("size", order.selectExpr("count(*)").scalar())
         .selectExpr(
             *SHOP_CATEGORY,
@@ -130,20 +126,21 @@ def naive_errors(panel: DataFrame) -> DataFrame:
     )
 
 
-def transfer_features(panel: DataFrame) -> DataFrame:
-    """What borrowed seasonality expects of each week at local scale, and how last week compared.
+def with_transfer_features(panel: DataFrame, is_known: str = "true") -> DataFrame:
+    """Add what borrowed seasonality expects of a week at local scale, and how the last compared.
 
-    Takes a panel that measures :data:`ACTIVE_DAYS` and has a ``factors`` column.
+    Takes a panel that measures :data:`ACTIVE_DAYS` and has a ``factors`` column. The scale is the
+    mean over the days with sales in the weeks for which ``is_known`` holds, and 0 without any.
     """
     whole = over(SHOP_CATEGORY)
+    known = (f"sum(IF({is_known}, {name}, 0)) {whole}" for name in ("units", "active_days"))
     days = (f"date_add(week_start, {weekday})" for weekday in range(7))
     expected = " + ".join(f"greatest(0D, active_mean * {combined_factor_on(day)})" for day in days)
     prior_ratio = ratio_or_zero(f"lag(units) {over_weeks()}", f"lag(expected_units) {over_weeks()}")
     return (
-        panel.selectExpr("*", f"sum(units) {whole} / sum(active_days) {whole} AS active_mean")
+        panel.selectExpr("*", f"{ratio_or_zero(*known)} AS active_mean")
         .selectExpr(
-            *CELL,
-            "units",
+            "* EXCEPT (active_mean, active_days, factors)",
             f"{factor_on('month', 'week_start')} AS month_factor",
             f"{expected} AS expected_units",
         )

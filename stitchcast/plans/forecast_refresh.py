@@ -1,6 +1,6 @@
 """Bridging the time between training runs with seasonal-transfer forecasts.
 
-Table: ``current_forecasts``, one forecast per shop.
+Tables: ``current_forecasts``, one forecast per shop, and the ``adopted_runs`` that they came from.
 """
 
 from datetime import datetime
@@ -8,10 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from stitchcast.functions.dates import whole_days_since
-from stitchcast.functions.expressions import literal
+from stitchcast.functions.expressions import exprs, literal
 from stitchcast.models.transfer import forecast_by_transfer
 from stitchcast.operators.factor_documents import with_saved_factors
-from stitchcast.operators.runs import STALE_AFTER_DAYS
+from stitchcast.operators.runs import STALE_AFTER_DAYS, latest_runs, winning_forecasts
+from stitchcast.scratch import materialize
 from stitchcast.settings import SHOP
 from stitchcast.sources.store import Store
 
@@ -19,20 +20,31 @@ _TABLE = "current_forecasts"
 _VOLUMES = ("units", "low_units", "high_units")
 
 
-def adopt_winning_forecasts(store: Store, winning: DataFrame, *, label: str) -> None:
-    """Make winning forecasts the current ones of their shops."""
-    if store.has_batch(label):
-        return
-    rows = winning.selectExpr(
-        "shop_id",
-        "forecast_day",
-        "'kept' AS source",
-        "run_id",
-        *(f"double({name}) AS {name}" for name in _VOLUMES),
-        "run_at AS issued_at",
+def _digests(rows: DataFrame) -> DataFrame:
+    """One number per shop that changes when any row of its forecast does."""
+    return rows.groupBy(*SHOP).agg(*exprs(f"bit_xor(xxhash64({', '.join(rows.columns)})) AS digest"))
+
+
+def adopt_winning_forecasts(store: Store, runs: DataFrame, forecasts: DataFrame) -> None:
+    """Make each shop's winning forecast its current one, unless that very one was adopted before.
+
+    A shop whose latest run has no winning forecast is left without one.
+    """
+    rows = materialize(
+        winning_forecasts(runs, forecasts).selectExpr(
+            "shop_id",
+            "forecast_day",
+            "'kept' AS source",
+            "run_id",
+            *(f"double({name}) AS {name}" for name in _VOLUMES),
+            "run_at AS issued_at",
+        )
     )
-    with store.batch(label) as batch:
-        batch.upsert(_TABLE, rows, SHOP)
+    offered = latest_runs(runs).select("shop_id", "run_id").join(_digests(rows), "shop_id", "left")
+    changed = offered.exceptAll(store.read("adopted_runs", like=offered))
+    with store.batch() as batch:
+        adopted = batch.upsert("adopted_runs", changed, SHOP)
+        batch.upsert(_TABLE, rows.join(adopted, "shop_id", "left_semi"), SHOP, renewed=adopted)
 
 
 def fresh_forecasts(
@@ -51,8 +63,12 @@ def refresh_forecasts(
     as_of: datetime,
     max_age_days: int = STALE_AFTER_DAYS,
 ) -> None:
-    """Give a transfer forecast to each profiled shop without a fresh one, and leave the others."""
-    served = fresh_forecasts(store, as_of, max_age_days).select("shop_id").distinct()
+    """Give each profiled shop without a fresh winning forecast a transfer forecast of its sales.
+
+    Only shops whose forecast changes are written.
+    """
+    kept = fresh_forecasts(store, as_of, max_age_days).where("source = 'kept'")
+    served = kept.select("shop_id").distinct()
     stale = with_saved_factors(profiles.join(served, "shop_id", "left_anti"), documents, priors)
     rows = forecast_by_transfer(stale).selectExpr(
         "shop_id",
@@ -62,5 +78,7 @@ def refresh_forecasts(
         *_VOLUMES,
         f"{literal(as_of)} AS issued_at",
     )
-    with store.batch(f"refresh {as_of.isoformat()}") as batch:
-        batch.upsert(_TABLE, rows, SHOP)
+    rows = materialize(rows)
+    changed = _digests(rows).join(_digests(store.read(_TABLE)), ["shop_id", "digest"], "left_anti")
+    with store.batch() as batch:
+        batch.upsert(_TABLE, rows.join(changed, "shop_id", "left_semi"), SHOP)

@@ -6,8 +6,9 @@ remembers the sales that it has counted, and a batch recounts just the days that
 Tables: ``merged_sales`` and ``merged_series``.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stitchcast.functions.expressions import literal
 from stitchcast.operators import series
@@ -28,52 +29,53 @@ def _on_days_of(sales: DataFrame, others: DataFrame) -> DataFrame:
 def absorb_sales(batch: Batch, table: str, sales: DataFrame) -> DataFrame:
     """Add the distinct sales that a table lacks, and return all sales of the days that gained one.
 
-    A copy has the shop and day of its original, so only the batch's days are looked up. The table
-    grows in order of arrival, which lets Parquet skip the files from before the first of them.
+    A copy has the shop and day of its original, and the table keeps a folder per day. So a batch
+    reads only the days that it touches, however old they are; the calendar bounds their list.
     """
-    if not batch.store.parts(table):
-        return batch.append(table, sales)
     sales = materialize(sales)
-    first_day = sales.selectExpr("min(sale_day)").scalar()
-    recent = batch.store.read(table, like=sales).where(F.col("sale_day") >= first_day)
-    known = materialize(_on_days_of(sales, recent))
-    added = batch.append(table, sales.join(known, "sale_id", "left_anti"))
+    if not batch.store.parts(table):
+        batch.append_by_day(table, sales, "sale_day")
+        return sales
+    days = [row.sale_day for row in sales.select("sale_day").distinct().collect()]
+    known = materialize(_on_days_of(sales, batch.store.read_days(table, "sale_day", days)))
+    added = materialize(sales.join(known, "sale_id", "left_anti"))
+    batch.append_by_day(table, added, "sale_day")
     return added.unionByName(_on_days_of(added, known))
 
 
-def merge_sales(store: Store, ledger: DataFrame, *, label: str) -> None:
+def _series_of(totals: DataFrame) -> DataFrame:
+    return series.with_running_revenue(series.fill_gaps(totals, measures=series.DAILY_MEASURES))
+
+
+def _with_change(after: DataFrame, before: DataFrame) -> DataFrame:
+    values = f"struct({', '.join(_VALUES)})"
+    old = never_broadcast(before.selectExpr(*SHOP_DAY, f"{values} AS old"))
+    change = f"""CASE WHEN old IS NULL THEN 'inserted'
+                      WHEN old <=> {values} THEN 'unchanged' ELSE 'updated' END"""
+    return after.join(old, SHOP_DAY, "left").selectExpr(*SHOP_DAY, *_VALUES, f"{change} AS change")
+
+
+def merge_sales(store: Store, ledger: DataFrame, *, label: str | None = None) -> None:
     """Bring the stored gap-free series up to date with a batch of ledger lines.
 
-    Only shops with new sales are recomputed, and only their changed days are written. Each written
-    day records the batch that it was ``changed_by`` and whether it was inserted or updated.
+    Only shops with new sales are recomputed, and only their changed days are written, so a repeated
+    batch changes nothing. One whose ``label`` the store knows is not even read.
     """
     if store.has_batch(label):
         return
+    lines = distinct_sales(ledger, "product", "unit_price", "received_at")
     with store.batch(label) as batch:
-        sales = absorb_sales(batch, "merged_sales", distinct_sales(ledger, "product", "unit_price"))
+        sales = absorb_sales(batch, "merged_sales", lines)
         recounted = materialize(series.daily_totals(with_revenue(sales)))
         stored = store.read("merged_series", like=series.with_running_revenue(recounted))
         before = stored.join(recounted.select("shop_id").distinct(), "shop_id", "left_semi")
         untouched = before.drop("cum_revenue").join(recounted, SHOP_DAY, "left_anti")
-        after = series.with_running_revenue(
-            series.fill_gaps(recounted.unionByName(untouched), measures=series.DAILY_MEASURES)
-        )
-        values = f"struct({', '.join(_VALUES)})"
-        old = never_broadcast(before.selectExpr(*SHOP_DAY, f"{values} AS old"))
-        changed = (
-            after.join(old, SHOP_DAY, "left")
-            .where(f"NOT old <=> {values}")
-            .selectExpr(
-                *after.columns,
-                "IF(old IS NULL, 'inserted', 'updated') AS change",
-                f"{literal(label)} AS changed_by",
-            )
-        )
-        batch.upsert("merged_series", changed, SHOP_DAY)
-
-
-def merge_report(store: Store, label: str) -> DataFrame:
-    """The stored series, with what the latest batch, named by ``label``, did to each day."""
-    return store.read("merged_series").selectExpr(
-        *SHOP_DAY, *_VALUES, f"IF(changed_by = {literal(label)}, change, 'unchanged') AS change"
-    )
+        days = _with_change(_series_of(recounted.unionByName(untouched)), before)
+        batch.upsert("merged_series", days.where("change != 'unchanged'").drop("change"), SHOP_DAY)
+
+
+def merge_report(store: Store, since: datetime) -> DataFrame:
+    """The stored series, with what the sales received ``since`` a moment did to each day."""
+    earlier = store.read("merged_sales").where(f"received_at < {literal(since)}")
+    before = _series_of(series.daily_totals(with_revenue(earlier)))
+    return _with_change(store.read("merged_series"), before)

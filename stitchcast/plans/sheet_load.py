@@ -9,29 +9,43 @@ from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import exprs, literal
 from stitchcast.operators.sheets import clean_sheets, count_rejections, rejected_rows
-from stitchcast.partitioning import top_rows
+from stitchcast.partitioning import salted_join, top_rows
 from stitchcast.scratch import stage, workspace
 from stitchcast.settings import SHOP
 from stitchcast.sources.store import Store
 
 _SHOP_SHEET = ["shop_id", "sheet_id"]
+_ROWS_PER_SALT = 10_000
 
 
-def load_sheets(store: Store, sheet_rows: DataFrame, *, label: str, loaded_at: datetime) -> None:
+def _sheet_facts(sales: DataFrame) -> DataFrame:
+    span = ("min(row_no) AS first_row", "max(row_no) AS last_row")
+    return sales.groupBy(*_SHOP_SHEET).agg(*exprs("max(uploaded_at) AS uploaded_at", *span))
+
+
+def newest_sheet_sales(sales: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The sales of each shop's newest sheet. A large sheet stays spread over many tasks."""
+    newest = top_rows(sheets, SHOP, "uploaded_at DESC, sheet_id DESC", 1)
+    salt = {"position": "row_no", "span": ("first_row", "last_row"), "width": _ROWS_PER_SALT}
+    return salted_join(sales, newest, _SHOP_SHEET, **salt, how="left_semi")
+
+
+def load_sheets(
+    store: Store, sheet_rows: DataFrame, *, loaded_at: datetime, label: str | None = None
+) -> None:
     """Clean a batch of whole sheets and store those that are now their shop's newest.
 
-    Shops that the batch does not renew are not rewritten, and batches may come in any order.
+    Shops that the batch does not renew are not rewritten, and batches may come in any order. A
+    batch whose ``label`` the store knows is skipped.
     """
     if store.has_batch(label):
         return
     with workspace(store.spark) as scratch, store.batch(label) as batch:
         sales = stage(clean_sheets(sheet_rows), f"{scratch}/sales")
         stamped = sales.selectExpr("*", f"{literal(loaded_at)} AS loaded_at")
-        sheets = sales.groupBy(*_SHOP_SHEET).agg(*exprs("max(uploaded_at) AS uploaded_at"))
-        log = batch.upsert("sheet_log", sheets, _SHOP_SHEET)
-        known = log.unionByName(store.read("sheet_log", like=log))
-        newest = top_rows(known, SHOP, "uploaded_at DESC, sheet_id DESC", 1)
-        batch.upsert("sheet_sales", stamped.join(newest, _SHOP_SHEET, "left_semi"), SHOP)
+        log = batch.upsert("sheet_log", _sheet_facts(sales), _SHOP_SHEET)
+        others = store.read("sheet_log", like=log).join(log, _SHOP_SHEET, "left_anti")
+        batch.upsert("sheet_sales", newest_sheet_sales(stamped, log.unionByName(others)), SHOP)
 
 
 def snapshot_report(store: Store) -> DataFrame:
@@ -50,10 +64,14 @@ def snapshot_report(store: Store) -> DataFrame:
     return snapshots.join(others, "shop_id")
 
 
-def quarantine_sheet_rows(store: Store, sheet_rows: DataFrame, *, label: str) -> None:
-    """Store the rows that cleaning rejects, whole, and their number per sheet and reason."""
+def quarantine_sheet_rows(store: Store, sheet_rows: DataFrame, *, label: str | None = None) -> None:
+    """Store the rows that cleaning rejects, whole, and their number per sheet and reason.
+
+    They replace all earlier rejects of the batch's sheets, so a corrected sheet leaves quarantine.
+    """
     if store.has_batch(label):
         return
     with store.batch(label) as batch:
-        rejected = batch.upsert("rejected_sheet_rows", rejected_rows(sheet_rows), ["sheet_id"])
-        batch.upsert("sheet_rejections", count_rejections(rejected), ["sheet_id"])
+        by_sheet = {"keys": ["sheet_id"], "renewed": sheet_rows}
+        rejected = batch.upsert("rejected_sheet_rows", rejected_rows(sheet_rows), **by_sheet)
+        batch.upsert("sheet_rejections", count_rejections(rejected), **by_sheet)

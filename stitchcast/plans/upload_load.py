@@ -13,7 +13,7 @@ from stitchcast.operators import layouts
 from stitchcast.operators.factors import describe_factors, with_shared_factors
 from stitchcast.operators.features import feature_matrix, history_features
 from stitchcast.operators.series import build_daily_series
-from stitchcast.partitioning import spread, top_rows
+from stitchcast.partitioning import salted_join, spread, top_rows
 from stitchcast.scratch import materialize, stage, workspace
 from stitchcast.session import concurrently
 from stitchcast.settings import SHOP
@@ -21,11 +21,18 @@ from stitchcast.sources.store import Batch, Store
 from stitchcast.sources.uploads import upload_records
 
 _UPLOAD = ("upload_id",)
+_ROWS_PER_SALT = 10_000
 
 
 def _current_uploads(log: DataFrame) -> DataFrame:
     newest = top_rows(log.where("status = 'ok'"), SHOP, "uploaded_at DESC, upload_id DESC", 1)
-    return newest.select("upload_id")
+    return newest.select("upload_id", "raw_rows")
+
+
+def current_sales(sales: DataFrame, log: DataFrame) -> DataFrame:
+    """The sales of each shop's newest valid upload. A large file stays spread over many tasks."""
+    salt = {"position": "row_no", "span": ("0", "raw_rows"), "width": _ROWS_PER_SALT}
+    return salted_join(sales, _current_uploads(log), _UPLOAD, **salt, how="left_semi")
 
 
 def _write_tables(
@@ -36,9 +43,9 @@ def _write_tables(
 
     log = batch.upsert("upload_log", stamped(files), _UPLOAD)
     known = log.unionByName(batch.store.read("upload_log", like=log))
-    current = sales.join(_current_uploads(known), "upload_id", "left_semi")
 
     def write_series() -> None:
+        current = batch.upsert("transactions", stamped(current_sales(sales, known)), SHOP)
         series = build_daily_series(current, [*SHOP, *_UPLOAD])
         daily = batch.upsert("daily_series", stamped(series), SHOP)
         if priors is not None:
@@ -46,7 +53,6 @@ def _write_tables(
             batch.upsert("daily_features", stamped(feature_matrix(history)), SHOP)
 
     def write_others() -> None:
-        batch.upsert("transactions", stamped(current), SHOP)
         refused = log.where("status != 'ok'").selectExpr(
             "upload_id", "shop_id", "uploaded_at", "file_name", "status", "reason", "loaded_at"
         )
@@ -62,12 +68,12 @@ def load_uploads(
     uploads: DataFrame,
     priors: DataFrame | None,
     *,
-    label: str,
+    label: str | None = None,
     loaded_at: datetime,
     keywords: layouts.RoleKeywords = layouts.ROLE_KEYWORDS,
     price_is_total: bool = False,
 ) -> None:
-    """Validate, clean and store a batch of uploads, unless ``label`` was loaded before.
+    """Validate, clean and store a batch of uploads, unless it has a ``label`` that is known.
 
     A refused file is quarantined and affects no other. A file older than the one that its shop
     has in the store is logged but replaces nothing. Without ``priors`` the store's own default

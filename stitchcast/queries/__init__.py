@@ -1,8 +1,8 @@
 """Named queries: functions of ``(spark, data_dir)`` that each answer one question.
 
 Queries that keep a store take its location as ``store_dir``; without one they use a new folder
-under ``spark.checkpoint.dir``. In a store, a load is known by its ``as_of``, ``cutoff`` or
-``run_id``, and one that has finished is not repeated.
+under ``spark.checkpoint.dir``. A load always takes up its input, and repeating it does no harm.
+Training in a named store needs a ``run_id``, and a run that has finished is not repeated.
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL wherever SQL can.
 The tests hold the two against each other.

@@ -1,6 +1,6 @@
 """Forecasting each shop and category."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,13 +8,19 @@ from stitchcast.models import forest, sarima, transfer, trend
 from stitchcast.models.baseline import score_baseline
 from stitchcast.models.holdout import model_eligibility, trial_days
 from stitchcast.models.smoothing import forecast_by_smoothing
+from stitchcast.models.tree_training import Forest
 from stitchcast.operators.calibration import calibrate
 from stitchcast.operators.factors import with_shared_factors
+from stitchcast.operators.features import MODEL_INPUTS
 from stitchcast.operators.sales_reports import sales_spans
 from stitchcast.operators.series import PACKED_COLUMNS, pack_series, seasonal_profile
-from stitchcast.plans.training import record_fits, train_models, training_report
-from stitchcast.queries.inputs import Inputs, open_store
+from stitchcast.plans import training
+from stitchcast.plans.category_forecasts import category_forecast_report, publish_category_forecasts
+from stitchcast.plans.pilot import run_pilot
+from stitchcast.queries.inputs import Inputs, open_store, run_id_for
+from stitchcast.scratch import materialize
 from stitchcast.settings import AS_OF, SHOP, SHOP_CATEGORY
+from stitchcast.sources.store import Store
 
 
 def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +66,29 @@ def category_production_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer.plan_weeks(category_transfer_forecast(spark, data_dir))
 
 
+def production_plan_pilot(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    first_monday: date = date(2025, 11, 17),
+    n_weeks: int = 4,
+) -> DataFrame:
+    """What weekly plans made with the sales known each Monday would have left over or short."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    tables = inputs["shop_sales"], inputs.donor(), inputs["seasonal_priors"]
+    run_pilot(store, *tables, first_monday=first_monday, n_weeks=n_weeks)
+    return store.read("pilot_weeks")
+
+
+def category_fitted_forecast(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Each category's holdout and next 30 days, with bands, by seasonal ARIMA or by smoothing."""
+    store = open_store(spark, store_dir)
+    publish_category_forecasts(store, Inputs(spark, data_dir)["shop_sales"])
+    return category_forecast_report(store)
+
+
 def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's next 30 days by exponential smoothing, which needs only a week of history."""
     return forecast_by_smoothing(pack_series(Inputs(spark, data_dir).daily()))
@@ -68,7 +97,7 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def sarima_forecast(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each shop's holdout and next 30 days by seasonal ARIMA. The fits go to ``sarima_fits``."""
     trials = sarima.sarima_trials(pack_series(Inputs(spark, data_dir).daily()))
-    recorded = record_fits(open_store(spark, store_dir), "sarima_fits", trials)
+    recorded = training.record_fits(open_store(spark, store_dir), "sarima_fits", trials)
     return trial_days(recorded, SHOP, "is_fallback")
 
 
@@ -98,7 +127,7 @@ def trend_seasonal_forecast(
     """Each shop's holdout and next 30 days as trend times weekday. Fits go to ``trend_fits``."""
     trials = trend.trend_trials(pack_series(Inputs(spark, data_dir).daily()))
     days = trial_days(
-        record_fits(open_store(spark, store_dir), "trend_fits", trials),
+        training.record_fits(open_store(spark, store_dir), "trend_fits", trials),
         SHOP,
         f"{trend.trend_at('step')} AS trend",
         f"{trend.weekly_factor_at('step')} AS weekly_factor",
@@ -127,28 +156,26 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's holdout and next 30 days by a forest that is fed its own predictions."""
     inputs = Inputs(spark, data_dir)
-    return trial_days(forest.forest_trials(inputs.with_shop_factors(pack_series(inputs.daily()))))
+    series = materialize(inputs.with_shop_factors(pack_series(inputs.daily())))
+    return trial_days(forest.run_forest(series).trials)
+
+
+def _train(inputs: Inputs, store: Store, run_id: int, as_of: datetime) -> None:
+    tables = inputs.daily(), inputs.donor(), inputs["seasonal_priors"]
+    training.train_models(store, *tables, run_id=run_id, as_of=as_of, shops=inputs["shops"])
 
 
 def train_and_publish(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    run_id: int = 1,
+    run_id: int | None = None,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Train three models per shop on the ledger and publish the run; one report per model."""
-    inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
-    train_models(
-        store,
-        inputs.daily(),
-        inputs.donor(),
-        inputs["seasonal_priors"],
-        run_id=run_id,
-        as_of=as_of,
-        shops=inputs["shops"],
-    )
-    return training_report(store, run_id).selectExpr(
+    store, run_id = open_store(spark, store_dir), run_id_for(store_dir, run_id)
+    _train(Inputs(spark, data_dir), store, run_id, as_of)
+    return training.training_report(store, run_id).selectExpr(
         "shop_id",
         "model_name",
         "n_days",
@@ -162,3 +189,30 @@ def train_and_publish(
         "forecast_units",
         "is_winner",
     )
+
+
+def published_forest_importance(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_id: int | None = None,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """The inputs of the forest of :func:`train_and_publish`, by how much it relies on them.
+
+    A run that the store has already is only looked up.
+    """
+    store, run_id = open_store(spark, store_dir), run_id_for(store_dir, run_id)
+    try:
+        _train(Inputs(spark, data_dir), store, run_id, as_of)
+    except training.NoSalesError:
+        return Forest().rank_inputs(spark, MODEL_INPUTS)
+    return training.importance_report(store, run_id)
+
+
+def all_model_contest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each shop's fitted models, seasonal transfer, ensemble and naive forecast on one holdout."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    tables = inputs.daily(), inputs.donor(), inputs["seasonal_priors"]
+    training.hold_open_contest(store, *tables, shops=inputs["shops"])
+    return store.read("model_comparison")

@@ -33,8 +33,7 @@ class Inputs:
 
     def category_profiles(self) -> DataFrame:
         """The seasonal profile of each shop and category, up to the shop's last day."""
-        sales = self.sales("category")
-        daily = with_shop_span(daily_units(sales, SHOP_CATEGORY), sales)
+        daily = with_shop_span(daily_units(self.sales("category"), SHOP_CATEGORY))
         return seasonal_profile(daily, SHOP_CATEGORY, end="shop_last_day")
 
     def with_shop_factors(self, series: DataFrame) -> DataFrame:
@@ -53,3 +52,10 @@ class Inputs:
 def open_store(spark: SparkSession, store_dir: str | None) -> Store:
     """The store at ``store_dir``, or a new one in the shared scratch folder."""
     return Store(spark, store_dir or scratch_folder(spark, "store"))
+
+
+def run_id_for(store_dir: str | None, run_id: int | None) -> int:
+    """The id of a training run. A finished id is not run again, so a named store needs one."""
+    if store_dir and run_id is None:
+        raise ValueError("A run_id is needed along with store_dir.")
+    return 1 if run_id is None else run_id

@@ -73,8 +73,8 @@ def refresh_stale_forecasts(
 ) -> DataFrame:
     """Keep the fresh winning forecasts, and give all other shops a seasonal-transfer forecast."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
-    label = f"winners at {as_of.isoformat()}"
-    forecast_refresh.adopt_winning_forecasts(store, inputs.winning(), label=label)
+    records = inputs["training_runs"], inputs["stored_forecasts"]
+    forecast_refresh.adopt_winning_forecasts(store, *records)
     profiles = seasonal_profile(inputs.daily())
     forecast_refresh.refresh_forecasts(
         store, profiles, inputs["shops"], inputs["seasonal_priors"], as_of=as_of

@@ -90,7 +90,6 @@ def publish_run_records(
     """Publish the runs before ``cutoff`` and then all other records; what each shop then has."""
     records, store = _records(Inputs(spark, data_dir)), open_store(spark, store_dir)
     early = records[0].where(f"run_at < {literal(cutoff)}").select("run_id")
-    for period, side in (("before", "left_semi"), ("from", "left_anti")):
-        tables = (table.join(early, "run_id", side) for table in records)
-        publish_runs(store, *tables, label=f"runs {period} {cutoff.isoformat()}")
+    for side in ("left_semi", "left_anti"):
+        publish_runs(store, *(table.join(early, "run_id", side) for table in records))
     return publication_report(store)

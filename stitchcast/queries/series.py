@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchcast.functions.expressions import literal
 from stitchcast.operators import features, series
 from stitchcast.operators.autocorrelation import autocorrelations
-from stitchcast.operators.factors import with_shared_factors
+from stitchcast.operators.factors import describe_factors, with_shared_factors
 from stitchcast.operators.ledger import with_revenue
 from stitchcast.operators.series_reports import find_trends, history_page
 from stitchcast.plans.sales_merge import merge_report, merge_sales
@@ -24,7 +24,7 @@ def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily sales per shop and category; dormant ones run on to the shop's last day."""
     sales = with_revenue(Inputs(spark, data_dir).sales("category", "product", "unit_price"))
-    totals = series.with_shop_span(series.daily_totals(sales, SHOP_CATEGORY), sales)
+    totals = series.with_shop_span(series.daily_totals(sales, SHOP_CATEGORY))
     daily = series.fill_gaps(totals, SHOP_CATEGORY, series.DAILY_MEASURES, end="shop_last_day")
     return series.with_running_revenue(daily, SHOP_CATEGORY)
 
@@ -53,10 +53,9 @@ def merge_late_sales(
     """Store the series as known at ``cutoff``, merge in all later lines, and show what changed."""
     ledger, store = Inputs(spark, data_dir)["shop_sales"], open_store(spark, store_dir)
     is_early = f"received_at < {literal(cutoff)}"
-    late = f"received from {cutoff.isoformat()}"
-    merge_sales(store, ledger.where(is_early), label=f"received before {cutoff.isoformat()}")
-    merge_sales(store, ledger.where(f"NOT {is_early}"), label=late)
-    return merge_report(store, late)
+    merge_sales(store, ledger.where(is_early))
+    merge_sales(store, ledger.where(f"({is_early}) IS NOT TRUE"))
+    return merge_report(store, cutoff)
 
 
 def daily_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +85,13 @@ def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 28
     return autocorrelations(series.pack_series(Inputs(spark, data_dir).daily()), max_lag=max_lag)
 
 
-def trend_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_insights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each shop's strongest weekday and month, and whether its last 30 days are up or down.
 
-    The query ``default_factor_list`` gives the default factors that are shown beside them.
+    The default factors that are shown beside them go to ``factor_list``.
     """
-    return find_trends(series.seasonal_profile(Inputs(spark, data_dir).daily()))
+    inputs = Inputs(spark, data_dir)
+    listed = describe_factors(inputs["seasonal_priors"].coalesce(1))
+    with open_store(spark, store_dir).batch() as batch:
+        batch.replace("factor_list", listed)
+    return find_trends(series.seasonal_profile(inputs.daily()))

@@ -36,13 +36,10 @@ def sheet_sales_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.clean_sheets(_sheet_rows(spark, data_dir)).drop("uploaded_at")
 
 
-def sheet_quarantine(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
+def sheet_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that cleaning rejects, and list them so that shops can correct them."""
     store = open_store(spark, store_dir)
-    label = f"quarantine {as_of.isoformat()}"
-    quarantine_sheet_rows(store, _sheet_rows(spark, data_dir), label=label)
+    quarantine_sheet_rows(store, _sheet_rows(spark, data_dir))
     return store.read("rejected_sheet_rows").selectExpr(
         "sheet_id", "row_no", "shop_id", "reason", "duplicate_of", "date_text", "quantity_text"
     )
@@ -50,7 +47,7 @@ def sheet_quarantine(
 
 def sheet_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each sheet are rejected, by reason."""
-    return sheets.count_rejections(sheets.rejected_rows(_sheet_rows(spark, data_dir)))
+    return sheets.rejection_counts(_sheet_rows(spark, data_dir))
 
 
 def replace_shop_snapshots(
@@ -64,5 +61,5 @@ def replace_shop_snapshots(
     store = open_store(spark, store_dir)
     earlier, later = sheets.split_by_arrival(_sheet_rows(spark, data_dir), cutoff)
     for rows, loaded_at in ((earlier, cutoff), (later, as_of)):
-        load_sheets(store, rows, label=f"sheets {loaded_at.isoformat()}", loaded_at=loaded_at)
+        load_sheets(store, rows, loaded_at=loaded_at)
     return snapshot_report(store)

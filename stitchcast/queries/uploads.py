@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchcast.operators import layouts
 from stitchcast.plans.service import advice_report, run_service
 from stitchcast.plans.upload_load import load_uploads, upload_report
-from stitchcast.queries.inputs import Inputs, open_store
-from stitchcast.scratch import scratch_folder, stage
+from stitchcast.queries.inputs import Inputs, open_store, run_id_for
+from stitchcast.scratch import materialize
 from stitchcast.settings import AS_OF
 from stitchcast.sources import uploads
+from stitchcast.sources.store import Store
 from stitchcast.sources.tables import read_table
 
 
@@ -20,31 +21,45 @@ def _uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> D
     return read_table(spark, data_dir, "upload_files")
 
 
-def _staged_records(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    records = uploads.upload_records(_uploads(spark, data_dir, folder))
-    return stage(records, scratch_folder(spark, "upload-records"))
+def _records(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return materialize(uploads.upload_records(_uploads(spark, data_dir, folder)))
 
 
 def _columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.profile_columns(uploads.upload_records(_uploads(spark, data_dir)))
 
 
-def read_delimited_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def _readable(records: DataFrame, store: Store, table: str) -> DataFrame:
+    """Parse files once, list the unreadable ones with their reason, and return the others' rows."""
+    records = materialize(records)
+    with store.batch() as batch:
+        unreadable = records.where("reason IS NOT NULL")
+        batch.replace(table, unreadable.select(*uploads.FILE_COLUMNS, "reason"))
+    return records.where("reason IS NULL")
+
+
+def read_delimited_uploads(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The records of every uploaded text file, with the delimiter found for it.
 
-    :func:`refused_uploads` lists the files that cannot be read, and why.
+    Files that cannot be read go to ``unreadable_text_files``, with the reason.
     """
-    records = uploads.delimited_records(_uploads(spark, data_dir)).where("record_no IS NOT NULL")
-    return records.selectExpr("upload_id", "record_no", "delimiter", "cells")
+    records = uploads.delimited_records(_uploads(spark, data_dir))
+    readable = _readable(records, open_store(spark, store_dir), "unreadable_text_files")
+    return readable.selectExpr("upload_id", "record_no", "delimiter", "cells")
 
 
-def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_workbook_cells(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """The non-empty cells on the first sheet of every uploaded workbook.
 
-    :func:`refused_uploads` lists the files that cannot be read, and why.
+    Files that cannot be read go to ``unreadable_workbooks``, with the reason.
     """
+    rows = uploads.workbook_rows(_uploads(spark, data_dir))
     return (
-        uploads.workbook_rows(_uploads(spark, data_dir))
+        _readable(rows, open_store(spark, store_dir), "unreadable_workbooks")
         .selectExpr("upload_id", "row_no", "posexplode(cells) AS (col_no, cell_text)")
         .where("cell_text IS NOT NULL")
     )
@@ -91,14 +106,14 @@ def unify_upload_layouts(
 
     With ``folder``, the uploads are the files in it instead of the ``upload_files`` table.
     """
-    records = _staged_records(spark, data_dir, folder)
+    records = _records(spark, data_dir, folder)
     raw = layouts.raw_sales(records, layouts.file_layouts(records))
     return raw.drop("is_serial", "uncleaned_cells")
 
 
 def refused_uploads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The files that are unsupported, unreadable or without dates, with a reason for the shop."""
-    records = _staged_records(spark, data_dir, folder)
+    records = _records(spark, data_dir, folder)
     files = layouts.validate_files(records, layouts.file_layouts(records))
     return files.where("status != 'ok'").drop("data_rows")
 
@@ -114,7 +129,7 @@ def upload_etl(
     store = open_store(spark, store_dir)
     priors = read_table(spark, data_dir, "seasonal_priors")
     files = _uploads(spark, data_dir, folder)
-    load_uploads(store, files, priors, label=f"load {as_of.isoformat()}", loaded_at=as_of)
+    load_uploads(store, files, priors, loaded_at=as_of)
     return upload_report(store).drop("uploaded_at", "file_name", "reason", "loaded_at")
 
 
@@ -123,11 +138,11 @@ def upload_to_advice(
     data_dir: str,
     store_dir: str | None = None,
     folder: str | None = None,
-    run_id: int = 1,
+    run_id: int | None = None,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Load the uploads, train on them and issue advice; one summary per shop."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
-    files = _uploads(spark, data_dir, folder)
+    files, run_id = _uploads(spark, data_dir, folder), run_id_for(store_dir, run_id)
     run_service(store, files, inputs.donor(), inputs["seasonal_priors"], run_id=run_id, as_of=as_of)
     return advice_report(store)

@@ -9,9 +9,11 @@ from stitchcast.operators.factors import with_shared_factors
 from stitchcast.operators.ledger import MONEY, with_net_revenue
 from stitchcast.operators.outliers import clip_outliers
 from stitchcast.operators.retail_calendar import with_event_weeks
+from stitchcast.plans.weekly_forest import publish_weekly_forest
 from stitchcast.plans.weekly_load import load_weekly_matrix, load_weekly_tables, weekly_report
 from stitchcast.queries.inputs import Inputs, open_store
 from stitchcast.settings import SHOP_CATEGORY
+from stitchcast.sources.store import Store
 
 
 def _weekly_units(inputs: Inputs) -> DataFrame:
@@ -47,7 +49,8 @@ def weekly_transfer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the default seasonality expects of each week, and how the week before compared."""
     inputs = Inputs(spark, data_dir)
     panel = weekly.build_panel(inputs.sales("category"), weekly.ACTIVE_DAYS)
-    return weekly.transfer_features(with_shared_factors(panel, inputs["seasonal_priors"]))
+    seasonal = with_shared_factors(panel.drop("n_sales"), inputs["seasonal_priors"])
+    return weekly.with_transfer_features(seasonal)
 
 
 def weekly_model_matrix(
@@ -77,6 +80,26 @@ def weekly_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_weekly_models(weekly_tree_models(spark, data_dir))
 
 
+def _with_weekly_forest(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
+    inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
+    publish_weekly_forest(store, inputs["shop_sales"], inputs["seasonal_priors"])
+    return store
+
+
+def weekly_transfer_forest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Each category's last weeks and coming week, by a forest that knows borrowed seasonality."""
+    return _with_weekly_forest(spark, data_dir, store_dir).read("weekly_forest_predictions")
+
+
+def weekly_forest_importance(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """How much the forest of :func:`weekly_transfer_forest` relies on each of its inputs."""
+    return _with_weekly_forest(spark, data_dir, store_dir).read("weekly_forest_importances")
+
+
 def weekly_category_etl(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

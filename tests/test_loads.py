@@ -1,6 +1,9 @@
 """The jobs that load a store: what they write, and that stops, repeats and order do no harm."""
 
 from datetime import date, datetime
+from pathlib import Path
+
+import pytest
 
 from stitchcast.operators.factors import starting_priors
 from stitchcast.operators.features import DAILY_FEATURES
@@ -10,6 +13,7 @@ from stitchcast.plans.sales_merge import merge_report, merge_sales
 from stitchcast.plans.sheet_load import load_sheets, quarantine_sheet_rows, snapshot_report
 from stitchcast.plans.upload_load import load_uploads, upload_report
 from stitchcast.queries.index import QUERIES
+from stitchcast.session import concurrently
 from stitchcast.sources.tables import read_table
 from tests.compare import STATEMENTS, assert_same_rows, run_sql
 from tests.plain_uploads import upload_rows
@@ -81,15 +85,86 @@ def test_rejected_sheet_rows_are_stored_whole_and_counted(spark, store):
     assert _values(store, "sheet_rejections", "*") == [(1, "bad_date", 2), (1, "duplicate", 1)]
 
 
+def test_a_corrected_sheet_leaves_the_quarantine(spark, store):
+    for rows in (_sheet(1, 1, 1, "never") + _sheet(2, 1, 1, "never"), _sheet(1, 1, 2, "1/1/2025")):
+        quarantine_sheet_rows(store, frame(spark, "sheet_rows", rows))
+    for table in ("rejected_sheet_rows", "sheet_rejections"):
+        assert _values(store, table, "sheet_id") == [(2,)]
+
+
+def _growing_tables(size):
+    """Tables in which a larger size has every row of a smaller one, and more."""
+    runs = [(1, 1, 9, "trend"), (2, 2, 10, "trend"), (3, 1, 12, "trend"), (4, 2, 13, None)]
+    logged = [
+        {"run_id": run_id, "shop_id": shop_id, "run_at": datetime(2025, 12, day), "winner": winner}
+        for run_id, shop_id, day, winner in runs[: 2 * size]
+    ]
+    forecast = {"model_name": "trend", "forecast_day": date(2026, 1, 1)}
+    records = [forecast | {"run_id": run["run_id"], "units": run["run_id"]} for run in logged]
+    lines = ledger_lines({1: [3, 50], 2: [1, 2], 3: [4, 8]}, date(2025, 11, 28))
+    lines += ledger_lines({4: [1, 1], 5: [0, 2, 7]}, date(2025, 11, 30))
+    sheets = [_sheet(1, 1, 1, "1/1/2025", "never"), _sheet(2, 1, 2, "2/1/2025", "2/1/2025")]
+    files = upload_rows([("a.csv", "date\n1/1/2025"), ("b.csv", "date\n2/1/2025")], shops=[1, 1])
+    return {
+        "training_runs": logged,
+        "model_metrics": records,
+        "stored_forecasts": records,
+        "shop_sales": lines[:: 3 - size],
+        "sheet_rows": [row for sheet in sheets[:size] for row in sheet],
+        "upload_files": files[:size],
+    }
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upload_etl",
+        "merge_late_sales",
+        "publish_run_records",
+        "replace_shop_snapshots",
+        "sheet_quarantine",
+        "refresh_stale_forecasts",
+    ],
+)
+def test_a_used_store_takes_up_new_input_like_a_new_one(spark, store, tmp_path, name):
+    less, more = (write_tables(tmp_path / str(size), **_growing_tables(size)) for size in (1, 2))
+
+    def in_one_store():
+        return [QUERIES[name](spark, folder, store.root).collect() for folder in (less, more, more)]
+
+    (first, second, third), expected = concurrently(
+        spark, in_one_store, lambda: QUERIES[name](spark, more).collect()
+    )
+    assert set(first) != set(expected)
+    assert_same_rows(second, expected)
+    assert_same_rows(third, expected)
+
+
+def test_a_merge_reads_only_the_days_that_it_touches(spark, store):
+    backfill = ledger_lines({1: [1] * 730}, date(2024, 1, 1))
+    merge_sales(store, frame(spark, "shop_sales", backfill))
+    # Every other day's file is damaged on purpose, so that reading any of them would fail.
+    files = list(Path(store.root, "merged_sales").glob("*/sale_day=*/*.parquet"))
+    for file in (file for file in files if file.parent.name != "sale_day=2024-01-03"):
+        file.write_bytes(b"damaged")
+
+    late = ledger_lines({2: [5]}, date(2024, 1, 3)) + ledger_lines({3: [7]}, date(2025, 12, 31))
+    lines = [backfill[2], *(line | {"shop_id": 1} for line in late)]
+    merge_sales(store, frame(spark, "shop_sales", lines))
+    days = dict(_values(store, "merged_series", "sale_day", "units"))
+    assert (len(files), days[date(2024, 1, 3)], sum(days.values())) == (730, 6, 742)
+
+
 def test_a_merge_writes_only_what_changes(spark, store, stopping_after):
     lines = ledger_lines({1: [1, 1, 1, 0, 1], 2: [4, 0, 4]})
+    lines[1]["received_at"] = lines[3]["received_at"] = TUESDAY
     late = frame(spark, "shop_sales", [lines[1], lines[3], lines[4]])
     merge_sales(store, frame(spark, "shop_sales", [lines[0], lines[2], *lines[4:]]), label="early")
     with stopping_after("merged_series"):
         merge_sales(store, late, label="late")
     merge_sales(store, late, label="late")
     assert store.rows_written("late") == {"merged_sales": 2, "merged_series": 4}
-    days = sorted(merge_report(store, "late").where("shop_id = 1").collect())
+    days = sorted(merge_report(store, MONDAY).where("shop_id = 1").collect())
     assert [(day.cum_revenue, day.change) for day in days] == [
         (10, "unchanged"),
         (20, "updated"),

@@ -11,11 +11,10 @@ from pyspark.ml.feature import VectorAssembler
 
 from stitchcast.models import forest
 from stitchcast.models.batching import map_series
-from stitchcast.models.forest_rollout import Trees
 from stitchcast.models.sarima import sarima_trials
 from stitchcast.models.tree_training import ForestSettings, grow_forest
 from stitchcast.models.trend import trend_trials
-from stitchcast.models.weekly_trees import rank_weekly_models
+from stitchcast.models.weekly_trees import rank_weekly_models, with_category_means
 from stitchcast.operators import features, series
 from stitchcast.operators.factors import starting_priors, with_shared_factors
 from stitchcast.queries.index import QUERIES
@@ -114,6 +113,12 @@ def test_sarima_repeats_the_last_week_without_a_fit_and_records_why(spark, store
         assert sorted(logged) == [(1, "fallback", True)] * 2 + [(2, "ok", False)] * 2
 
 
+def test_young_shops_get_a_fitted_future(spark, tmp_path):
+    history = {n: 1 + np.random.default_rng(n).poisson(6, n) for n in (14, 18, 21)}
+    days = _run(spark, "sarima_forecast", write_tables(tmp_path, shop_sales=ledger_lines(history)))
+    assert set(map(tuple, days[days.is_fallback][["shop_id", "phase"]].values)) == {(14, "holdout")}
+
+
 def test_the_trend_forecast_is_a_line_times_weekday_factors(spark, tmp_path, odd_histories):
     folder = write_tables(tmp_path, shop_sales=ledger_lines(odd_histories))
     result = _run(spark, "trend_seasonal_forecast", folder).sort_values("forecast_day")
@@ -156,7 +161,9 @@ def test_the_donor_study_beats_the_training_mean(spark, data_root):
     donor = donor.sort_values("purchase_day")
     is_holdout = donor.purchase_day > donor.purchase_day.max() - timedelta(30)
     study = _run(spark, "donor_sarima_study", folder).sort_values("purchase_day")
-    reported = _run(spark, "donor_study_errors", folder).set_index("variant").mape
+    summary = _run(spark, "donor_study_errors", folder).set_index("variant")
+    reported = summary.mape
+    assert set(summary.fit_status) == {"ok"}
     for variant, units in (("raw", donor.units), ("corrected", donor.corrected_units)):
         rows = study[study.variant == variant]
         assert list(rows.actual) == list(units[is_holdout])
@@ -215,17 +222,25 @@ def test_the_forest_relies_on_recent_demand(spark, data_root):
     assert ranking.importance[ranking.feature.isin(features.HISTORY_FEATURES)].sum() > 0.5
 
 
-def test_shards_grow_all_the_trees_and_vote_as_one_forest(spark):
-    columns = ["id", "id % 7 AS a", "id % 11 AS b", "a * a + b / 9 AS label"]
-    rows = spark.range(16_000).selectExpr(*columns)
-    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
-    model = grow_forest(rows, ["id"], ForestSettings(trees=10, feature_subset="all"))
-    assert [part.getNumTrees for part in model.parts] == [4, 3, 3]
-    assert model.importances().sum() == pytest.approx(1) and model.importances()[0] > 0.99
-    voted = model.transform(rows.limit(77)).drop("features").toArrow().to_pandas()
+def test_one_forest_learns_from_all_rows_and_inputs_whatever_the_session(spark):
+    def grow(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        columns = ["id", "id % 7 AS a", "id % 11 AS b", "a * a + b / 9 + id % 3 / 5 AS label"]
+        rows = session.range(16_000).repartition(partitions).selectExpr(*columns)
+        rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+        grown = grow_forest(rows, ["id"])
+        voted = grown.transform(rows.where("id < 77")).drop("features").orderBy("id")
+        return grown, voted.toArrow().to_pandas()
+
+    (grown, voted), (_, again) = grow(4), grow(32)
+    model = grown.model
+    assert (model.getNumTrees, model.getSeed(), model.getFeatureSubsetStrategy()) == (200, 42, "all")
+    assert list(voted.prediction) == pytest.approx(list(again.prediction), rel=1e-12)
     assert list(voted.prediction) == pytest.approx(list(voted.label), abs=0.6)
-    trees = Trees.from_description("".join(part.toDebugString for part in model.parts), depth=6)
-    assert trees.predict(voted[["a", "b"]].to_numpy()) == pytest.approx(voted.prediction.to_numpy())
+    assert grown.rank_inputs(spark, ["a", "b"]).first().importance > 0.99
+    walked = forest.portable_trees(spark, grown).predict(voted[["a", "b"]].to_numpy())
+    assert walked == pytest.approx(voted.prediction.to_numpy())
 
 
 def test_the_rollout_equals_mllib_predicting_one_day_at_a_time(spark):
@@ -239,9 +254,13 @@ def test_the_rollout_equals_mllib_predicting_one_day_at_a_time(spark):
 
     state = with_shared_factors(series.pack_series(daily), priors).orderBy("shop_id")
     state = spark.createDataFrame(state.toArrow())
+    state = state.selectExpr("*", "n_days AS observed_days")
     rolled = forest.forecast_recursively(model, state.selectExpr("*", "1D AS scale", "4 AS steps"))
     for _ in range(4):
-        state = model.transform(assembler.transform(features.next_day_features(state))).selectExpr(
+        inputs = features.next_day_features(state).drop("trend")
+        inputs = inputs.selectExpr("*", "days_since_start / (observed_days - 1) AS trend")
+        state = model.transform(assembler.transform(inputs)).selectExpr(
+            "observed_days",
             "forecast_day AS last_day",
             "n_days + 1 AS n_days",
             "history || array(prediction) AS history",
@@ -257,7 +276,7 @@ def test_the_forest_can_be_refitted_or_tested_on_stored_features(spark):
     packed = with_shared_factors(series.pack_series(daily), starting_priors(spark))
 
     def totals(**options):
-        trials = forest.forest_trials(packed, settings=ForestSettings(10), **options)
+        trials = forest.run_forest(packed, settings=ForestSettings(10), **options).trials
         return {trial.phase: sum(trial.predicted) for trial in trials.collect()}
 
     plain, refitted, leaky = totals(), totals(refit=True), totals(causal=False)
@@ -277,7 +296,7 @@ def test_weekly_trees_beat_last_week(spark, data_dir):
     for _, rows in result.groupby("model_name"):
         assert sorted(rows[expected.columns].values.tolist()) == sorted(expected.values.tolist())
         gain = (rows.actual - rows.naive) ** 2 - (rows.actual - rows.predicted) ** 2
-        assert (gain.groupby(rows.shop_id).sum() > 0).mean() > 0.75
+        assert (gain.groupby(rows.shop_id).sum() > 0).mean() > 0.75 and gain.sum() > 0
 
 
 def test_weekly_trees_never_see_the_week_that_they_predict(spark, tmp_path):
@@ -290,6 +309,14 @@ def test_weekly_trees_never_see_the_week_that_they_predict(spark, tmp_path):
     assert len(predictions[0]) == 8 and predictions[0] == pytest.approx(predictions[1])
 
 
+def test_each_category_is_encoded_by_its_own_training_weeks(spark):
+    weeks = spark.range(400).selectExpr(
+        "id AS shop_id", "string(id % 101) AS category", "id / 2 AS label", "id < 100 AS is_training"
+    )
+    encoded = with_category_means(weeks).select("category", "category_mean").distinct()
+    assert dict(encoded.collect()) == {str(n): n / 2 for n in range(100)} | {"100": 1}
+
+
 def test_weekly_models_are_ranked_against_last_week(spark):
     predictions = spark.sql(
         """SELECT 1 AS shop_id, * FROM VALUES

@@ -5,8 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stitchcast.partitioning import number_rows, salted_join
+from stitchcast.operators import weekly
+from stitchcast.partitioning import look_up, number_rows, salted_join, with_group_facts
+from stitchcast.plans.sheet_load import newest_sheet_sales
+from stitchcast.plans.upload_load import current_sales
 from stitchcast.queries.index import QUERIES
+from stitchcast.sources.store import Store
+from stitchcast.sources.tables import read_table
+from stitchcast.sources.uploads import delimited_records
 
 PURE_SQL = [
     "category_production_plan",
@@ -17,7 +23,6 @@ PURE_SQL = [
     "interest_over_time",
     "nearby_event_sales",
     "production_recommendations",
-    "read_delimited_uploads",
     "series_autocorrelation",
     "sheet_sales_with_ids",
     "transfer_forecast",
@@ -58,6 +63,26 @@ def test_all_daily_features_take_one_shuffle_of_the_daily_totals(plan):
     assert shuffles == ["shop_id", "shop_id, sale_day", "sale_id, shop_id, sale_day, quantity"]
 
 
+def test_text_files_are_parsed_in_the_jvm(large_inputs, data_dir, capsys):
+    delimited_records(read_table(large_inputs, data_dir, "upload_files")).explain()
+    assert not re.search("Python|InArrow|Cartesian|Broadcast", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_daily_series",
+        "category_production_plan",
+        "category_profile",
+        "history_with_forecast",
+        "weekly_category_panel",
+    ],
+)
+def test_the_ledger_is_read_once(large_inputs, data_dir, capsys, name):
+    QUERIES[name](large_inputs, data_dir).explain("formatted")
+    assert len(re.findall(r"Location: .*shop_sales", capsys.readouterr().out)) == 1
+
+
 def test_histories_are_built_only_when_they_are_used(plan):
     assert "collect_list" not in plan("category_production_plan")
 
@@ -97,3 +122,45 @@ def test_a_hot_key_is_numbered_in_many_tasks(skewed):
     expected = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id DESC)")
     assert numbered.count() == 100_000 and numbered.exceptAll(expected).isEmpty()
     assert _largest_share(numbered) < 0.45
+
+
+def test_group_facts_reach_a_hot_group_in_many_tasks(skewed):
+    counts = skewed.groupBy("key").count()
+    counted = with_group_facts(skewed, ["key"], {"count": "count(*)"}, spread_by="id")
+    for joined in (counted, look_up(skewed, counts, ["key"], spread_by="id")):
+        assert joined.count() == 100_000 and joined.exceptAll(skewed.join(counts, "key")).isEmpty()
+        assert _largest_share(joined) < 0.25
+
+
+def test_one_huge_file_or_sheet_is_loaded_by_many_tasks(large_inputs):
+    ids = [f"IF(id % 5 = 0, id % 50, 1) AS {name}" for name in ("shop_id", "upload_id", "sheet_id")]
+    sales = large_inputs.range(1_000_000).selectExpr(*ids, "int(id) AS row_no")
+    facts = ["'ok' status", "0 uploaded_at", "0 first_row", "999999 last_row", "1000000 raw_rows"]
+    log = sales.drop("row_no").distinct().where("shop_id != 5").selectExpr("*", *facts)
+    for kept in (current_sales(sales, log), newest_sheet_sales(sales, log)):
+        assert kept.count() == kept.where("shop_id != 5").count() == 980_000
+        assert _largest_share(kept) < 0.25
+
+
+def test_a_hot_shop_is_read_from_a_store_by_many_tasks(skewed, tmp_path, monkeypatch):
+    monkeypatch.setattr("stitchcast.sources.store._MAX_BROADCAST_KEYS", 0)
+    store = Store(skewed.sparkSession, str(tmp_path))
+    for rows in (skewed, skewed.where("key IN (1, 5)")):
+        with store.batch() as batch:
+            batch.upsert("t", rows, ["key"])
+    stored = store.read("t")
+    assert stored.count() == 100_000 and stored.exceptAll(skewed).isEmpty()
+    assert _largest_share(stored) < 0.25
+
+
+def test_a_category_of_most_shops_is_flagged_by_many_tasks(skewed):
+    panel = skewed.selectExpr(
+        "id AS shop_id",
+        "string(key) AS category",
+        "1L AS units",
+        "explode(array(DATE '2025-01-06', DATE '2025-01-13')) AS week_start",
+    )
+    matrix = weekly.model_matrix(weekly.with_week_calendar(panel), weekly.category_order(panel))
+    flagged = matrix.where("array_position(category_flags, 1) = 11")
+    assert flagged.count() == flagged.where("category = '1'").count() == 80_000
+    assert _largest_share(flagged) < 0.25

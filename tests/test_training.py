@@ -6,10 +6,11 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from stitchcast.models import sarima
+from stitchcast.models import contest, sarima
 from stitchcast.models.tree_training import ForestSettings
 from stitchcast.operators.factors import starting_priors
 from stitchcast.operators.runs import leaderboard
+from stitchcast.operators.series import pack_series
 from stitchcast.plans.training import train_models, training_report
 from stitchcast.queries.index import QUERIES
 from stitchcast.settings import AS_OF, CONTEST_MODELS
@@ -67,6 +68,9 @@ def test_a_run_is_judged_and_published(spark, store, tmp_path):
     assert list(by_model.units.sum()) == pytest.approx(list(ok.forecast_units), abs=0.15)
     assert list(forecasts.high_units) == pytest.approx(list(1.3 * forecasts.units), abs=0.012)
     assert len(_table(store, "factor_documents")) == 6
+    ranking = QUERIES["published_forest_importance"](spark, folder, store.root, 42).collect()
+    assert len(ranking) == 26 and sum(row.importance for row in ranking) == pytest.approx(1)
+    assert len(store.parts("forest_importances")) == 1
 
     elsewhere = [{"run_id": 1, "shop_id": 7, "run_at": datetime(2024, 1, 1), "baseline_mae": 1}]
     imported = write_tables(tmp_path / "imported", training_runs=elsewhere)
@@ -79,6 +83,24 @@ def test_training_without_sales_is_an_error(spark, tmp_path):
         QUERIES["train_and_publish"](spark, write_tables(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["train_and_publish", "upload_to_advice"])
+def test_a_named_store_needs_a_run_id(spark, store, tmp_path, name):
+    with pytest.raises(ValueError, match="run_id"):
+        QUERIES[name](spark, write_tables(tmp_path / "data"), store.root)
+
+
+def test_an_exploding_forecast_fails_only_its_own_shop(spark):
+    series = pack_series(daily_frame(spark, {1: _history(40), 2: _history(41)}))
+    trials = sarima.sarima_trials(series).selectExpr(
+        "* EXCEPT (predicted)",
+        "'sarima' AS model_name",
+        "transform(predicted, units -> IF(shop_id = 1, 1e200, units)) AS predicted",
+    )
+    reports = contest.judge_models(series, trials, {"sarima": ""}).selectExpr("1 AS run_id", "*")
+    assert dict(reports.select("shop_id", "status").collect()) == {1: "failed", 2: "ok"}
+    assert {row.shop_id for row in contest.forecast_rows(reports, trials).collect()} == {2}
+
+
 def test_a_run_survives_a_stop_a_failed_model_and_a_failed_calibration(
     spark, store, stopping_after, monkeypatch
 ):
@@ -114,8 +136,9 @@ def test_the_service_resumes_after_its_last_finished_stage(spark, store, tmp_pat
     files = upload_rows([("sales.csv", _sales_file(history)) for history in histories])
     folder = write_tables(tmp_path / "data", upload_files=files)
     with stopping_after("weekly_plan"):
-        QUERIES["upload_to_advice"](spark, folder, store.root)
-    short, *advised = sorted(QUERIES["upload_to_advice"](spark, folder, store.root).collect())
+        QUERIES["upload_to_advice"](spark, folder, store.root, run_id=1)
+    resumed = QUERIES["upload_to_advice"](spark, folder, store.root, run_id=1)
+    short, *advised = sorted(resumed.collect())
     assert len(store.parts("daily_series")) == len(store.parts("training_runs")) == 1
 
     assert short == (0, 0, 5, sum(histories[0]), None, None, None, None, None)

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from stitchcast.queries import streams, uploads
 from stitchcast.sources.delimited import DELIMITERS
+from stitchcast.sources.store import Store
 from stitchcast.sources.uploads import delimited_records, workbook_rows
 from tests.compare import assert_same_rows
 from tests.plain_uploads import AWKWARD_FILES, Upload, current_uploads, upload_rows, workbook
@@ -147,6 +148,33 @@ def test_a_folder_of_files_serves_as_uploads(spark, tmp_path):
         uploads.unify_upload_layouts(spark, "unused", folder=str(tmp_path / "missing"))
 
 
+def test_every_file_of_a_folder_is_loaded_or_refused(spark, tmp_path):
+    names = ["7/ok é%20.csv", "7/_ventas.csv", "7/.old/a.csv", "_SUCCESS", "7/empty.csv", "7/e.xlsx"]
+    for number, name in enumerate(names):
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_bytes(b"date\n1/1/2025" if number < 3 else b"")
+    tables, store = write_tables(tmp_path / "data"), Store(spark, str(tmp_path / "store"))
+    uploads.upload_etl(spark, tables, store.root, folder=str(tmp_path / "inbox"))
+    logged = {row.file_name: row for row in store.read("upload_log").collect()}
+    assert store.read("upload_log").count() == 6 and logged.pop("ok é%20.csv").units == 1
+    assert len(logged) == 5 and all(row.status != "ok" and row.reason for row in logged.values())
+    assert "rename it" in logged["_ventas.csv"].reason and logged["_ventas.csv"].shop_id == 7
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "kind"),
+    [
+        (uploads.read_delimited_uploads, "unreadable_text_files", "delimited"),
+        (uploads.read_workbook_cells, "unreadable_workbooks", "workbook"),
+    ],
+)
+def test_the_readers_list_their_unreadable_files(case, store, query, table, kind):
+    query(case.spark, case.folder, store.root)
+    assert {row.upload_id for row in store.read(table).collect() if row.reason} == {
+        file.upload_id for file in case.files if (file.kind, file.status) == (kind, "unreadable")
+    }
+
+
 def _records(spark, reader, name, contents):
     files = frame(spark, "upload_files", upload_rows([(name, content) for content in contents]))
     rows = sorted(reader(files).collect(), key=lambda row: row.record_no or 0)
@@ -189,3 +217,13 @@ def test_workbook_strings_formulas_and_implicit_positions(spark):
         [["Ca fé", None, "x"], [None] * 26 + ["1", "1.50"]],
         [None],
     ]
+
+
+def test_large_and_disordered_sheets_are_read_whole(spark):
+    large = [[None], ["n"], *([number] for number in range(1, 12_000))]
+    disordered = "".join(f'<row r="{row}"><c><v>{row}</v></c></row>' for row in (3, 1, 2))
+    contents = [workbook(large), workbook(sheet_data=disordered)]
+    assert _records(spark, workbook_rows, "a.xlsx", contents) == [
+        [[str(cell)] for (cell,) in large[1:]],
+        [["1"], ["2"], ["3"]],
+    ]
