@@ -32,38 +32,42 @@ _ROUNDS_PER_BLOCK = 4096
 class DeficitRoundRobin:
     """The order in which queues of the given ``totals`` of tokens are served.
 
-    When a queue runs dry, its credit goes to the others in proportion to their ``weights``.
+    A queue whose quantum is under ``min_turn`` tokens saves its credit up for packets of that size;
+    all others are served to the token. When a queue runs dry, its credit goes to the others in
+    proportion to their ``weights``.
     """
 
     def __init__(
-        self, totals: Sequence[int], weights: Sequence[float], length: int, packet: int
+        self, totals: Sequence[int], weights: Sequence[float], length: int, min_turn: int
     ) -> None:
-        self.length, self._packet = length, packet
+        self.length, self._min_turn = length, min_turn
         self._totals, self._weights = np.array(totals, np.int64), np.array(weights, float)
-        packets = -(-self._totals // packet)
+        is_small = length * self._weights < min_turn * self._weights.sum()
+        self._packets = np.where(is_small, min_turn, 1)
+        needed = -(-self._totals // self._packets) * self._packets
         # The clock is the credit per unit of weight. It speeds up whenever a queue runs dry.
-        order = np.argsort(packets / self._weights, kind="stable")
-        self._dry_at = (packets / self._weights)[order]
-        self._packets_gone = np.cumsum(packets[order]) - packets[order]
+        order = np.argsort(needed / self._weights, kind="stable")
+        self._dry_at = (needed / self._weights)[order]
+        self._spent = np.cumsum(needed[order]) - needed[order]
         self._weight_left = np.cumsum(self._weights[order][::-1])[::-1]
 
     def credit(self, rounds: np.ndarray) -> np.ndarray:
-        """Each queue's credit in packets before each round. Its fraction is the deficit."""
-        handed_out = rounds[:, None] * (self.length / self._packet)
-        clock = ((handed_out - self._packets_gone) / self._weight_left).max(axis=1)
+        """Each queue's credit before each round. What it has not sent of that is its deficit."""
+        clock = ((rounds[:, None] * self.length - self._spent) / self._weight_left).max(axis=1)
         return clock[:, None] * self._weights
 
     def sent(self, rounds: np.ndarray) -> np.ndarray:
         """The tokens that each queue has sent before each round."""
-        covered = np.floor(self.credit(rounds)) * self._packet
+        covered = np.floor(self.credit(rounds) / self._packets) * self._packets
         return np.minimum(covered, self._totals).astype(np.int64)
 
     def turns(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the turns that send a stretch of a queue begin, in the queue and in the stream."""
-        packets = np.arange(start // self._packet, (end - 1) // self._packet + 1) + 1
-        handed_out = self._packets_gone + self._dry_at * self._weight_left
-        due = np.interp(packets / self._weights[queue], [0, *self._dry_at], [0, *handed_out])
-        likely = np.unique((due * self._packet / self.length).astype(np.int64))
+        step = self._min_turn
+        marks = np.arange(start // step, end // step + 2) * step
+        handed_out = self._spent + self._dry_at * self._weight_left
+        due = np.interp(marks / self._weights[queue], [0, *self._dry_at], [0, *handed_out])
+        likely = np.unique((due / self.length).astype(np.int64))
         rounds = np.unique(np.maximum(likely[:, None] + (-1, 0, 1), 0))
 
         in_queue, in_stream = [], []
@@ -163,7 +167,7 @@ def pack_mixture(
     end_id: int,
     length: int = 2048,
     shares: Mapping[str, float] | None = None,
-    packet: int = 16,
+    min_turn: int = 16,
 ) -> DataFrame:
     """Cut the ids of every ``text``, followed by ``end_id``, into the pieces of sequences.
 
@@ -173,21 +177,21 @@ def pack_mixture(
 
     ``shares`` are the target proportions by source; other sources together get what is left of 1.
     By default a source's share is its share of all tokens, which lasts to the final sequence; null
-    and all but the 255 largest sources then count as one. A queue is served in multiples of
-    ``packet`` tokens: larger packets make longer pieces, and smaller ones a more exact mixture.
+    and all but the 255 largest sources then count as one. A source too small to get ``min_turn``
+    tokens of every sequence gets that many of fewer sequences, so that its texts stay readable.
 
     Queues are in a pseudo-random order that depends on the rows alone. A null or empty text is just
     ``end_id``, and a long one spans as many sequences as it needs. Repeated rows are packed once
     each, null ids like any other, no rows give no rows, and other columns are ignored.
     """
-    if not 1 <= packet <= length:
-        raise ValueError("packet must lie between 1 and the length of a sequence.")
+    if not 1 <= min_turn <= length:
+        raise ValueError("min_turn must lie between 1 and the length of a sequence.")
     if shares and (min(shares.values()) <= 0 or sum(shares.values()) > 1 + 1e-9):
         raise ValueError("shares must be positive and add up to at most 1.")
     stored_as = np.dtype("<u2") if max(bpe.size - 1, end_id) < 2**16 else ID
     encoded = _encode(documents, bpe, end_id, stored_as)
     sources, totals, weights = _queues(encoded, shares)
-    schedule = DeficitRoundRobin(totals, weights, length, packet)
+    schedule = DeficitRoundRobin(totals, weights, length, min_turn)
 
     own_queues = f"CAST(array({literals(sources)}) AS ARRAY<STRING>)"
     queue = f"coalesce(array_position({own_queues}, string(source)), 0) AS queue"
