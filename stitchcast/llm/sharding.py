@@ -53,7 +53,8 @@ def _interval(boundaries: Sequence[str]) -> str:
 def _histogram(sizes: DataFrame, boundaries: set[str]) -> list[Row]:
     """The rows, bytes and outer keys of each interval that holds any rows, in key order."""
     cells = sizes.groupBy(F.expr(_interval(sorted(boundaries))).alias("interval_no")).agg(
-        *exprs("count(*) AS n_rows", "sum(size) AS n_bytes", "min(key) AS low", "max(key) AS high")
+        *exprs("count(*) AS n_rows", "sum(size) AS n_bytes", "min(key) AS low", "max(key) AS high"),
+        F.expr("min(group_hash) = max(group_hash) AS is_one_group"),
     )
     return sorted(cells.collect())
 
@@ -66,12 +67,17 @@ def _probes(cell: Row, count: int) -> set[str]:
     return {min(f"{value:0{digits}X}", cell.high) for value in spaced}
 
 
+def _stays_whole(cell: Row, miss: float, largest_row: int) -> bool:
+    return cell.low == cell.high or (cell.is_one_group and miss <= largest_row / 2)
+
+
 def find_splitters(sizes: DataFrame, n_parts: int, tolerance: float, probes: int) -> list[Splitter]:
-    """Cut rows of a hexadecimal ``key`` and a ``size`` into parts of nearly equal size.
+    """Cut rows of a hexadecimal ``key``, a ``size`` and a ``group_hash`` into nearly equal parts.
 
     A splitter is settled when the bytes below it are within ``tolerance`` of a mean part from their
-    goal, or within half the largest row, or when a single key lies across the goal. Each pass tries
-    ``probes`` boundaries per open splitter, so the histogram's size does not depend on the data's.
+    goal, or when a single key lies across the goal. To leave a group whole, it may also miss by half
+    the largest row. Each pass tries ``probes`` boundaries per open splitter, so the histogram's size
+    does not depend on the data's.
     """
     largest = sizes.agg(F.max("size")).first()[0] or 0
     settled: dict[int, Splitter] = {}
@@ -81,14 +87,15 @@ def find_splitters(sizes: DataFrame, n_parts: int, tolerance: float, probes: int
         rows_below = [0, *accumulate(cell.n_rows for cell in cells)]
         bytes_below = [0, *accumulate(cell.n_bytes for cell in cells)]
         edges = [*(cell.low for cell in cells), _BEYOND_ALL_KEYS]
-        slack = max(tolerance * bytes_below[-1] / n_parts, largest / 2)
+        slack = tolerance * bytes_below[-1] / n_parts
 
         unsettled = Counter()
         for part in set(range(1, n_parts)) - set(settled):
             goal = bytes_below[-1] * part / n_parts
             at = bisect_right(bytes_below, goal) - 1
             nearest = min(range(at, len(edges))[:2], key=lambda edge: abs(bytes_below[edge] - goal))
-            if abs(bytes_below[nearest] - goal) <= slack or cells[at].low == cells[at].high:
+            miss = abs(bytes_below[nearest] - goal)
+            if miss <= slack or _stays_whole(cells[at], miss, largest):
                 settled[part] = Splitter(edges[nearest], rows_below[nearest])
             else:
                 unsettled[at] += 1
@@ -104,15 +111,16 @@ def assign_shards(
     *,
     key: str = CONTENT_ORDER,
     size: str = TEXT_AND_ID_BYTES,
-    tolerance: float = 0.001,
+    group: str = "text",
+    tolerance: float = 0.0005,
 ) -> DataFrame:
     """Sort rows into shards of nearly equal bytes, adding ``size``, ``shard`` and ``slot``.
 
     ``key`` is SQL for a short string or binary, and shards are consecutive ranges of it. ``slot``
     numbers a shard's rows from 0 in that order. A shard is off its mean size by at most twice the
-    ``tolerance``, or by the largest row. With the default key, equal texts stay together unless
-    that bound needs them cut. A shard is sorted by as many tasks as the session allows, whose first
-    slots are known from the histogram, so no task has to hold a whole shard.
+    ``tolerance``, or by the largest row. Neighbours of one ``group``, by default equal texts, stay
+    together unless that bound needs them parted. A shard is sorted by as many tasks as the session
+    allows, whose first slots are known from the histogram, so no task has to hold a whole shard.
 
     A null key sorts first, and a null or negative size is 0. Rows of one key, such as repeated
     rows, share a shard and take consecutive slots in the order of their hashes. With few rows some
@@ -122,9 +130,12 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1.")
     rows = carry(
-        documents, key=f"coalesce(hex(binary({key})), '')", size=f"greatest(bigint({size}), 0)"
+        documents,
+        key=f"coalesce(hex(binary({key})), '')",
+        size=f"greatest(bigint({size}), 0)",
+        group_hash=f"xxhash64({group})",
     )
-    sizes = materialize(rows.select("key", "size"))
+    sizes = materialize(rows.drop("given"))
     shard_starts = [Splitter("", 0), *find_splitters(sizes, n_shards, tolerance, probes=32)]
     n_tasks = task_count(documents.sparkSession)
     finer = find_splitters(sizes, n_tasks, 0.25, probes=4) if n_tasks > n_shards else []

@@ -27,7 +27,7 @@ def test_a_third_of_the_rows_being_copies_does_not_upset_the_balance(spark):
     placed = sharded.collect()
     sizes, largest = _shard_sizes(placed), max(row.size for row in placed)
     assert all(abs(sizes[shard] - sizes.total() / 7) <= largest for shard in range(7))
-    assert max(bag(sharded.select(F.spark_partition_id(), "slot").drop("slot")).values()) < 150
+    assert max(bag(sharded, F.spark_partition_id()).values()) < 150
     assert bag(assign_shards(documents(spark, rows[::-1]), 7)) == Counter(map(tuple, placed))
 
 
@@ -42,6 +42,11 @@ def test_shards_are_ranges_of_the_given_key_and_are_exchanged_once(spark, tmp_pa
     assert _shard_sizes(placed) == dict.fromkeys(range(4), 125)
 
 
+def test_small_groups_of_copies_stay_together(spark):
+    rows = [(n, prose(10, n % 100)) for n in range(300)] + [(300, prose(50))]
+    assert len(bag(assign_shards(documents(spark, rows), 9), "text", "shard")) == 101
+
+
 def test_odd_rows_all_get_a_place(spark):
     frame = documents(spark, odd_rows())
     sharded = assign_shards(frame, 24)
