@@ -216,12 +216,11 @@ def jaccard_classes(documents: DataFrame, join: JaccardJoin = _DEFAULT_JOIN) ->
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = _DEFAULT_JOIN) -> DataFrame:
     """Exactly one row of each class of :func:`jaccard_classes`, with all its columns as they were.
 
-    The smallest ``doc_id`` stays, and ties go by a hash of the row. Of rows that repeat both the id
-    and the text, with or without words, one stays.
+    The smallest ``doc_id`` stays, and ties go by a hash of the row. Here the texts without words,
+    null ones included, count as one more class, in which a null id comes first.
     """
     firsts = _classify(documents, join).where("id <=> class_id")
-    alone = firsts.where("root IS NULL").select("row_key")
-    chosen = firsts.where("root IS NOT NULL").groupBy("root").agg(*exprs("min(row_key) AS row_key"))
-    staying = alone.unionByName(chosen.select("row_key")).hint("shuffle_hash")
+    chosen = firsts.groupBy(*exprs("coalesce(root, node)")).agg(*exprs("min(row_key) AS row_key"))
+    staying = chosen.select("row_key").hint("shuffle_hash")
     rows = carry(documents, row_key=ROW_KEY).join(staying, "row_key", "left_semi")
     return release(top_rows(rows, ["row_key"], "xxhash64(string(given))", 1))

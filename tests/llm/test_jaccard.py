@@ -54,7 +54,8 @@ def test_one_row_of_each_class_stays(spark):
     frame = documents(spark, rows)
     kept = drop_near_duplicates(frame)
     firsts = [doc_id for doc_id, first, _ in _brute_force(rows).elements() if doc_id == first]
-    firsts.remove(9005)
+    for twin_or_blank in (9005, 9000, 9001, 9002):
+        firsts.remove(twin_or_blank)
     assert kept.dtypes == frame.dtypes and bag(kept) <= bag(frame)
     assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(firsts, key=str)
 
