@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("blockquote dd dt li p pre".split())
 _CONTAINERS = frozenset("article center div form main section td".split())
 _LAYOUT = frozenset(
-    "address body caption details dl fieldset figcaption figure hr ol summary table th tr ul".split()
+    "address body caption details dl fieldset figcaption figure hr ol summary table th tr "
+    "ul".split()
 )
 _BLOCKS = _FURNITURE | _PROSE | _CONTAINERS | _LAYOUT
 _ENDED_BY = {
@@ -53,6 +55,8 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+_CONTENT_WORDS = frozenset("article content entry post story".split())
+_READER_WORDS = frozenset("comment comments replies".split())
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -64,6 +68,7 @@ _CHARS_PER_FEED = 1 << 20
 class _Element:
     tag: str
     parent: "_Element | None" = None
+    style_class: str = ""
     block: "_Element | None" = None
     article: "_Element | None" = None
     region: "_Element | None" = None
@@ -71,6 +76,7 @@ class _Element:
     is_link: bool = False
     is_furniture: bool = False
     seems_furniture: bool = False
+    seems_content: bool = False
     holds_title: bool = False
     n_chars: int = 0
     n_lines: int = 0
@@ -93,7 +99,7 @@ class _Blocks(HTMLParser):
         root.block = root.region = root
         self.elements, self.lines = [root], []
         self._open, self._n_open = [root], Counter()
-        self._fragments, self._n_tags = [], 0
+        self._fragments, self._n_tags, self._after_break = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -101,8 +107,11 @@ class _Blocks(HTMLParser):
             while tag in _ENDED_BY.get(self._open[-1].block.tag, ()):
                 self._leave(self._open[-1].block.tag)
         self._n_tags += 1
-        if tag == "br":
+        if tag == "br" and self._after_break:
+            self._end_line()
+        elif tag == "br":
             self.handle_data(" ")
+            self._after_break = True
         elif tag not in _VOID:
             self._enter(tag, {name: value or "" for name, value in attrs})
 
@@ -115,6 +124,7 @@ class _Blocks(HTMLParser):
         if not self._open[-1].is_unseen:
             self._open[-1].n_chars += len(data.strip())
             self._fragments.append((self._open[-1], data))
+            self._after_break &= data.isspace()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class raises on keywords it does not know."""
@@ -126,18 +136,21 @@ class _Blocks(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict[str, str]) -> None:
         parent = self._open[-1]
-        element = _Element(tag, parent, is_link=parent.is_link or "href" in attrs)
+        element = _Element(tag, parent, attrs.get("class", ""))
+        element.is_link = parent.is_link or "href" in attrs
         element.block = element if tag in _BLOCKS else parent.block
         element.article = parent.article or (element if tag == "article" else None)
         element.holds_title = tag in ("h1", "main")
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or is_hidden
 
-        names = _NAME_WORD.findall(f"{attrs.get('class', '')} {attrs.get('id', '')}")
-        own_title = {"header"} if parent.article else set()
+        label = f"{element.style_class} {attrs.get('id', '')}"
+        names = {word.lower() for word in _NAME_WORD.findall(label)}
+        element.seems_content = bool(names & _CONTENT_WORDS) and not names & _READER_WORDS
+        own_title = {"header"} if parent.article or element.seems_content else set()
         is_landmark = attrs.get("role") in _FURNITURE_ROLES
         element.is_furniture = is_landmark or (tag in _FURNITURE and tag not in own_title)
-        is_named = bool(_FURNITURE_WORDS.intersection(map(str.lower, names)) - own_title)
+        is_named = bool((names - own_title) & _FURNITURE_WORDS)
         element.seems_furniture = tag == "form" or (is_named and tag not in ("html", "body"))
 
         self.elements.append(element)
@@ -165,15 +178,16 @@ def _settle(elements: list[_Element]) -> None:
     """Find each element's region, and whether it is furniture, now that all sizes are known.
 
     A form or a ``has-sidebar`` that holds the title and most of the text only wraps the page. A
-    region is an article, or else the nearest container of several lines.
+    region is an article, or else the nearest container that is more than one bare line.
     """
     root, *inner = elements
     for element in reversed(inner):
         element.parent.n_chars += element.n_chars
-        element.parent.n_lines += element.n_lines
+        element.parent.n_lines += element.n_lines + (element.tag in _PROSE)
         element.parent.holds_title |= element.holds_title
     for element in inner:
-        wraps_page = element.holds_title and 2 * element.n_chars > root.n_chars
+        is_most = 2 * element.n_chars > root.n_chars or element.tag in ("article", "main")
+        wraps_page = is_most and (element.holds_title or element.seems_content)
         element.is_furniture |= element.parent.is_furniture
         element.is_furniture |= element.seems_furniture and not wraps_page
         is_container = element.tag in _CONTAINERS and element.n_lines > 1
@@ -212,14 +226,23 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values > ordered[np.argmax(n_low * n_high * gaps**2)]
 
 
-def _content_regions(seeds: list[_Line], min_share: float) -> set[_Element]:
-    """The regions with enough of the dense text. If some are articles, only articles count."""
+def _make(region: _Element) -> tuple:
+    return region.parent, region.tag, region.style_class
+
+
+def _content_regions(lines: list[_Line], dense: np.ndarray, min_share: float) -> set[_Element]:
+    """The regions with enough of the dense text, and their siblings of the same make.
+
+    If some are articles, only those count.
+    """
     weights = Counter()
-    for line in seeds:
+    for line in compress(lines, dense):
         weights[line.block.region] += len(line.text)
     least = min_share * max(weights.values(), default=0)
     regions = {region for region, weight in weights.items() if weight >= least}
-    return {region for region in regions if region.article} or regions
+    makes = {_make(region) for region in regions if region.style_class or region.tag == "section"}
+    siblings = {line.block.region for line in lines if _make(line.block.region) in makes}
+    return {region for region in regions if region.article} or regions | siblings
 
 
 def _lies_in(region: _Element, verdicts: dict[_Element, bool]) -> bool:
@@ -241,7 +264,7 @@ def main_text(html: str, sigma: float = 1.0, min_share: float = 0.25) -> str:
     ratios = np.array([line.ratio for line in lines])
     # The minimum keeps a footer from borrowing the density of the paragraph above it.
     dense = upper_cluster(np.sqrt(np.minimum(ratios, gaussian_smooth(ratios, sigma))))
-    regions = _content_regions([lines[at] for at in np.flatnonzero(dense)], min_share)
+    regions = _content_regions(lines, dense, min_share)
 
     kept, next_is_kept, verdicts = [], False, dict.fromkeys(regions, True)
     for line, is_dense in zip(reversed(lines), dense[::-1], strict=True):
@@ -261,9 +284,9 @@ def extract_main_text(
 ) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every row with an ``html``, without a shuffle.
 
-    Character references are decoded, white space and ``<br>`` inside a block become one space, and
-    blocks are joined by line feeds. ``sigma`` is the width of the smoothing in lines. A region is
-    content if it has at least ``min_share`` of the dense text of the page's richest region.
+    Character references are decoded, white space and a single ``<br>`` inside a block become one
+    space, and blocks are joined by line feeds. ``sigma`` is the width of the smoothing in lines. A
+    region is content if it has at least ``min_share`` of the dense text of the page's richest one.
 
     Pages of any length or nesting depth are read whole, and broken markup is read as far as it
     makes sense. Null, empty and textless pages give an empty text. Every row gives one row, null

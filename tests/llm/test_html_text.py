@@ -29,6 +29,10 @@ LAYOUTS = {
     "wrapped": f'<form><div class="has-sidebar">{STORY}<div class="sidebar">More</div></div></form>',
     "bare": f"<script>var a = '</p>{OTHER}'</script>{STORY}<div hidden>{OTHER}</div><div>Top</div>",
     "title apart": "<div><h1>{}</h1><div><p>{}<p>{}<p>{}<p>{}</div></div>".format(*BLOCKS),
+    "parts": """<div class="post-header"><h1>{}</h1></div><div class=a><p>{}</div><div>Sale</div>
+        <div class=a><p>{}</div><div class=a><p>{}</div><div class=a><p>{}</div>""".format(*BLOCKS),
+    "breaks": "<table><td>Home<td>{}<br><br>{}<br> <br/>{}<br><br>{}<br><br>{}".format(*BLOCKS),
+    "tagged": f'<article class="tag-social">{STORY}</article><div id="post-comments">{OTHER}</div>',
     "divs": "<div><div>{}</div><div>{}</div><div>{}</div><div>{}</div>{}</div>Top".format(*BLOCKS),
 }
 
