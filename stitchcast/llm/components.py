@@ -29,8 +29,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    around = _both_ways(edges).groupBy("node").agg(*exprs("count(*) n", "any(other < node) is_leaf"))
-    return around.where("is_leaf AND n > 1").isEmpty()
+    is_between = exprs("count(*) > 1 AND min(other) < node AS is_between")
+    return _both_ways(edges).groupBy("node").agg(*is_between).where("is_between").isEmpty()
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 COMMON_LINE_REMOVAL = r"""
 WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents),
 lines AS (
-    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split),
+    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+    FROM split),
 keyed AS (
     SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key

@@ -59,15 +59,15 @@ def _running(values: str, combine: str) -> str:
     earlier = "so_far[at - shiftleft(1, level)]"
     step = f"IF(at < shiftleft(1, level), value, {combine.format('value', earlier)})"
     levels = "sequence(0, int(log2(greatest(size(items), 1))))"
-    totals = f"aggregate({levels}, items, (so_far, level) -> transform(so_far, (value, at) -> {step}))"
-    return let(totals, items=values)
+    doubled = f"transform(so_far, (value, at) -> {step})"
+    return let(f"aggregate({levels}, items, (so_far, level) -> {doubled})", items=values)
 
 
 def _spans(rule: Rule, rank: int, is_candidate: str) -> str:
     """A rule's spans. Their places follow from the lengths of the matches and of the gaps."""
-    pattern = literal(rule.pattern)
+    pattern, kind = literal(rule.pattern), literal(rule.kind)
     steps = "transform(matches, (found, at) -> length(gaps[at]) + length(found))"
-    span = f"struct(end - length(secret) AS start, {rank} AS rank, end, {literal(rule.kind)} AS kind)"
+    span = f"struct(end - length(secret) AS start, {rank} AS rank, end, {kind} AS kind)"
     spans = let(
         f"zip_with(ends, secrets, (end, secret) -> {span})",
         gaps=f"split(text, {pattern})",

@@ -75,9 +75,9 @@ def find_splitters(sizes: DataFrame, n_parts: int, tolerance: float, probes: int
     """Cut rows of a hexadecimal ``key``, a ``size`` and a ``group_hash`` into nearly equal parts.
 
     A splitter is settled when the bytes below it are within ``tolerance`` of a mean part from their
-    goal, or when a single key lies across the goal. To leave a group whole, it may also miss by half
-    the largest row. Each pass tries ``probes`` boundaries per open splitter, so the histogram's size
-    does not depend on the data's.
+    goal, or when a single key lies across the goal. To leave a group whole, it may also miss by
+    half the largest row. Each pass tries ``probes`` boundaries per open splitter, so the size of
+    the histogram does not depend on that of the data.
     """
     largest = sizes.agg(F.max("size")).first()[0] or 0
     settled: dict[int, Splitter] = {}

@@ -28,8 +28,8 @@ def seat_in_tiles(nodes: DataFrame, block_rows: int, scope: Keys = ()) -> DataFr
     """Repeat each row of ``nodes`` for every tile that it sits in, with the columns of ``SEATS``.
 
     A ``node`` has an array of ``buckets``, and ``n_values`` that a task must hold to compare it.
-    Only nodes with equal ``scope`` columns meet. A block has about ``block_rows`` nodes or a million
-    values at most. Of tiles with the very same nodes, only that of the smallest bucket is needed.
+    Only nodes with equal ``scope`` columns meet. A block has up to about ``block_rows`` nodes and a
+    million values. Of tiles with the very same nodes, only that of the smallest bucket is needed.
     """
     keys = [*scope, "bucket"]
     needed = f"ceil(greatest(count(*) / {int(block_rows)}, sum(n_values) / {_VALUES_PER_BLOCK}))"

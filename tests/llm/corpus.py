@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 # Names that the operators use for their own working columns and results.
 CLASHING = ["given", "row_key", "node", "salt", "key", "size", "spans", "n_lines", "ids", "a.b c"]
+CLASHING += ["words", "lines", "line", "counts", "n_words", "kept", "start", "position"]
 
 
 def words(count, seed=0):
@@ -74,7 +75,7 @@ def library_ids(text):
 def classes(ids, are_linked):
     """(id, smallest id reached, number of links) per row, by trying every pair of row numbers."""
     rows = range(len(ids))
-    partners = [[other for other in rows if other != row and are_linked(row, other)] for row in rows]
+    partners = [[at for at in rows if at != row and are_linked(row, at)] for row in rows]
     result = Counter()
     for row in rows:
         reached, frontier = {row}, [row]

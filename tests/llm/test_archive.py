@@ -114,7 +114,7 @@ def test_no_pages_make_an_empty_archive(spark, tmp_path):
 
 
 def test_the_query_describes_every_sample_page(spark, sample_dir):
-    pages = table(sample_dir, "pages")
-    assert bag(queries.archive_round_trip(spark, sample_dir), "page_id", "payload_digest") == Counter(
+    pages, result = table(sample_dir, "pages"), queries.archive_round_trip(spark, sample_dir)
+    assert bag(result, "page_id", "payload_digest") == Counter(
         (page["page_id"], _digest(page["html"])) for page in pages
     )

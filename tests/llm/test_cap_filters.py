@@ -61,14 +61,15 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_seldom(dimension, n_vect
 def test_links_and_components_are_those_of_all_pairs(spark, block_rows):
     rng = np.random.default_rng(2)
     centre, *others = _unit(rng.standard_normal((60, 32)))
-    chain = itertools.accumulate(range(25), lambda v, _: _at_cosine(rng, v, 0.985), initial=others[0])
+    chain = itertools.accumulate(others[:26], lambda vector, _: _at_cosine(rng, vector, 0.985))
     cloud = [_at_cosine(rng, centre, 0.99) * rng.uniform(0.1, 9) for _ in range(40)]
     below = [_at_cosine(rng, vector, 0.9799) for vector in others[30:]]
     vectors = [vector.tolist() for vector in (*others, *chain, *cloud, *below)]
     rows = [(int(n), vector, 1) for n, vector in zip(rng.permutation(500), vectors, strict=False)]
     rows += [(600, vectors[5], 2), (601, vectors[5], None), (602, vectors[5], None)]
     rows += [(603, vectors[6], 1), (603, vectors[6], 1), (None, vectors[7], 1), (None, None, 1)]
-    odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf], [1e300, 2e300], [1.0, 2.0]]
+    odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
+    odd += [[1e300, 2e300], [1.0, 2.0]]
     rows += [(700 + n, vector, 1) for n, vector in enumerate(odd * 2)]
 
     result = embedding_classes(_frame(spark, rows), miss=1e-6, block_rows=block_rows)

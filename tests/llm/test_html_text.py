@@ -17,16 +17,18 @@ BLOCKS = ["A title", " ".join(words(60, 1)), "Yes.", " ".join(words(45, 2)), "Th
 STORY = "<h1>{}</h1><p>{}<p>{}</p><p>{}</p><p>{}</p>".format(*BLOCKS)
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in words(8, 3))
 OTHER = " ".join(words(150, 4))
+SCRAPS = "<p> </p> <li> <td> <div> </div> <a <![ <!-- <? &# x > <h1> <br>".split()
 
 LAYOUTS = {
     "semantic": f"""<title>x</title><header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav>
         <main><article>{STORY}<aside>{OTHER}</aside></article></main><footer>{OTHER}</footer>""",
     "named": f"""<div id="cookieNotice">{OTHER}</div><div>{STORY}<div class="ad top">Buy</div></div>
-        <section class="comments"><article><p>{OTHER}</p></article></section><form>{OTHER}</form>""",
+        <section class="comments"><article><p>{OTHER}</p></article></section>
+        <form>{OTHER}</form>""",
     "nameless": f"""<div><ul>{LINKS}</ul></div><div>Sale now on</div><div>{STORY}</div>
         <div><div>About us</div><div>All rights reserved</div></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Contact us</table>",
-    "wrapped": f'<form><div class="has-sidebar">{STORY}<div class="sidebar">More</div></div></form>',
+    "wrapped": f'<form><div class="has-sidebar">{STORY}<div id="sidebar">More</div></div></form>',
     "bare": f"<script>var a = '</p>{OTHER}'</script>{STORY}<div hidden>{OTHER}</div><div>Top</div>",
     "title apart": "<div><h1>{}</h1><div><p>{}<p>{}<p>{}<p>{}</div></div>".format(*BLOCKS),
     "parts": """<div class="post-header"><h1>{}</h1></div><div class=a><p>{}</div><div>Sale</div>
@@ -56,7 +58,7 @@ def test_smoothing_and_clustering():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <div> </div> <a <![ <!-- <? &# x > <h1>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert "\n\n" not in main_text("".join(parts))
 

@@ -23,10 +23,12 @@ def _brute_force(rows, n_words=5, threshold=0.8):
         {tuple(found[at : at + n_words]) for at in range(max(len(found) - n_words, 0) + 1)} - {()}
         for found in split
     ]
-    return classes(
-        [doc_id for doc_id, _ in rows],
-        lambda a, b: sets[a] & sets[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold,
-    )
+
+    def are_linked(a, b):
+        shared = sets[a] & sets[b]
+        return shared and len(shared) / len(sets[a] | sets[b]) >= threshold
+
+    return classes([doc_id for doc_id, _ in rows], are_linked)
 
 
 def _corpus():
@@ -83,7 +85,8 @@ def test_a_long_chain_and_a_hub_become_stars(spark):
     chain = random.Random(2).sample(range(300), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((5000, n) for n in range(1000, 3000)), (7, 7)]
     roots = dict(component_roots(spark.createDataFrame(edges, "node INT, other INT")).collect())
-    assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    around_hub = dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    assert roots == dict.fromkeys(range(1, 300), 0) | around_hub
 
 
 def test_the_query_matches_all_pairs_on_the_sample(spark, sample_dir):

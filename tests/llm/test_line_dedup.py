@@ -28,9 +28,8 @@ def _brute_force(rows):
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    keepers = {
-        line: max(ids - {None}) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3
-    }
+    common = {line: ids for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3}
+    keepers = {line: max(ids - {None}) for line, ids in common.items()}
     result = Counter()
     for doc_id, text in rows:
         lines = (text or "").split("\n")
@@ -66,8 +65,11 @@ def test_an_index_goes_on_where_it_was_left(spark, tmp_path):
     for row in rows:
         index = LineIndex(spark, str(tmp_path), buckets=3 + row[0], fan_in=2)
         index.add(line_sightings(documents(spark, [row])))
+    failing = line_sightings(documents(spark, rows)).where(
+        "boolean(raise_error('stopped by the test'))"
+    )
     with pytest.raises(Exception, match="stopped by the test"):
-        index.add(line_sightings(documents(spark, rows)).where("raise_error('stopped by the test')"))
+        index.add(failing)
 
     index = LineIndex(spark, str(tmp_path))
     assert [run.count() for run in index.runs()] == [1, 5]

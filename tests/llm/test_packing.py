@@ -74,7 +74,7 @@ def test_odd_rows_are_packed_whole(spark, bpe):
     )
     encoded = [(doc_id, source, [*library_ids(text), 70_000]) for doc_id, text, _, source in rows]
     assert placed == Counter(
-        (doc_id, source, len(ids), *item) for doc_id, source, ids in encoded for item in enumerate(ids)
+        (*owner, len(ids), *item) for *owner, ids in encoded for item in enumerate(ids)
     )
 
     final = max(assemble_sequences(frame, pad_id=9, length=256).collect())

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from stitchcast.llm.tokens import ID
 from stitchcast.scratch import stage
-from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose, words
 
 FOOTER = "Subscribe to our weekly newsletter"
 
@@ -51,6 +51,6 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, tmp_path, rows):
         result = stage(function(spark, docs, ""), str(tmp_path / name))
         assert result.dtypes == docs.dtypes
         for row in result.collect():
-            assert (row.n_chars or 0, row.given, row.spans) == (len(row.text or ""), "given", "spans")
+            assert (row.n_chars or 0, list(row[5:])) == (len(row.text or ""), CLASHING)
     starts = Counter(row.doc_id for row in pack(spark, docs, "").collect() if row.start == 0)
     assert starts == Counter(row.doc_id for row in docs.collect())

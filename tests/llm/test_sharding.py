@@ -56,7 +56,8 @@ def test_odd_rows_all_get_a_place(spark):
 
 
 def test_one_shard_and_no_rows(spark):
-    assert _shard_sizes(assign_shards(documents(spark, [(1, "é"), (2, None)]), 1).collect()) == {0: 18}
+    two = documents(spark, [(1, "é"), (2, None)])
+    assert _shard_sizes(assign_shards(two, 1).collect()) == {0: 18}
     assert assign_shards(documents(spark, []), 24).collect() == []
 
 
