@@ -1,9 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before it kept.
-All but the last return the columns of ``docs``, with ``n_chars`` following the text.
+All but the last return the columns of ``docs``, with ``n_chars`` following the text, whatever those
+columns are called. Texts of any length are read whole, and an empty table stays empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,40 +21,48 @@ from stitchcast.llm.tokens import ByteBpe
 from stitchcast.scratch import scratch_folder, stage
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return carry(docs, doc_id="doc_id", text="text").withColumn(
-        "given", F.col("given").withField("text", F.lit(""))
-    )
-
-
-def _rewritten(texts: DataFrame) -> DataFrame:
-    """The documents that went into :func:`_texts`, with their new text and its length."""
-    has_length = "n_chars" in texts.schema["given"].dataType.names
-    return release(texts, text="text", **({"n_chars": "bigint(length(text))"} if has_length else {}))
+def _rewrite(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edit the texts, out of sight of the other columns, which the edit's results might replace."""
+    rows = carry(docs, doc_id="doc_id", text="text")
+    edited = edit(rows.withColumn("given", F.col("given").withField("text", F.lit(""))))
+    length = {"n_chars": "bigint(length(text))"} if "n_chars" in docs.columns else {}
+    return release(edited, text="text", **length)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or outliers of their language and source."""
+    """Drop documents that are null, short, repetitive or outliers of their language and source.
+
+    A null language or source is a group of its own, and repeated rows share one verdict.
+    """
     return drop_low_quality(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that three documents share, except from one. A document may end up empty."""
-    return _rewritten(drop_common_lines(_texts(docs)))
+    """Drop lines that three documents share, except from the largest id.
+
+    Every row stays, even if it is null or ends up empty. Rows of one id count as one document.
+    """
+    return _rewrite(docs, drop_common_lines)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the row with the smallest id of each group of exact and near copies.
+
+    Repeated rows are copies too, and all null, empty and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. Other texts, null ones too, stay as they are."""
-    return _rewritten(mask_secrets(find_secrets(_texts(docs))))
+    """Replace every secret by a mask. Every row stays, and so does a null or clean text."""
+    return _rewrite(docs, lambda texts: mask_secrets(find_secrets(texts)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all documents into the pieces, with their ids, of sequences that mirror the sources."""
+    """Cut all documents into the pieces, with their ids, of sequences that mirror the sources.
+
+    A null or empty text is just the closing id, and each of repeated rows is packed.
+    """
     return piece_checksums(pack_mixture(docs, ByteBpe(), end_id=END_OF_DOCUMENT))
 
 
