@@ -15,6 +15,8 @@ _GROWTH = ("change", "change_ratio", "cum_units")
 _TRANSFER = ("month_factor", "expected_units", "prior_ratio")
 INPUTS = (*_EARLIER, *_GROWTH, *_TRANSFER)
 
+_IS_TRAINING = "phase = 'training'"
+
 # The inputs are plain units, so it takes many candidate splits to tell large categories apart.
 _SPLIT_CANDIDATES = 128
 
@@ -34,7 +36,7 @@ def model_rows(
         .selectExpr("*", f"{phase} AS phase", f"count(*) {weekly.over_weeks(WHOLE_SERIES)} AS span")
         .where(f"span > {min_weeks}")
     )
-    seasonal = weekly.with_transfer_features(with_shared_factors(panel, priors), "phase = 'training'")
+    seasonal = weekly.with_transfer_features(with_shared_factors(panel, priors), _IS_TRAINING)
     weeks = weekly.with_lag_features(seasonal).selectExpr(
         *weekly.CELL,
         "phase",
@@ -49,13 +51,13 @@ def model_rows(
 
 def train(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
     """One forest on the training weeks of all shops."""
-    training = rows.where("phase = 'training'")
+    training = rows.where(_IS_TRAINING)
     return grow_forest(training, weekly.CELL, settings, labelCol="units", maxBins=_SPLIT_CANDIDATES)
 
 
 def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     """The holdout weeks and the coming week, each from the actual weeks before it, with bands."""
-    return forest.transform(rows.where("phase != 'training'"), "predicted").selectExpr(
+    return forest.transform(rows.where(f"NOT {_IS_TRAINING}"), "predicted").selectExpr(
         *weekly.CELL,
         "phase",
         "IF(phase = 'holdout', units, NULL) AS actual",

@@ -46,11 +46,12 @@ def publish_category_forecasts(store: Store, ledger: DataFrame) -> None:
         f"{high_band('predicted')} AS high_units",
     )
     future, holdout = days.where("phase = 'future'"), days.where("phase = 'holdout'")
+    errors = holdout.groupBy(*SHOP_CATEGORY, "method").agg(*exprs(*error_aggregates()))
     tables = {
         "category_forecasts": future,
         "category_ranking": rank_category_forecasts(future.selectExpr("*", "predicted AS units")),
         "category_holdouts": holdout,
-        "category_errors": holdout.groupBy(*SHOP_CATEGORY, "method").agg(*exprs(*error_aggregates())),
+        "category_errors": errors,
         "category_fit_notes": _fit_notes(series, trials),
     }
     with store.batch("category forecasts") as batch:

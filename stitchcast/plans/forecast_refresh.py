@@ -6,9 +6,10 @@ Tables: ``current_forecasts``, one forecast per shop, and the ``adopted_runs`` t
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stitchcast.functions.dates import whole_days_since
-from stitchcast.functions.expressions import exprs, literal
+from stitchcast.functions.expressions import literal
 from stitchcast.models.transfer import forecast_by_transfer
 from stitchcast.operators.factor_documents import with_saved_factors
 from stitchcast.operators.runs import STALE_AFTER_DAYS, latest_runs, winning_forecasts
@@ -22,7 +23,7 @@ _VOLUMES = ("units", "low_units", "high_units")
 
 def _digests(rows: DataFrame) -> DataFrame:
     """One number per shop that changes when any row of its forecast does."""
-    return rows.groupBy(*SHOP).agg(*exprs(f"bit_xor(xxhash64({', '.join(rows.columns)})) AS digest"))
+    return rows.groupBy(*SHOP).agg(F.bit_xor(F.xxhash64(*rows.columns)).alias("digest"))
 
 
 def adopt_winning_forecasts(store: Store, runs: DataFrame, forecasts: DataFrame) -> None:

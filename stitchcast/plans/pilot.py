@@ -22,7 +22,7 @@ from stitchcast.sources.store import Store
 
 
 def _plan_week(arrivals: DataFrame, donor: DataFrame, priors: DataFrame, monday: date) -> DataFrame:
-    """What each category would have been told to make that week, and what it sold the week before."""
+    """What each category would have been told to make that week, and sold the week before."""
     day = literal(monday)
     known = daily_units(arrivals.where(f"known_from <= {day}"), SHOP_CATEGORY)
     to_sunday = known.selectExpr("*", f"date_sub({day}, 1) AS sunday")

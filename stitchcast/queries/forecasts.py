@@ -210,7 +210,9 @@ def published_forest_importance(
     return training.importance_report(store, run_id)
 
 
-def all_model_contest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def all_model_contest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Each shop's fitted models, seasonal transfer, ensemble and naive forecast on one holdout."""
     inputs, store = Inputs(spark, data_dir), open_store(spark, store_dir)
     tables = inputs.daily(), inputs.donor(), inputs["seasonal_priors"]

@@ -235,7 +235,8 @@ def test_one_forest_learns_from_all_rows_and_inputs_whatever_the_session(spark):
 
     (grown, voted), (_, again) = grow(4), grow(32)
     model = grown.model
-    assert (model.getNumTrees, model.getSeed(), model.getFeatureSubsetStrategy()) == (200, 42, "all")
+    assert (model.getNumTrees, model.getSeed(), model.getSubsamplingRate()) == (200, 42, 1)
+    assert model.getFeatureSubsetStrategy() == "all"
     assert list(voted.prediction) == pytest.approx(list(again.prediction), rel=1e-12)
     assert list(voted.prediction) == pytest.approx(list(voted.label), abs=0.6)
     assert grown.rank_inputs(spark, ["a", "b"]).first().importance > 0.99
@@ -311,7 +312,7 @@ def test_weekly_trees_never_see_the_week_that_they_predict(spark, tmp_path):
 
 def test_each_category_is_encoded_by_its_own_training_weeks(spark):
     weeks = spark.range(400).selectExpr(
-        "id AS shop_id", "string(id % 101) AS category", "id / 2 AS label", "id < 100 AS is_training"
+        "id shop_id", "string(id % 101) category", "id / 2 label", "id < 100 is_training"
     )
     encoded = with_category_means(weeks).select("category", "category_mean").distinct()
     assert dict(encoded.collect()) == {str(n): n / 2 for n in range(100)} | {"100": 1}

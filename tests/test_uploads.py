@@ -149,7 +149,7 @@ def test_a_folder_of_files_serves_as_uploads(spark, tmp_path):
 
 
 def test_every_file_of_a_folder_is_loaded_or_refused(spark, tmp_path):
-    names = ["7/ok é%20.csv", "7/_ventas.csv", "7/.old/a.csv", "_SUCCESS", "7/empty.csv", "7/e.xlsx"]
+    names = ["7/ok é%20.csv", "7/_ventas.csv", "7/.old/a.csv", "_SUCCESS", "7/e.csv", "7/e.xlsx"]
     for number, name in enumerate(names):
         (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "inbox" / name).write_bytes(b"date\n1/1/2025" if number < 3 else b"")

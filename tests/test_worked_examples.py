@@ -64,7 +64,9 @@ RUNS = {
     "shops": _rows("shop_id", (1,), (2,), (3,), (4,)),
     "training_runs": _rows(
         "run_id shop_id run_at winner",
-        *((n, n, datetime(2025, 1, 30), name) for n, name in enumerate(["trend", "other", None], 1)),
+        (1, 1, datetime(2025, 1, 30), "trend"),
+        (2, 2, datetime(2025, 1, 30), "transfer"),
+        (3, 3, datetime(2025, 1, 30), None),
     ),
     "model_metrics": _rows(
         "run_id model_name mae mape",
@@ -338,7 +340,7 @@ def test_a_query_gives_the_values_worked_out_by_hand(results, name):
 
 def test_the_audit_calls_default_exactly_the_shops_on_default_factors(spark, data_dir):
     audited, loaded = (
-        {row.shop_id for row in QUERIES[name](spark, data_dir).where("origin = 'default'").collect()}
+        {row.shop_id for row in QUERIES[name](spark, data_dir).collect() if row.origin == "default"}
         for name in ("saved_index_audit", "load_saved_indices")
     )
     assert audited == loaded != set()
