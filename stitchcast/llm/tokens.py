@@ -3,20 +3,24 @@
 import json
 import os
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 """Ids are stored as little-endian unsigned 32-bit integers, which trainers can map into memory."""
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_MAX_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 128
+_MAX_CHARS_BY_RANK = 100_000
+
+# The pattern by which byte-level BPE splits text before merging.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The bytes that a vocabulary file writes as themselves, and those that can begin white space.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -45,6 +49,22 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def _merges_by_rank(definition: dict, tokenizer: Tokenizer) -> bool:
+    """Whether always forming the token of lowest id gives what the list of merges gives.
+
+    It does if ids rise along that list and every token is the encoding of its own bytes, for then
+    two neighbours that spell a token are always the pair that the list makes it from.
+    """
+    vocabulary, merges = definition["model"]["vocab"], definition["model"]["merges"]
+    made = ["".join(merge).replace(" ", "") for merge in merges]
+    ordinary = set(vocabulary) - {token["content"] for token in definition["added_tokens"]}
+    return (
+        len(ordinary) == 256 + len(made)
+        and all(vocabulary[first] < vocabulary[second] for first, second in pairwise(made))
+        and all(len(tokenizer.model.tokenize(token)) == 1 for token in made)
+    )
+
+
 def _layout(strings: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The borders of the strings in their buffer, and for each place whether a word starts there.
 
@@ -70,7 +90,8 @@ class ByteBpe:
 
     The file is read where this object is made, by default ``byte_bpe_50k.json`` in the folder that
     ``TOKENIZER_DIR`` names. No special tokens are added, and nothing is truncated or padded. Most
-    words of a corpus are repeats, so a task has the library encode each distinct word only once.
+    words of a corpus are repeats, so each distinct word of a batch is encoded only once, and that
+    with the quicker ``tiktoken`` if the vocabulary is one on which the two must agree.
     """
 
     def __init__(self, path: str | None = None) -> None:
@@ -80,15 +101,20 @@ class ByteBpe:
             raise ValueError(f"{path} is not a byte-level BPE that keeps its text as it is.")
         self._definition = json.dumps(definition | {"truncation": None, "padding": None})
         self._tokens = pa.array(_token_bytes(definition), pa.large_binary())
-        self._tokenizer = None
+        self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._is_ranked = _merges_by_rank(definition, Tokenizer.from_str(self._definition))
+        self._by_merges = self._by_rank = None
         self.size = len(self._tokens)
-        added = (len(token["content"].encode()) for token in definition["added_tokens"])
-        self.longest_special = max(added, default=0)
-        self._forget()
+        self.longest_special = max((len(token.encode()) for token in self._specials), default=0)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""
-        return np.array(self._library_ids(text), ID)
+        # The pattern matcher of tiktoken runs out of stack on a million blanks in a row.
+        if self._is_ranked and len(text) <= _MAX_CHARS_BY_RANK:
+            self._by_rank = self._by_rank or self._ranked_encoding()
+            return self._by_rank.encode_to_numpy(text, allowed_special="all").astype(ID)
+        self._by_merges = self._by_merges or Tokenizer.from_str(self._definition)
+        return np.array(self._by_merges.encode(text, add_special_tokens=False).ids, ID)
 
     def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each of many texts."""
@@ -97,7 +123,7 @@ class ByteBpe:
         is_border[text_borders] = True
         word_borders = np.flatnonzero(is_border)
         words = _recut(strings, word_borders).dictionary_encode()
-        ids = self._word_ids(words.dictionary).take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
         borders = ids.offsets.to_numpy()[np.searchsorted(word_borders, text_borders)]
         flat = ids.values.to_numpy()
         return [flat[start:end] for start, end in pairwise(borders.tolist())]
@@ -111,26 +137,10 @@ class ByteBpe:
         """Whether text can be cut before this token."""
         return self._tokens[int(token_id)].as_py()[0] & 0xC0 != 0x80
 
-    def _library_ids(self, text: str) -> list[int]:
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def _word_ids(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        """The ids of distinct words, from a bounded memory of earlier ones where possible."""
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        if is_new.any():
-            new = words.filter(is_new)
-            places[is_new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, new])
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        return self._ids.take(places)
+    def _ranked_encoding(self) -> tiktoken.Encoding:
+        tokens, specials = enumerate(self._tokens.to_pylist()), self._specials
+        ranks = {token: rank for rank, token in tokens if token and rank not in specials.values()}
+        return tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.LargeListArray:
         """Encode words strung together, and tell their ids apart by the tokens' lengths."""
@@ -140,6 +150,6 @@ class ByteBpe:
         # A lone space only seems to start a word, with the first byte of its neighbour.
         is_cut[:-1] |= np.diff(borders) == 1
         strings = _recut(words, borders[is_cut]).to_pylist()
-        ids = np.fromiter(chain.from_iterable(map(self._library_ids, strings)), ID)
+        ids = np.concatenate([np.empty(0, ID), *map(self.encode, strings)])
         ends = np.cumsum(pc.binary_length(self._tokens).to_numpy()[ids])
         return pa.LargeListArray.from_arrays(np.searchsorted(ends, borders, "right"), ids)

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from stitchcast.llm import queries, tokens
+from stitchcast.llm import queries
 from stitchcast.llm.bpe import concatenate, decode_documents, encode_documents, halves
 from stitchcast.llm.tokens import ID, ByteBpe
 from tests.llm.corpus import bag, documents, library_ids, library_tokenizer, odd_rows, table
@@ -29,11 +30,20 @@ def test_encoding_each_distinct_word_once_changes_nothing(bpe, batch):
     assert [ids.tolist() for ids in bpe.encode_all(batch)] == list(map(library_ids, batch))
 
 
-def test_a_full_memory_of_words_starts_afresh(monkeypatch):
-    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 50)
-    bpe = ByteBpe()
-    for text in ("a few plain words", " ", "more plain words", "a few more"):
-        assert bpe.encode_all([text])[0].tolist() == library_ids(text)
+def test_every_script_and_endless_blanks_encode_as_in_the_library(bpe):
+    codes = [code for code in range(0x33500) if not 0xD800 <= code < 0xE000]
+    batch = ["".join(f"{chr(code)}'s" for code in codes[at::50]) for at in range(50)]
+    batch.append(" " * 1_100_000 + "x")
+    assert [ids.tolist() for ids in bpe.encode_all(batch)] == list(map(library_ids, batch))
+
+
+def test_a_vocabulary_whose_ids_ignore_its_merges_follows_the_merges(tmp_path):
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = {token: number for number, token in enumerate([*alphabet, "ab", "bc"])}
+    tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "made_up.json"))
+    assert ByteBpe(str(tmp_path / "made_up.json")).encode("abc").tolist() == [vocabulary["a"], 257]
 
 
 @settings(deadline=None, max_examples=150)
