@@ -162,16 +162,17 @@ def test_every_file_of_a_folder_is_loaded_or_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "table", "kind"),
+    ("query", "table", "endings"),
     [
-        (uploads.read_delimited_uploads, "unreadable_text_files", "delimited"),
-        (uploads.read_workbook_cells, "unreadable_workbooks", "workbook"),
+        (uploads.read_delimited_uploads, "unreadable_text_files", ".csv"),
+        (uploads.read_workbook_cells, "unreadable_workbooks", (".xlsx", ".xls")),
     ],
 )
-def test_the_readers_list_their_unreadable_files(case, store, query, table, kind):
+def test_the_readers_list_their_unreadable_files(case, store, query, table, endings):
     query(case.spark, case.folder, store.root)
+    unreadable = [file for file in case.files if file.status == "unreadable"]
     assert {row.upload_id for row in store.read(table).collect() if row.reason} == {
-        file.upload_id for file in case.files if (file.kind, file.status) == (kind, "unreadable")
+        file.upload_id for file in unreadable if file.file_name.lower().endswith(endings)
     }
 
 
