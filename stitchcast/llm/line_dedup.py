@@ -88,7 +88,7 @@ class LineIndex:
 
     def runs(self) -> list[DataFrame]:
         """The live runs of (``line_hash``, ``keeper``), youngest first. No hash is in two."""
-        return [self._run(*run) for run in live_runs(len(self._batches), self._fan_in)]
+        return [self._read(self._path(*run)) for run in live_runs(len(self._batches), self._fan_in)]
 
     def add(self, sightings: DataFrame) -> None:
         """Add the :func:`line_sightings` of a batch of new documents. They are read twice."""
@@ -103,11 +103,7 @@ class LineIndex:
         fresh = self._read(f"{folder}/fresh")
 
         if number % self._fan_in == 0:
-            young = set(live_runs(number - 1, self._fan_in)) - set(live_runs(number, self._fan_in))
-            merged = fresh
-            for run in sorted(young):
-                merged = merged.unionByName(self._run(*run))
-            write_bucketed(merged, f"{folder}/merged", "line_hash", self._buckets)
+            self._compact(number, folder)
 
         kept = never_broadcast(fresh.selectExpr("line_hash AS kept_hash", "keeper"))
         (is_kept,) = exprs("line_hash = kept_hash AND row_key.doc_id <=> keeper")
@@ -126,8 +122,15 @@ class LineIndex:
         )
         return common.groupBy("row_key").agg(*exprs("collect_set(line_no) AS dropped"))
 
-    def _run(self, number: int, kind: str) -> DataFrame:
-        return self._read(f"{self._batches[number]}/{kind}")
+    def _compact(self, number: int, folder: str) -> None:
+        """Merge a batch's own run and those that it retires into one sorted file per bucket."""
+        retired = set(live_runs(number - 1, self._fan_in)) - set(live_runs(number, self._fan_in))
+        paths = [f"{folder}/fresh", *(self._path(*run) for run in sorted(retired))]
+        entries = self._spark.read.schema(_RUN).parquet(*paths)
+        write_bucketed(entries, f"{folder}/merged", "line_hash", self._buckets)
+
+    def _path(self, number: int, kind: str) -> str:
+        return f"{self._batches[number]}/{kind}"
 
     def _read(self, folder: str) -> DataFrame:
         return read_bucketed(self._spark, folder, _RUN, "line_hash", self._buckets)

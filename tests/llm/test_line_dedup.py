@@ -73,6 +73,8 @@ def test_an_index_goes_on_where_it_was_left(spark, tmp_path):
 
     index = LineIndex(spark, str(tmp_path))
     assert [run.count() for run in index.runs()] == [1, 5]
+    buckets = [name.rpartition("_")[2] for name in index.runs()[1].inputFiles()]
+    assert len(buckets) == len(set(buckets)) <= 3
     cleaned = without_lines(documents(spark, rows), index.dropped_lines())
     assert bag(cleaned, "doc_id", "n_dropped") == Counter(enumerate([0, 1, 1, 1, 1]))
     assert index.dropped_lines(min_docs=6).isEmpty()
