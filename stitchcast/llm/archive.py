@@ -62,7 +62,7 @@ def archive_records(records: DataFrame, folder: str) -> None:
 def _page_heads(captures: DataFrame, captured_at: datetime) -> DataFrame:
     date = literal(captured_at.strftime("%Y-%m-%dT%H:%M:%SZ"))
     http = {"Content-Type": "'text/html; charset=utf-8'", "Content-Length": "n_bytes"}
-    reference = {
+    of_revisits = {
         "WARC-Profile": literal(_REVISIT_PROFILE),
         "WARC-Refers-To": "original.record_id",
         "WARC-Refers-To-Target-URI": "original.uri",
@@ -76,7 +76,7 @@ def _page_heads(captures: DataFrame, captured_at: datetime) -> DataFrame:
         "WARC-Target-URI": "uri",
         "WARC-Payload-Digest": "concat('sha1:', digest)",
         "Page-ID": "page_id",
-        **{name: f"IF(is_response, NULL, {value})" for name, value in reference.items()},
+        **{name: f"IF(is_response, NULL, {value})" for name, value in of_revisits.items()},
         "Content-Type": "'application/http; msgtype=response'",
         "Content-Length": "octet_length(http) + IF(is_response, n_bytes, 0)",
     }

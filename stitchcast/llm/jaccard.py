@@ -23,7 +23,6 @@ from stitchcast.llm.tiles import LINKS, SEATS, Tile, map_tiles, seat_in_tiles
 from stitchcast.partitioning import never_broadcast, top_rows
 from stitchcast.scratch import materialize
 
-_MAX_BANDS = 32
 _BAND_BITS = 56
 _VALUES_PER_LOOK = 16
 _SHINGLES_PER_BLOCK = 4096
@@ -35,13 +34,15 @@ class JaccardJoin:
     """Two texts link if their n-grams of ``n_words`` words are ``threshold`` similar or more.
 
     No pair below the threshold is linked. One right at it is lost with a probability of the order
-    of ``tolerance``, and one above it far less often. ``block_rows`` bounds what a task compares at
-    once, and does not change the result.
+    of ``tolerance``, and one above it far less often. A larger ``max_bands`` allows longer bands,
+    which cost more per text but let fewer texts meet over mere boilerplate. ``block_rows`` bounds
+    what a task compares at once, and does not change the result.
     """
 
     n_words: int = 5
     threshold: float = 0.8
     tolerance: float = 1e-6
+    max_bands: int = 32
     block_rows: int = 1024
     seed: int = 0
 
@@ -81,20 +82,21 @@ class BayesianMinHash:
     under ``tolerance``. A band is one 64-bit number: its own number, then its shortened values.
     """
 
-    def __init__(self, threshold: float, tolerance: float, seed: int) -> None:
+    def __init__(self, join: JaccardJoin) -> None:
+        threshold, tolerance = join.threshold, join.tolerance
         if not (0 < threshold <= 1 and 0 < tolerance < 1):
             raise ValueError("threshold and tolerance must lie between 0 and 1.")
         for rows in range(7, 0, -1):
             miss = max(1 - threshold**rows, tolerance)
             bands = math.ceil(math.log(tolerance) / math.log(miss))
-            if bands <= _MAX_BANDS:
+            if bands <= join.max_bands:
                 break
         if bands >= 2 ** (63 - _BAND_BITS):
             raise ValueError("The threshold is too low for this tolerance.")
         bits = min(16, _BAND_BITS // rows)
         self._mask, self._shifts = 2**bits - 1, bits * np.arange(rows)
         self._band_numbers = np.arange(bands) << _BAND_BITS
-        random = np.random.default_rng(seed)
+        random = np.random.default_rng(join.seed)
         self._multipliers = random.integers(2**32, size=(bands * rows, 1), dtype=np.uint32) | 1
 
         looks = [*range(_VALUES_PER_LOOK, bands * rows, _VALUES_PER_LOOK), bands * rows]
@@ -179,7 +181,7 @@ def _verify(seats: DataFrame, threshold: float, n_words: int) -> DataFrame:
 
 
 def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
-    minhash = BayesianMinHash(join.threshold, join.tolerance, join.seed)
+    minhash = BayesianMinHash(join)
     sketches = materialize(_sketch(documents, minhash, join.n_words))
     facts = ("count(*) AS n_copies", "min(row_key.doc_id) AS first_id", "min(row_key) AS row_key")
     shared = ("first(n_values) AS n_values", "first(buckets) AS buckets")

@@ -43,7 +43,8 @@ def _corpus():
 
 
 @pytest.mark.parametrize(
-    "join", [JaccardJoin(), JaccardJoin(block_rows=7), JaccardJoin(n_words=2, threshold=0.4)]
+    "join",
+    [JaccardJoin(), JaccardJoin(block_rows=7, max_bands=64), JaccardJoin(n_words=2, threshold=0.4)],
 )
 def test_classes_and_links_are_those_of_all_pairs(spark, join):
     rows = _corpus()
@@ -75,7 +76,7 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
 
 @pytest.mark.parametrize(("n_shared", "n_surviving"), [(800, 300), (300, 0)])
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(n_shared, n_surviving):
-    minhash, own = BayesianMinHash(0.8, 1e-6, 0), (1000 - n_shared) // 2
+    minhash, own = BayesianMinHash(JaccardJoin()), (1000 - n_shared) // 2
     unions = np.random.default_rng(5).integers(2**64, size=(300, 1000), dtype=np.uint64)
     signatures = np.stack([*map(minhash.signature, [*unions[:, own:], *unions[:, :-own]])])
     assert len(minhash.survivors(signatures, np.arange(300), np.arange(300, 600))) == n_surviving
