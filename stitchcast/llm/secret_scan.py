@@ -100,8 +100,9 @@ def find_secrets(
         candidates = search(trigram_index(documents) if index is None else index, selective)
         rows = rows.join(never_broadcast(candidates), "row_key", "left")
 
+    # A null flag would not keep Spark from evaluating the pattern beside it.
     by_rule = [
-        _spans(rule, rank, name if name in selective else "true")
+        _spans(rule, rank, f"{name} IS TRUE" if name in selective else "true")
         for rank, (rule, name) in enumerate(zip(rules, queries, strict=True))
     ]
     ordered = f"sort_array(concat({', '.join(by_rule)}))"
