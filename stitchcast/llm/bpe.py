@@ -9,6 +9,7 @@ whole text.
 """
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from stitchcast.partitioning import spread
 # The word splitter looks at most four characters, of four bytes each, to either side.
 _CONTEXT_BYTES = 16
 
+_RESULTS = {"ids": pa.binary(), "text": pa.string()}
+
 
 def halves(text: str, leaf_chars: int) -> Iterator[str]:
     """The leaves of a text that is halved until no part is longer than ``leaf_chars``."""
@@ -61,18 +64,22 @@ def concatenate(bpe: ByteBpe, leaves: list[np.ndarray]) -> np.ndarray:
     return join_ids(bpe, concatenate(bpe, leaves[:middle]), concatenate(bpe, leaves[middle:]))
 
 
-def _encode_rows(texts: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Turn the last column, a text, into ``ids``."""
+def _results(bpe: ByteBpe, ids: np.ndarray, decode: bool) -> tuple:
+    return (ids.tobytes(), bpe.decode(ids) if decode else None)
+
+
+def _encode_rows(texts: DataFrame, bpe: ByteBpe, decode: bool) -> DataFrame:
+    """Turn the last column, a text, into the columns of ``_RESULTS``."""
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in in_batches(rows):
             for row, ids in zip(batch, bpe.encode_all([row.text for row in batch]), strict=True):
-                yield *row[:-1], ids.tobytes()
+                yield *row[:-1], *_results(bpe, ids, decode)
 
-    return map_rows(texts, encode, {**types_of(texts, *texts.columns[:-1]), "ids": pa.binary()})
+    return map_rows(texts, encode, {**types_of(texts, *texts.columns[:-1]), **_RESULTS})
 
 
-def _encode_trees(texts: DataFrame, bpe: ByteBpe, leaf_chars: int) -> DataFrame:
+def _encode_trees(texts: DataFrame, bpe: ByteBpe, leaf_chars: int, decode: bool) -> DataFrame:
     """Spread, encode and join the leaves. Repeated rows are counted and share one tree."""
 
     def split(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -80,23 +87,26 @@ def _encode_trees(texts: DataFrame, bpe: ByteBpe, leaf_chars: int) -> DataFrame:
             yield from ((doc_id, tree, *leaf) for leaf in enumerate(halves(text, leaf_chars)))
 
     def join(leaves: list[tuple]) -> Iterator[tuple]:
-        ids = concatenate(bpe, [np.frombuffer(leaf.ids, ID) for leaf in leaves]).tobytes()
-        return ((leaves[0].doc_id, ids) for _ in range(leaves[0].n_copies))
+        ids = concatenate(bpe, [np.frombuffer(leaf.ids, ID) for leaf in leaves])
+        return repeat((leaves[0].doc_id, *_results(bpe, ids, decode)), leaves[0].n_copies)
 
     id_type = types_of(texts, "doc_id")
     columns = {**id_type, "tree": pa.int64(), "leaf_no": pa.int32(), "text": pa.string()}
     leaves = map_rows(texts.selectExpr("doc_id", "xxhash64(text) AS tree", "text"), split, columns)
     place = ["doc_id", "tree", "leaf_no"]
     distinct = spread(leaves, place).groupBy(*columns).agg(F.count("*").alias("n_copies"))
-    encoded = _encode_rows(distinct.select(*place, "n_copies", "text"), bpe)
-    return map_groups(encoded, ["doc_id", "tree"], "leaf_no", join, {**id_type, "ids": pa.binary()})
+    encoded = _encode_rows(distinct.select(*place, "n_copies", "text"), bpe, decode=False)
+    return map_groups(encoded, ["doc_id", "tree"], "leaf_no", join, {**id_type, **_RESULTS})
 
 
-def encode_documents(documents: DataFrame, bpe: ByteBpe, *, leaf_chars: int = 16_384) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, bpe: ByteBpe, *, leaf_chars: int = 16_384, decode: bool = False
+) -> DataFrame:
     """The ``doc_id``, ``ids`` and ``n_tokens`` of every whole ``text``.
 
     ``ids`` is binary: little-endian unsigned 32-bit integers. A text of up to ``leaf_chars``
     characters is a single leaf and is not shuffled. The result does not depend on that size.
+    ``decode`` adds the ``text`` of :func:`decode_documents` without a second worker per task.
 
     A null or empty text has no ids. Every row gives one row, null and repeated ids included, no
     rows give no rows, and other columns are ignored.
@@ -105,10 +115,11 @@ def encode_documents(documents: DataFrame, bpe: ByteBpe, *, leaf_chars: int = 16
         raise ValueError("leaf_chars must be at least 1.")
     texts = documents.selectExpr("doc_id", f"{TEXT} AS text")
     is_leaf = F.length("text") <= leaf_chars
-    encoded = _encode_rows(texts.where(is_leaf), bpe).unionByName(
-        _encode_trees(texts.where(~is_leaf), bpe, leaf_chars)
+    encoded = _encode_rows(texts.where(is_leaf), bpe, decode).unionByName(
+        _encode_trees(texts.where(~is_leaf), bpe, leaf_chars, decode)
     )
-    return encoded.selectExpr("*", f"length(ids) div {ID.itemsize} AS n_tokens")
+    counted = encoded.selectExpr("doc_id", "ids", f"length(ids) div {ID.itemsize} n_tokens", "text")
+    return counted if decode else counted.drop("text")
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:

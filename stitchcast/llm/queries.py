@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stitchcast.functions.expressions import literals
 from stitchcast.llm import warc
 from stitchcast.llm.archive import archive_pages, read_archive
-from stitchcast.llm.bpe import decode_documents, encode_documents
+from stitchcast.llm.bpe import encode_documents
 from stitchcast.llm.cap_filters import embedding_classes
 from stitchcast.llm.html_text import extract_main_text
 from stitchcast.llm.jaccard import jaccard_classes
@@ -73,8 +73,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of its ids and of the text."""
-    bpe = ByteBpe()
-    return decode_documents(encode_documents(read_corpus(spark, data_dir), bpe), bpe).selectExpr(
+    return encode_documents(read_corpus(spark, data_dir), ByteBpe(), decode=True).selectExpr(
         "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 

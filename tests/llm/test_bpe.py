@@ -67,11 +67,12 @@ def test_any_ids_decode_as_in_the_library(bpe, ids):
     assert bpe.decode(np.array(ids, ID)) == expected
 
 
+@pytest.mark.parametrize("decode", [False, True])
 @pytest.mark.parametrize("leaf_chars", [300, 16_384])
-def test_odd_rows_make_the_round_trip(spark, bpe, leaf_chars):
+def test_odd_rows_make_the_round_trip(spark, bpe, leaf_chars, decode):
     rows = odd_rows()
-    encoded = encode_documents(documents(spark, rows), bpe, leaf_chars=leaf_chars)
-    assert bag(decode_documents(encoded, bpe)) == Counter(
+    encoded = encode_documents(documents(spark, rows), bpe, leaf_chars=leaf_chars, decode=decode)
+    assert bag(encoded if decode else decode_documents(encoded, bpe)) == Counter(
         (doc_id, _packed(text), len(library_ids(text)), text or "") for doc_id, text in rows
     )
 
