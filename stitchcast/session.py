@@ -20,6 +20,7 @@ _LOCAL_DEFAULTS = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
 }
 
 
