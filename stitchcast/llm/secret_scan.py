@@ -40,9 +40,15 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]{32,}"),
 )
 
+# A key runs to its closing line, whatever escapes, indents or headers lie between. Without that
+# line, it runs as far as rows of base 64 follow. Possessive loops keep both searches linear.
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_OFF_KEY = r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{20,}+)*+[A-Za-z0-9+/=\r\n]*"
+
 # The published shapes of some widespread credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*"),
+    Rule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"(?i)\bbearer +([A-Za-z0-9._~+/-]+=*)", group=1, min_chars=24),
     Rule("url_password", r"://[^\s/:@]+:([^\s/:@]+)(?=@)", group=1),
