@@ -45,24 +45,36 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# ARIA roles, and words in classes and ids, by which the parts around an article name themselves.
+# ARIA roles, and words in attributes, by which the parts around an article name themselves.
+_NAMING_ATTRIBUTES = ("class", "id", "aria-label", "itemprop")
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+_READER_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+_FURNITURE_WORDS = _READER_WORDS | frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies copyright "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related share sidebar social sponsor sponsored subscribe widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry post story".split())
-_READER_WORDS = frozenset("comment comments replies".split())
+
+# Headings above reader comments in English, French, German and Spanish. The bare word can also
+# head a part of an article, which a count or an invitation cannot.
+_COMMENTS = "(?:comments?|replies|commentaires?|kommentare?|comentarios?)"
+_READER_HEADING = re.compile(
+    rf"(?P<bare>{_COMMENTS}):?|(?:\d+|readers?'?) {_COMMENTS}(?: (?:on|to) .*)?:?"
+    rf"|{_COMMENTS} ?\(\d+\)|(?:add|leave|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CHARS_PER_FEED = 1 << 20
 
+# A full paragraph. Longer lines count no more, or they would make ordinary ones look sparse.
+_FULL_RATIO = 300
+
 
 @dataclass(eq=False)
 class _Element:
@@ -78,6 +90,7 @@ class _Element:
     seems_furniture: bool = False
     seems_content: bool = False
     holds_title: bool = False
+    reader_heading: str = ""
     n_chars: int = 0
     n_lines: int = 0
 
@@ -100,6 +113,7 @@ class _Blocks(HTMLParser):
         self.elements, self.lines = [root], []
         self._open, self._n_open = [root], Counter()
         self._fragments, self._n_tags, self._after_break = [], 0, False
+        self._title_parent = None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
@@ -144,7 +158,7 @@ class _Blocks(HTMLParser):
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or is_hidden
 
-        label = f"{element.style_class} {attrs.get('id', '')}"
+        label = " ".join(filter(None, map(attrs.get, _NAMING_ATTRIBUTES)))
         names = {word.lower() for word in _NAME_WORD.findall(label)}
         element.seems_content = bool(names & _CONTENT_WORDS) and not names & _READER_WORDS
         own_title = {"header"} if parent.article or element.seems_content else set()
@@ -153,6 +167,12 @@ class _Blocks(HTMLParser):
         is_named = bool((names - own_title) & _FURNITURE_WORDS)
         element.seems_furniture = tag == "form" or (is_named and tag not in ("html", "body"))
 
+        if tag == "h1":
+            self._title_parent = parent
+        if tag in _HEADINGS and tag <= parent.reader_heading:
+            parent.reader_heading = ""
+        element.seems_furniture |= bool(parent.reader_heading)
+
         self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
@@ -171,8 +191,17 @@ class _Blocks(HTMLParser):
             block.n_lines += 1
             self.lines.append((block, self._fragments, self._n_tags))
             self._n_tags = 0
+            if block.tag in _HEADINGS and self._announces_readers(block):
+                block.is_furniture, block.parent.reader_heading = True, block.tag
         self._fragments = []
 
+    def _announces_readers(self, heading: _Element) -> bool:
+        """Whether reader comments follow this heading, up to the next one of its rank."""
+        text = " ".join("".join(text for _, text in self._fragments).split())
+        match = heading.tag != "h1" and _READER_HEADING.fullmatch(text)
+        is_in_story = heading.article or heading.parent is self._title_parent
+        return bool(match) and not (match["bare"] and is_in_story)
+
 
 def _settle(elements: list[_Element]) -> None:
     """Find each element's region, and whether it is furniture, now that all sizes are known.
@@ -233,13 +262,17 @@ def _make(region: _Element) -> tuple:
 def _content_regions(lines: list[_Line], dense: np.ndarray, min_share: float) -> set[_Element]:
     """The regions with enough of the dense text, and their siblings of the same make.
 
-    If some are articles, only those count.
+    If some are articles, only those count. An article with dense text and a title needs no share,
+    and leaves room only for articles of its own make, however much is written around it.
     """
     weights = Counter()
     for line in compress(lines, dense):
         weights[line.block.region] += len(line.text)
     least = min_share * max(weights.values(), default=0)
     regions = {region for region, weight in weights.items() if weight >= least}
+    if titled := {region for region in weights if region.article and region.holds_title}:
+        makes = set(map(_make, titled))
+        return titled | {region for region in regions if _make(region) in makes}
     makes = {_make(region) for region in regions if region.style_class or region.tag == "section"}
     siblings = {line.block.region for line in lines if _make(line.block.region) in makes}
     return {region for region in regions if region.article} or regions | siblings
@@ -263,7 +296,8 @@ def main_text(html: str, sigma: float = 1.0, min_share: float = 0.25) -> str:
         return ""
     ratios = np.array([line.ratio for line in lines])
     # The minimum keeps a footer from borrowing the density of the paragraph above it.
-    dense = upper_cluster(np.sqrt(np.minimum(ratios, gaussian_smooth(ratios, sigma))))
+    density = np.minimum(ratios, gaussian_smooth(ratios, sigma)).clip(max=_FULL_RATIO)
+    dense = upper_cluster(np.sqrt(density))
     regions = _content_regions(lines, dense, min_share)
 
     kept, next_is_kept, verdicts = [], False, dict.fromkeys(regions, True)

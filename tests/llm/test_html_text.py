@@ -36,6 +36,11 @@ LAYOUTS = {
     "breaks": "<table><td>Home<td>{}<br><br>{}<br> <br/>{}<br><br>{}<br><br>{}".format(*BLOCKS),
     "tagged": f'<article class="tag-social">{STORY}</article><div id="post-comments">{OTHER}</div>',
     "divs": "<div><div>{}</div><div>{}</div><div>{}</div><div>{}</div>{}</div>Top".format(*BLOCKS),
+    "outweighed": f"<article>{STORY}</article><div>{f'<p>{OTHER}' * 9}</div>",
+    "reader articles": f"<article>{STORY}</article><div><article><p>{OTHER}</article></div>",
+    "announced": f"<div>{STORY}</div><div><h2>Kommentare</h2><h3>Ada</h3><p>{OTHER}</div>",
+    "counted": f"<article>{STORY}<h3>2 comments</h3><ol><li>{OTHER}<li>{OTHER}</ol></article>",
+    "labelled": f'<div>{STORY}<p itemprop="comment">{OTHER}<p aria-label="Advert">{OTHER}</div>',
 }
 
 
@@ -44,6 +49,17 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+def test_a_part_of_the_article_may_be_headed_comments():
+    for tag in ("article", "div"):
+        page = f"<{tag}>{STORY}<h2>Comments</h2><p>{OTHER}</{tag}>"
+        assert main_text(page).split("\n") == [*BLOCKS, "Comments", OTHER]
+
+
+def test_the_article_goes_on_after_reader_comments():
+    page = f"<article>{STORY}<h2>Comments (1)</h2><p>First!<h2>Update</h2><p>{OTHER}</article>"
+    assert main_text(page).split("\n") == [*BLOCKS, "Update", OTHER]
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> a&amp;b\n\t&lt;i&gt;&nbsp;<b>&#233;</b>t<a href=x>&#xE9;</a><br>c </p>"
     assert main_text(page) == "a&b <i> été c"
