@@ -7,7 +7,7 @@ pairs that last get their texts, and their similarity is computed exactly.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import exprs
 from stitchcast.llm.columns import ROW_KEY, TEXT, carry, release
-from stitchcast.llm.components import with_classes
+from stitchcast.llm.components import component_roots, with_classes
 from stitchcast.llm.mapping import map_rows, types_of
-from stitchcast.llm.tiles import LINKS, SEATS, Tile, map_tiles, seat_in_tiles
+from stitchcast.llm.tiles import LINKS, SEATS, Tile, map_tiles, seat_in_tiles, seat_in_trial
 from stitchcast.partitioning import never_broadcast, top_rows
 from stitchcast.scratch import materialize
 
@@ -144,11 +144,13 @@ def _sketch(documents: DataFrame, minhash: BayesianMinHash, n_words: int) -> Dat
     return map_rows(texts, sketch, {**types_of(texts, "row_key"), **added})
 
 
-def _prune(seats: DataFrame, minhash: BayesianMinHash) -> DataFrame:
+def _prune(
+    seats: DataFrame, minhash: BayesianMinHash, pairs: Callable[[Tile], np.ndarray]
+) -> DataFrame:
     """The seats with a surviving pair. Those on the left list their ``partners`` as a bitmap."""
 
     def prune(tile: Tile) -> Iterator[tuple]:
-        is_own = tile.own_pairs()
+        is_own = pairs(tile)
         rows, columns = np.nonzero(is_own)
         signatures = np.stack([member.buckets for member in tile.members])
         alive = minhash.survivors(signatures, tile.left[rows], tile.right[columns])
@@ -180,25 +182,57 @@ def _verify(seats: DataFrame, threshold: float, n_words: int) -> DataFrame:
     return map_tiles(seats, verify, LINKS)
 
 
-def _classify(documents: DataFrame, join: JaccardJoin) -> DataFrame:
-    minhash = BayesianMinHash(join)
-    sketches = materialize(_sketch(documents, minhash, join.n_words))
-    facts = ("count(*) AS n_copies", "min(row_key.doc_id) AS first_id", "min(row_key) AS row_key")
-    shared = ("first(n_values) AS n_values", "first(buckets) AS buckets")
-    with_words = sketches.where("node IS NOT NULL")
-    nodes = materialize(with_words.groupBy("node").agg(*exprs(*facts, *shared)))
-
-    survivors = materialize(_prune(seat_in_tiles(nodes, join.block_rows), minhash))
-    wanted = nodes.join(never_broadcast(survivors), "node", "left_semi").select("node", "row_key")
-    texts = (
-        documents.selectExpr(f"{ROW_KEY} AS row_key", "text")
-        .join(wanted.hint("shuffle_hash"), "row_key")
-        .selectExpr("node", f"{TEXT} AS text")
-        .dropDuplicates(["node"])
-    )
-    links = _verify(survivors.join(never_broadcast(texts), "node"), join.threshold, join.n_words)
-    rows = sketches.selectExpr("row_key.doc_id AS id", "row_key", "node")
-    return with_classes(rows, nodes, links)
+class _Corpus:
+    """Sketched documents, with one node for all that have the same set of n-grams."""
+
+    def __init__(self, documents: DataFrame, join: JaccardJoin) -> None:
+        self._documents, self._join, self._minhash = documents, join, BayesianMinHash(join)
+        self._sketches = materialize(_sketch(documents, self._minhash, join.n_words))
+        facts = exprs(
+            "count(*) AS n_copies",
+            "min(row_key.doc_id) AS first_id",
+            "min(row_key) AS row_key",
+            "first(n_values) AS n_values",
+            "first(buckets) AS buckets",
+        )
+        with_words = self._sketches.where("node IS NOT NULL")
+        self._nodes = materialize(with_words.groupBy("node").agg(*facts))
+
+    def all_links(self) -> DataFrame:
+        """Every link, counted once at each of its ends."""
+        return self._links(self._survivors(self._nodes))
+
+    def connecting_links(self) -> DataFrame:
+        """Enough links to give the same classes, without most of those inside large groups."""
+        seats = seat_in_trial(self._nodes, self._join.block_rows)
+        tried = materialize(_prune(seats, self._minhash, Tile.all_pairs))
+        if tried.isEmpty():
+            return self.all_links()
+        roots = component_roots(self._links(tried))
+        camps = roots.selectExpr("explode(array(node, root)) AS node", "root AS camp").distinct()
+        nodes = materialize(self._nodes.join(never_broadcast(camps), "node", "left"))
+        known = camps.selectExpr("node", "camp AS other", "1L AS n_links")
+        return self._links(self._survivors(nodes)).unionByName(known)
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        """Each row's ``id``, ``row_key`` and ``node``, with what :func:`with_classes` adds."""
+        rows = self._sketches.selectExpr("row_key.doc_id AS id", "row_key", "node")
+        return with_classes(rows, self._nodes, links)
+
+    def _survivors(self, nodes: DataFrame) -> DataFrame:
+        seats = seat_in_tiles(nodes, self._join.block_rows)
+        return materialize(_prune(seats, self._minhash, Tile.own_pairs))
+
+    def _links(self, survivors: DataFrame) -> DataFrame:
+        wanted = self._nodes.join(never_broadcast(survivors), "node", "left_semi")
+        texts = (
+            self._documents.selectExpr(f"{ROW_KEY} AS row_key", "text")
+            .join(wanted.select("node", "row_key").hint("shuffle_hash"), "row_key")
+            .selectExpr("node", f"{TEXT} AS text")
+            .dropDuplicates(["node"])
+        )
+        seats = survivors.join(never_broadcast(texts), "node")
+        return _verify(seats, self._join.threshold, self._join.n_words)
 
 
 def jaccard_classes(documents: DataFrame, join: JaccardJoin = _DEFAULT_JOIN) -> DataFrame:
@@ -212,16 +246,19 @@ def jaccard_classes(documents: DataFrame, join: JaccardJoin = _DEFAULT_JOIN) ->
     with its twin. A null id is never a ``class_id`` unless its class has no other. No rows give no
     rows, and other columns are ignored.
     """
-    return _classify(documents, join).selectExpr("id AS doc_id", "class_id", "n_links")
+    corpus = _Corpus(documents, join)
+    return corpus.classes(corpus.all_links()).selectExpr("id AS doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = _DEFAULT_JOIN) -> DataFrame:
     """Exactly one row of each class of :func:`jaccard_classes`, with all its columns as they were.
 
     The smallest ``doc_id`` stays, and ties go by a hash of the row. Here the texts without words,
-    null ones included, count as one more class, in which a null id comes first.
+    null ones included, count as one more class, in which a null id comes first. No links are
+    counted, so the texts of a large group are not compared any further once they are connected.
     """
-    firsts = _classify(documents, join).where("id <=> class_id")
+    corpus = _Corpus(documents, join)
+    firsts = corpus.classes(corpus.connecting_links()).where("id <=> class_id")
     chosen = firsts.groupBy(*exprs("coalesce(root, node)")).agg(*exprs("min(row_key) AS row_key"))
     staying = chosen.select("row_key").hint("shuffle_hash")
     rows = carry(documents, row_key=ROW_KEY).join(staying, "row_key", "left_semi")

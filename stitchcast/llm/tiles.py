@@ -4,6 +4,9 @@ A bucket of any size is cut into blocks of bounded size, and each pair of blocks
 one task compares as a matrix. Two items that share several buckets belong to the smallest of them,
 so every pair is looked at once. A tile reports one row per linked item: its number of links there,
 and the smallest item that it reaches.
+
+Where only the classes matter, a *trial* comes first: it compares within the blocks of crowded
+buckets alone. The items that it connects form a *camp*, whose blocks need not face one another.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from stitchcast.functions.expressions import exprs
 from stitchcast.llm.mapping import Columns, map_groups
-from stitchcast.partitioning import never_broadcast, with_group_facts
+from stitchcast.partitioning import never_broadcast, top_rows, with_group_facts
 from stitchcast.settings import Keys
 
 SEATS = {"bucket": pa.int64(), "tile": pa.int64(), "side": pa.int32(), "node": pa.binary()}
@@ -22,6 +25,72 @@ LINKS = {"node": pa.binary(), "other": pa.binary(), "n_links": pa.int64()}
 
 _VALUES_PER_BLOCK = 1 << 20
 _VALUES_PER_PRODUCT = 2048
+_TRIAL_SEATS = 2
+
+
+def _blocks_needed(block_rows: int, among: str = "true") -> str:
+    n_nodes, n_values = f"count_if({among})", f"sum(IF({among}, n_values, 0))"
+    needed = f"ceil(greatest({n_nodes} / {int(block_rows)}, {n_values} / {_VALUES_PER_BLOCK}))"
+    return f"least({n_nodes}, {needed})"
+
+
+def _postings(nodes: DataFrame, *columns: str) -> DataFrame:
+    return nodes.selectExpr(*columns, "explode(buckets) AS bucket", "node", "n_values")
+
+
+def _plain_blocks(nodes: DataFrame, block_rows: int, scope: Keys) -> DataFrame:
+    """Each node's ``block`` among the ``n_blocks`` of every bucket that it shares."""
+    facts = {"n_nodes": "count(*)", "n_blocks": _blocks_needed(block_rows)}
+    members = with_group_facts(
+        _postings(nodes, *scope), [*scope, "bucket"], facts, spread_by="node", having="n_nodes > 1"
+    )
+    block = "pmod(xxhash64(node), n_blocks) AS block"
+    return members.selectExpr("*", block, "0L AS camp_start", "0L AS camp_blocks")
+
+
+def _camp_blocks(nodes: DataFrame, block_rows: int, scope: Keys) -> DataFrame:
+    """Likewise, but a camp that overflows a block has its own ``camp_blocks`` from ``camp_start``.
+
+    They are numbered after the mixed blocks, which hold all other nodes of the bucket.
+    """
+    keys, postings = [*scope, "bucket"], _postings(nodes, *scope, "camp")
+    needed = _blocks_needed(block_rows)
+    own = {"camp_blocks": f"IF({needed} > 1, {needed}, 0)"}
+    camped = postings.where("camp IS NOT NULL")
+    sized = with_group_facts(camped, [*keys, "camp"], own, spread_by="node").unionByName(
+        postings.where("camp IS NULL").selectExpr("*", "0L AS camp_blocks")
+    )
+    facts = {
+        "n_nodes": "count(*)",
+        "n_mixed": _blocks_needed(block_rows, "camp_blocks = 0"),
+        "camps": "collect_set(IF(camp_blocks > 0, struct(hex(camp) id, camp_blocks n), NULL))",
+    }
+    earlier = "aggregate(camps, n_mixed, (total, it) -> total + IF(it.id < hex(camp), it.n, 0))"
+    within = "pmod(xxhash64(node), IF(camp_blocks > 0, camp_blocks, n_mixed))"
+    return (
+        with_group_facts(sized, keys, facts, spread_by="node", having="n_nodes > 1")
+        .selectExpr(
+            "*",
+            "aggregate(camps, n_mixed, (total, it) -> total + it.n) AS n_blocks",
+            f"IF(camp_blocks > 0, {earlier}, 0) AS camp_start",
+        )
+        .selectExpr("*", f"camp_start + {within} AS block")
+    )
+
+
+def seat_in_trial(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """Seat the nodes of crowded buckets in two tiles each, however large the crowd.
+
+    Every bucket is cut into blocks differently, so the blocks overlap and their links join up.
+    """
+    blocks, is_crowded = {"n_blocks": _blocks_needed(block_rows)}, f"n_blocks > {_TRIAL_SEATS}"
+    members = with_group_facts(
+        _postings(nodes), ["bucket"], blocks, spread_by="node", having=is_crowded
+    )
+    seats = top_rows(members, ["node"], "bucket", _TRIAL_SEATS).selectExpr(
+        "bucket", "pmod(xxhash64(node, bucket), n_blocks) AS tile", "0 AS side", "node"
+    )
+    return seats.join(never_broadcast(nodes), "node")
 
 
 def seat_in_tiles(nodes: DataFrame, block_rows: int, scope: Keys = ()) -> DataFrame:
@@ -30,20 +99,16 @@ def seat_in_tiles(nodes: DataFrame, block_rows: int, scope: Keys = ()) -> DataFr
     A ``node`` has an array of ``buckets``, and ``n_values`` that a task must hold to compare it.
     Only nodes with equal ``scope`` columns meet. A block has up to about ``block_rows`` nodes and a
     million values. Of tiles with the very same nodes, only that of the smallest bucket is needed.
+    If there is a column ``camp``, nodes with the same value in it may never meet; all others do.
     """
     keys = [*scope, "bucket"]
-    needed = f"ceil(greatest(count(*) / {int(block_rows)}, sum(n_values) / {_VALUES_PER_BLOCK}))"
-    members = with_group_facts(
-        nodes.selectExpr(*scope, "explode(buckets) AS bucket", "node", "n_values"),
-        keys,
-        {"n_nodes": "count(*)", "n_blocks": f"least(count(*), {needed})"},
-        spread_by="node",
-        having="n_nodes > 1",
-    )
+    members = (_camp_blocks if "camp" in nodes.columns else _plain_blocks)(nodes, block_rows, scope)
     tiles = (
-        members.groupBy(*keys, "n_blocks", *exprs("pmod(xxhash64(node), n_blocks) AS block"))
+        members.where("n_blocks > camp_blocks")
+        .groupBy(*keys, "n_blocks", "camp_start", "camp_blocks", "block")
         .agg(*exprs("sort_array(collect_list(node)) AS nodes"))
-        .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS facing")
+        .selectExpr("*", "explode(sequence(0, n_blocks - camp_blocks - 1)) AS turn")
+        .selectExpr("*", "IF(turn < camp_start, turn, turn + camp_blocks) AS facing")
         .groupBy(*keys, *exprs("least(block, facing)", "greatest(block, facing)"))
         .agg(*exprs("sort_array(collect_list(nodes)) AS sides"))
         .groupBy("sides")
@@ -83,11 +148,15 @@ class Tile:
             counts += (holds[self.left] @ holds[self.right].T).astype(np.int64)
         return counts
 
+    def all_pairs(self) -> np.ndarray:
+        """Every pair of the tile, once."""
+        pairs = np.ones((len(self.left), len(self.right)), bool)
+        return np.triu(pairs, 1) if self.left[0] == self.right[0] else pairs
+
     def own_pairs(self) -> np.ndarray:
         """The pairs that this tile must compare: each once, and none that met in a lower bucket."""
         lower = [member.buckets[member.buckets < member.bucket] for member in self.members]
-        is_own = self.overlaps(lower) == 0
-        return np.triu(is_own, 1) if self.left[0] == self.right[0] else is_own
+        return self.all_pairs() & (self.overlaps(lower) == 0)
 
     def links(self, is_linked: np.ndarray) -> Iterator[tuple]:
         """Rows of ``LINKS`` for a matrix of linked pairs. A partner counts with its copies."""
