@@ -19,7 +19,15 @@ from stitchcast.functions.expressions import exprs
 from stitchcast.llm.columns import ROW_KEY, TEXT, carry, release
 from stitchcast.llm.components import component_roots, with_classes
 from stitchcast.llm.mapping import map_rows, types_of
-from stitchcast.llm.tiles import LINKS, SEATS, Tile, map_tiles, seat_in_tiles, seat_in_trial
+from stitchcast.llm.tiles import (
+    LINKS,
+    SEATS,
+    Tile,
+    is_worth_a_trial,
+    map_tiles,
+    seat_in_tiles,
+    seat_in_trial,
+)
 from stitchcast.partitioning import never_broadcast, top_rows
 from stitchcast.scratch import materialize
 
@@ -204,10 +212,10 @@ class _Corpus:
 
     def connecting_links(self) -> DataFrame:
         """Enough links to give the same classes, without most of those inside large groups."""
+        if not is_worth_a_trial(self._nodes, self._join.block_rows):
+            return self.all_links()
         seats = seat_in_trial(self._nodes, self._join.block_rows)
         tried = materialize(_prune(seats, self._minhash, Tile.all_pairs))
-        if tried.isEmpty():
-            return self.all_links()
         roots = component_roots(self._links(tried))
         camps = roots.selectExpr("explode(array(node, root)) AS node", "root AS camp").distinct()
         nodes = materialize(self._nodes.join(never_broadcast(camps), "node", "left"))

@@ -26,6 +26,7 @@ LINKS = {"node": pa.binary(), "other": pa.binary(), "n_links": pa.int64()}
 _VALUES_PER_BLOCK = 1 << 20
 _VALUES_PER_PRODUCT = 2048
 _TRIAL_SEATS = 2
+_IS_CROWDED = f"n_blocks > {_TRIAL_SEATS}"
 
 
 def _blocks_needed(block_rows: int, among: str = "true") -> str:
@@ -78,14 +79,20 @@ def _camp_blocks(nodes: DataFrame, block_rows: int, scope: Keys) -> DataFrame:
     )
 
 
+def is_worth_a_trial(nodes: DataFrame, block_rows: int) -> bool:
+    """Whether the nodes' first buckets hold a crowd. A large group forms one in any band."""
+    blocks = exprs(f"{_blocks_needed(block_rows)} AS n_blocks")
+    return not nodes.groupBy(*exprs("buckets[0]")).agg(*blocks).where(_IS_CROWDED).isEmpty()
+
+
 def seat_in_trial(nodes: DataFrame, block_rows: int) -> DataFrame:
     """Seat the nodes of crowded buckets in two tiles each, however large the crowd.
 
     Every bucket is cut into blocks differently, so the blocks overlap and their links join up.
     """
-    blocks, is_crowded = {"n_blocks": _blocks_needed(block_rows)}, f"n_blocks > {_TRIAL_SEATS}"
+    blocks = {"n_blocks": _blocks_needed(block_rows)}
     members = with_group_facts(
-        _postings(nodes), ["bucket"], blocks, spread_by="node", having=is_crowded
+        _postings(nodes), ["bucket"], blocks, spread_by="node", having=_IS_CROWDED
     )
     seats = top_rows(members, ["node"], "bucket", _TRIAL_SEATS).selectExpr(
         "bucket", "pmod(xxhash64(node, bucket), n_blocks) AS tile", "0 AS side", "node"
