@@ -23,8 +23,8 @@ from stitchcast.llm.mapping import map_rows, types_of
 # HTML elements by what they mean for the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -52,9 +52,10 @@ _FURNITURE_ROLES = frozenset(
 )
 _READER_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 _FURNITURE_WORDS = _READER_WORDS | frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies copyright "
-    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertisements advertising adverts banner breadcrumb "
+    "breadcrumbs consent cookie cookies copyright footer header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
+    "sponsored subscribe widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry post story".split())
 
@@ -92,6 +93,7 @@ class _Element:
     holds_title: bool = False
     reader_heading: str = ""
     n_chars: int = 0
+    n_furniture_chars: int = 0
     n_lines: int = 0
 
 
@@ -120,6 +122,8 @@ class _Blocks(HTMLParser):
             self._end_line()
             while tag in _ENDED_BY.get(self._open[-1].block.tag, ()):
                 self._leave(self._open[-1].block.tag)
+        elif tag == "a" == self._open[-1].tag:
+            self._leave(tag)
         self._n_tags += 1
         if tag == "br" and self._after_break:
             self._end_line()
@@ -158,8 +162,7 @@ class _Blocks(HTMLParser):
         is_hidden = "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style", "")))
         element.is_unseen = parent.is_unseen or tag in _UNSEEN or is_hidden
 
-        label = " ".join(filter(None, map(attrs.get, _NAMING_ATTRIBUTES)))
-        names = {word.lower() for word in _NAME_WORD.findall(label)}
+        names = self._names(element, attrs)
         element.seems_content = bool(names & _CONTENT_WORDS) and not names & _READER_WORDS
         own_title = {"header"} if parent.article or element.seems_content else set()
         is_landmark = attrs.get("role") in _FURNITURE_ROLES
@@ -177,6 +180,18 @@ class _Blocks(HTMLParser):
         self._open.append(element)
         self._n_open[tag] += 1
 
+    def _names(self, element: _Element, attrs: dict[str, str]) -> set[str]:
+        """The words by which an element states its part in the page.
+
+        Classes within code only colour it, and the id of an article's heading repeats its text.
+        """
+        if element.tag not in _BLOCKS and (self._n_open["pre"] or self._n_open["code"]):
+            return set()
+        if element.article and element.tag in _HEADINGS:
+            attrs = {**attrs, "id": ""}
+        label = " ".join(filter(None, map(attrs.get, _NAMING_ATTRIBUTES)))
+        return {word.lower() for word in _NAME_WORD.findall(label)}
+
     def _leave(self, tag: str) -> None:
         left = None
         while left != tag:
@@ -203,22 +218,35 @@ class _Blocks(HTMLParser):
         return bool(match) and not (match["bare"] and is_in_story)
 
 
+def _wraps_page(element: _Element, root: _Element) -> bool:
+    """Whether a form, a ``has-sidebar`` or the like only wraps the main text.
+
+    With the title and a full paragraph inside, it need not outweigh the footers and comments.
+    """
+    n_own, n_all = (part.n_chars - part.n_furniture_chars for part in (element, root))
+    if element.holds_title and n_own >= _FULL_RATIO and 2 * n_own > n_all:
+        return True
+    is_most = 2 * element.n_chars > root.n_chars or element.tag in ("article", "main")
+    return is_most and (element.holds_title or element.seems_content)
+
+
 def _settle(elements: list[_Element]) -> None:
     """Find each element's region, and whether it is furniture, now that all sizes are known.
 
-    A form or a ``has-sidebar`` that holds the title and most of the text only wraps the page. A
-    region is an article, or else the nearest container that is more than one bare line.
+    A region is an article, or else the nearest container that is more than one bare line.
     """
     root, *inner = elements
     for element in reversed(inner):
+        may_wrap = element.holds_title or element.seems_content
+        if element.is_furniture or (element.seems_furniture and not may_wrap):
+            element.n_furniture_chars = element.n_chars
         element.parent.n_chars += element.n_chars
+        element.parent.n_furniture_chars += element.n_furniture_chars
         element.parent.n_lines += element.n_lines + (element.tag in _PROSE)
         element.parent.holds_title |= element.holds_title
     for element in inner:
-        is_most = 2 * element.n_chars > root.n_chars or element.tag in ("article", "main")
-        wraps_page = is_most and (element.holds_title or element.seems_content)
         element.is_furniture |= element.parent.is_furniture
-        element.is_furniture |= element.seems_furniture and not wraps_page
+        element.is_furniture |= element.seems_furniture and not _wraps_page(element, root)
         is_container = element.tag in _CONTAINERS and element.n_lines > 1
         element.region = element.article or (element if is_container else element.parent.region)
 
@@ -259,18 +287,29 @@ def _make(region: _Element) -> tuple:
     return region.parent, region.tag, region.style_class
 
 
+def _sole_article(lines: list[_Line]) -> set[_Element]:
+    """The article with a paragraph and the page's only title. A teaser's title is a mere link."""
+    titles = [line for line in lines if line.text and line.block.tag == "h1"]
+    if len(titles) != 1 or not titles[0].ratio:
+        return set()
+    with_prose = {line.block.article for line in lines if line.ratio and line.block.tag == "p"}
+    return (with_prose - {None}) & {titles[0].block.article}
+
+
 def _content_regions(lines: list[_Line], dense: np.ndarray, min_share: float) -> set[_Element]:
     """The regions with enough of the dense text, and their siblings of the same make.
 
     If some are articles, only those count. An article with dense text and a title needs no share,
-    and leaves room only for articles of its own make, however much is written around it.
+    and leaves room only for articles of its own make, however much is written around it. If the
+    page has no other title, it needs no dense text either.
     """
     weights = Counter()
     for line in compress(lines, dense):
         weights[line.block.region] += len(line.text)
     least = min_share * max(weights.values(), default=0)
     regions = {region for region, weight in weights.items() if weight >= least}
-    if titled := {region for region in weights if region.article and region.holds_title}:
+    titled = {region for region in weights if region.article and region.holds_title}
+    if titled := titled or _sole_article(lines):
         makes = set(map(_make, titled))
         return titled | {region for region in regions if _make(region) in makes}
     makes = {_make(region) for region in regions if region.style_class or region.tag == "section"}

@@ -41,6 +41,12 @@ LAYOUTS = {
     "announced": f"<div>{STORY}</div><div><h2>Kommentare</h2><h3>Ada</h3><p>{OTHER}</div>",
     "counted": f"<article>{STORY}<h3>2 comments</h3><ol><li>{OTHER}<li>{OTHER}</ol></article>",
     "labelled": f'<div>{STORY}<p itemprop="comment">{OTHER}<p aria-label="Advert">{OTHER}</div>',
+    "much discussed": f'<div class="post tag-social">{STORY}</div><div id="comments">{OTHER}</div>',
+    "long footer": f"<form><main>{STORY}</main></form><footer>{OTHER}</footer>",
+    "long sidebar": f'<div class="has-sidebar"><article>{STORY}</article></div><aside>{OTHER}',
+    "open link": f'<a href="/">Home<a href="/news">News</a><article>{STORY}</article>',
+    "adverts": f'<article>{STORY}<div class="advertising">Buy</div><noframes>No</noframes>',
+    "teaser": f'<div>{STORY}</div><article><h1><a href="/next">Next</a></h1><p>Soon</article>',
 }
 
 
@@ -60,6 +66,22 @@ def test_the_article_goes_on_after_reader_comments():
     assert main_text(page).split("\n") == [*BLOCKS, "Update", OTHER]
 
 
+def test_a_short_article_is_not_displaced_by_longer_text_around_it():
+    page = f"<article><h1>Closed</h1><p>Back soon.</article><div><p>{OTHER}</div>"
+    assert main_text(page) == "Closed\nBack soon."
+
+
+def test_a_page_of_furniture_has_no_text():
+    page = f'<div id="header"><h1>Site</h1><p>Since 1990</div><div id="footer">{OTHER}</div>'
+    assert main_text(page) == ""
+
+
+def test_anchors_and_highlighted_code_are_not_taken_for_furniture():
+    page = f"""<article>{STORY}<h2 id="social-history">Social history</h2>
+        <pre><code>x = 1 <span class="token comment"># one</span></code></pre></article>"""
+    assert main_text(page).split("\n") == [*BLOCKS, "Social history", "x = 1 # one"]
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> a&amp;b\n\t&lt;i&gt;&nbsp;<b>&#233;</b>t<a href=x>&#xE9;</a><br>c </p>"
     assert main_text(page) == "a&b <i> été c"
