@@ -20,13 +20,15 @@ class Rule:
     """One kind of secret: a Java regular expression that cannot match the empty string.
 
     The secret is the given ``group``, which must reach to the end of the match. A match whose
-    secret has fewer than ``min_chars`` characters is dropped.
+    secret has fewer than ``min_chars`` characters is dropped. The span is the secret alone or,
+    with ``whole_match``, the match from its first character.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -73,15 +75,16 @@ def _spans(rule: Rule, rank: int, is_candidate: str) -> str:
     """A rule's spans. Their places follow from the lengths of the matches and of the gaps."""
     pattern, kind = literal(rule.pattern), literal(rule.kind)
     steps = "transform(matches, (found, at) -> length(gaps[at]) + length(found))"
-    span = f"struct(end - length(secret) AS start, {rank} AS rank, end, {kind} AS kind)"
+    covered = "matches" if rule.whole_match else "secrets"
+    span = f"struct(end - length({covered}[at]) AS start, {rank} AS rank, end, {kind} AS kind)"
     spans = let(
-        f"zip_with(ends, secrets, (end, secret) -> {span})",
+        f"transform(ends, (end, at) -> IF(length(secrets[at]) >= {rule.min_chars}, {span}, NULL))",
         gaps=f"split(text, {pattern})",
         matches=f"regexp_extract_all(text, {pattern}, 0)",
         secrets=f"regexp_extract_all(text, {pattern}, {rule.group})" if rule.group else "matches",
         ends=_running(steps, "{} + {}"),
     )
-    long_enough = f"filter({spans}, span -> span.end - span.start >= {rule.min_chars})"
+    long_enough = f"filter({spans}, span -> span IS NOT NULL)"
     return f"IF({is_candidate} AND text RLIKE {pattern}, {long_enough}, array())"
 
 
