@@ -4,6 +4,7 @@ import pytest
 
 from stitchcast import partitioning
 from stitchcast.operators.ledger import distinct_sales
+from stitchcast.operators.weekly import build_panel
 from stitchcast.sources.tables import read_table
 from tests.tables import ledger_lines, write_tables
 
@@ -18,3 +19,8 @@ def ledger(spark, tmp_path, monkeypatch):
 def test_copies_are_removed_by_tasks_in_proportion_to_the_files(ledger):
     sales = distinct_sales(ledger.union(ledger))
     assert sales.rdd.getNumPartitions() > 50 and sales.count() == 84
+
+
+def test_weeks_are_filled_by_tasks_in_proportion_to_the_files(ledger):
+    panel = build_panel(distinct_sales(ledger, "category"))
+    assert panel.rdd.getNumPartitions() > 50
