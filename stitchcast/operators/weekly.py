@@ -7,7 +7,7 @@ from stitchcast.functions.arithmetic import percent, ratio_or_zero
 from stitchcast.functions.expressions import RUNNING, exprs, flag, last_rows, named, over
 from stitchcast.operators.factors import combined_factor_on, factor_on
 from stitchcast.operators.series import fill_gaps, with_shop_span
-from stitchcast.partitioning import look_up, number_rows, spread
+from stitchcast.partitioning import in_small_tasks, look_up, number_rows, spread
 from stitchcast.settings import SHOP_CATEGORY
 
 MONEY_MEASURES = {
@@ -26,6 +26,15 @@ def over_weeks(rows: str = "") -> str:
     return over(SHOP_CATEGORY, "week_start", rows)
 
 
+def _with_first_flags(sales: DataFrame, distinct: dict[str, str]) -> DataFrame:
+    """Mark one sale per cell and value. Several distinct counts would each copy every sale."""
+    flags = (
+        f"{column} IS NOT NULL AND row_number() {over([*CELL, column], column)} = 1 AS adds_{name}"
+        for name, column in distinct.items()
+    )
+    return in_small_tasks(sales, CELL).selectExpr("*", *flags)
+
+
 def build_panel(
     sales: DataFrame,
     extra: dict[str, str] | None = None,
@@ -40,8 +49,9 @@ def build_panel(
     shop's last sale.
     """
     measures = {"units": "sum(quantity)", "n_sales": "count(*)", **(extra or {})}
-    counts = {name: f"count(DISTINCT {column})" for name, column in (distinct or {}).items()}
-    cells = sales.selectExpr("*", f"{dates.week_start('sale_day')} AS week_start").groupBy(*CELL)
+    counts = {name: f"count_if(adds_{name})" for name in distinct or {}}
+    dated = sales.selectExpr("*", f"{dates.week_start('sale_day')} AS week_start")
+    cells = (_with_first_flags(dated, distinct) if distinct else dated).groupBy(*CELL)
     totals = cells.agg(*exprs(*named(measures), *named(counts)))
     frequent = (
         spread(with_shop_span(totals, period="week_start"), SHOP_CATEGORY)

@@ -164,3 +164,7 @@ def test_a_category_of_most_shops_is_flagged_by_many_tasks(skewed):
     flagged = matrix.where("array_position(category_flags, 1) = 11")
     assert flagged.count() == flagged.where("category = '1'").count() == 80_000
     assert _largest_share(flagged) < 0.25
+
+
+def test_the_panel_counts_variety_without_copying_sales(plan):
+    assert "Expand" not in plan("weekly_category_panel")
