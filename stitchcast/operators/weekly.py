@@ -1,13 +1,14 @@
 """Weekly demand per shop and category: the panel, its features and its naive errors."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stitchcast.functions import dates
 from stitchcast.functions.arithmetic import percent, ratio_or_zero
 from stitchcast.functions.expressions import RUNNING, exprs, flag, last_rows, named, over
 from stitchcast.operators.factors import combined_factor_on, factor_on
 from stitchcast.operators.series import fill_gaps, with_shop_span
-from stitchcast.partitioning import in_small_tasks, look_up, number_rows, spread
+from stitchcast.partitioning import in_small_tasks, number_rows, spread
 from stitchcast.settings import SHOP_CATEGORY
 
 MONEY_MEASURES = {
@@ -108,12 +109,13 @@ def model_matrix(panel: DataFrame, order: DataFrame) -> DataFrame:
     """The training rows of a panel that has calendar fields, with its units as ``target``.
 
     Category and season are one-hot encoded; ``category_flags`` follows ``order``. A shop's first
-    week only feeds the lags, since nothing precedes it.
+    week only feeds the lags, since nothing precedes it. The order is broadcast: it has no more
+    entries than the flags of any one row.
     """
     before, after = "array_repeat(0, int(position - 1))", "array_repeat(0, int(size - position))"
     weeks = with_lag_features(panel).where("weeks_since_start > 0")
     return (
-        look_up(weeks, order, ["category"], spread_by="shop_id")
+        weeks.join(F.broadcast(order), "category", "left")
         .withColumn("size", order.selectExpr("count(*)").scalar())
         .selectExpr(
             *SHOP_CATEGORY,

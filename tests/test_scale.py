@@ -168,3 +168,11 @@ def test_a_category_of_most_shops_is_flagged_by_many_tasks(skewed):
 
 def test_the_panel_counts_variety_without_copying_sales(plan):
     assert "Expand" not in plan("weekly_category_panel")
+
+
+def test_category_flags_take_no_shuffle_of_the_matrix(large_inputs, capsys):
+    cells = ("id AS shop_id", "string(id) AS category", "id AS units", "current_date() week_start")
+    panel = weekly.with_week_calendar(large_inputs.range(9).selectExpr(*cells))
+    order = large_inputs.range(9).selectExpr("string(id) AS category", "id + 1 AS position")
+    weekly.model_matrix(panel, order).explain()
+    assert "hashpartitioning(category" not in capsys.readouterr().out
