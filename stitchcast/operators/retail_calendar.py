@@ -4,27 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stitchcast.functions import dates
-from stitchcast.functions.expressions import exprs, flag
-from stitchcast.partitioning import salted_join
-from stitchcast.settings import SHOP
+from stitchcast.functions.expressions import exprs, flag, over
+from stitchcast.partitioning import never_broadcast
+from stitchcast.settings import SHOP, SHOP_DAY
 
 
 def with_retail_calendar(sales: DataFrame, shops: DataFrame) -> DataFrame:
-    """Add an international flag, calendar fields and the weeks since the shop's first sale."""
-    shop_facts = (
-        sales.groupBy(*SHOP)
-        .agg(*exprs("min(sale_day) AS opened", "max(sale_day) AS latest"))
+    """Add an international flag, calendar fields and the weeks since the shop's first sale.
+
+    A shop's facts are joined day by day, so a large shop reaches many tasks, and sales that are
+    partitioned by shop and day stay where they are.
+    """
+    shop_days = (
+        sales.select(*SHOP_DAY)
+        .distinct()
+        .selectExpr("*", f"min(sale_day) {over(SHOP)} AS opened")
         .join(shops.selectExpr("shop_id", "home_country"), "shop_id", "left")
     )
-    joined = salted_join(
-        sales,
-        shop_facts,
-        SHOP,
-        position="unix_date(sale_day)",
-        span=("unix_date(opened)", "unix_date(latest)"),
-        width=14,
-        how="left",
-    )
+    joined = sales.join(never_broadcast(shop_days), list(SHOP_DAY), "left")
     return joined.selectExpr(
         *sales.columns,
         f"{flag('ship_country != home_country')} AS is_international",

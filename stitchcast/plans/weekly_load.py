@@ -20,7 +20,7 @@ from stitchcast.operators.retail_calendar import (
 from stitchcast.operators.sales_reports import profile_categories
 from stitchcast.partitioning import spread
 from stitchcast.session import concurrently
-from stitchcast.settings import SHOP, SHOP_CATEGORY
+from stitchcast.settings import SHOP, SHOP_CATEGORY, SHOP_DAY
 from stitchcast.sources.store import Batch, Store
 
 _SALE_DETAILS = ("sold_at", "product", "category", "garment", "ship_state", "ship_country", *MONEY)
@@ -48,7 +48,7 @@ def load_weekly_tables(
 ) -> None:
     """Write all weekly tables. Later ones are built from the written earlier ones."""
     spark = store.spark
-    priced = with_net_revenue(distinct_sales(ledger, *_SALE_DETAILS))
+    priced = with_net_revenue(distinct_sales(ledger, *_SALE_DETAILS, by=SHOP_DAY))
     enriched = with_nearby_event(with_retail_calendar(priced, shops), events)
     with store.batch("weekly tables") as batch:
         sales = batch.replace("enriched_sales", enriched)

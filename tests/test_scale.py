@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stitchcast.operators import weekly
+from stitchcast.operators.ledger import distinct_sales
+from stitchcast.operators.retail_calendar import with_retail_calendar
 from stitchcast.partitioning import look_up, number_rows, salted_join, with_group_facts
 from stitchcast.plans.sheet_load import newest_sheet_sales
 from stitchcast.plans.upload_load import current_sales
 from stitchcast.queries.index import QUERIES
+from stitchcast.settings import SHOP_DAY
 from stitchcast.sources.store import Store
 from stitchcast.sources.tables import read_table
 from stitchcast.sources.uploads import delimited_records
+from tests.tables import ledger_lines, write_tables
 
 PURE_SQL = [
     "category_production_plan",
@@ -176,3 +180,12 @@ def test_category_flags_take_no_shuffle_of_the_matrix(large_inputs, capsys):
     order = large_inputs.range(9).selectExpr("string(id) AS category", "id + 1 AS position")
     weekly.model_matrix(panel, order).explain()
     assert "hashpartitioning(category" not in capsys.readouterr().out
+
+
+def test_enriching_shuffles_whole_sales_once(large_inputs, tmp_path, capsys):
+    folder = write_tables(tmp_path, shop_sales=ledger_lines({1: [1] * 15}))
+    ledger, shops = (read_table(large_inputs, folder, name) for name in ("shop_sales", "shops"))
+    enriched = with_retail_calendar(distinct_sales(ledger, by=SHOP_DAY), shops)
+    enriched.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*sale_id", capsys.readouterr().out)) == 1
+    assert sorted(row.weeks_since_start for row in enriched.collect()) == [0] * 7 + [1] * 7 + [2]
