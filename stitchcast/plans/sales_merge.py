@@ -10,11 +10,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stitchcast.functions.expressions import literal
+from stitchcast.functions.expressions import exprs, literal
 from stitchcast.operators import series
 from stitchcast.operators.ledger import distinct_sales, with_revenue
-from stitchcast.partitioning import never_broadcast
+from stitchcast.partitioning import in_small_tasks, never_broadcast, spread
 from stitchcast.scratch import materialize
+from stitchcast.settings import SHOP
 from stitchcast.sources.store import Batch, Store
 
 SHOP_DAY = ["shop_id", "sale_day"]
@@ -43,8 +44,32 @@ def absorb_sales(batch: Batch, table: str, sales: DataFrame) -> DataFrame:
     return added.unionByName(_on_days_of(added, known))
 
 
-def _series_of(totals: DataFrame) -> DataFrame:
-    return series.with_running_revenue(series.fill_gaps(totals, measures=series.DAILY_MEASURES))
+def _totals_of(sales: DataFrame) -> DataFrame:
+    return series.daily_totals(with_revenue(in_small_tasks(sales, SHOP_DAY)))
+
+
+def _series_of(totals: DataFrame, *carried: str) -> DataFrame:
+    measures = (*series.DAILY_MEASURES, *carried)
+    return series.with_running_revenue(series.fill_gaps(totals, measures=measures))
+
+
+def changed_days(recounted: DataFrame, before: DataFrame) -> DataFrame:
+    """The days of a series that are new or different once ``recounted`` days replace its own.
+
+    Old and new values meet in one shuffle by shop, which also serves gaps and running revenue.
+    """
+    old = [f"old_{name}" for name in _VALUES]
+    stored = before.selectExpr(*SHOP_DAY, *(f"{name} AS old_{name}" for name in _VALUES))
+    newest = (f"coalesce(max({name}), max(old_{name})) AS {name}" for name in series.DAILY_MEASURES)
+    kept = (f"max({name}) AS {name}" for name in old)
+    totals = (
+        spread(recounted.unionByName(stored, allowMissingColumns=True), SHOP)
+        .groupBy(*SHOP_DAY)
+        .agg(*exprs(*newest, *kept, "count(old_n_sales) AS n_stored"))
+    )
+    is_same = " AND ".join(f"{name} <=> old_{name}" for name in _VALUES)
+    days = _series_of(totals, *old, "n_stored")
+    return days.where(f"n_stored = 0 OR NOT ({is_same})").select(*SHOP_DAY, *_VALUES)
 
 
 def _with_change(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -66,16 +91,15 @@ def merge_sales(store: Store, ledger: DataFrame, *, label: str | None = None) ->
     lines = distinct_sales(ledger, "product", "unit_price", "received_at")
     with store.batch(label) as batch:
         sales = absorb_sales(batch, "merged_sales", lines)
-        recounted = materialize(series.daily_totals(with_revenue(sales)))
-        stored = store.read("merged_series", like=series.with_running_revenue(recounted))
+        recounted = materialize(_totals_of(sales))
+        stored = store.read("merged_series", series.with_running_revenue(recounted), unique=True)
         before = stored.join(recounted.select("shop_id").distinct(), "shop_id", "left_semi")
-        untouched = before.drop("cum_revenue").join(recounted, SHOP_DAY, "left_anti")
-        days = _with_change(_series_of(recounted.unionByName(untouched)), before)
-        batch.upsert("merged_series", days.where("change != 'unchanged'").drop("change"), SHOP_DAY)
+        is_first = not store.parts("merged_series")
+        days = _series_of(recounted) if is_first else changed_days(recounted, before)
+        batch.upsert("merged_series", days, SHOP_DAY)
 
 
 def merge_report(store: Store, since: datetime) -> DataFrame:
     """The stored series, with what the sales received ``since`` a moment did to each day."""
     earlier = store.read("merged_sales").where(f"received_at < {literal(since)}")
-    before = _series_of(series.daily_totals(with_revenue(earlier)))
-    return _with_change(store.read("merged_series"), before)
+    return _with_change(store.read("merged_series", unique=True), _series_of(_totals_of(earlier)))
