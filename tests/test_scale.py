@@ -185,7 +185,7 @@ def test_category_flags_take_no_shuffle_of_the_matrix(large_inputs, capsys):
 def test_enriching_shuffles_whole_sales_once(large_inputs, tmp_path, capsys):
     folder = write_tables(tmp_path, shop_sales=ledger_lines({1: [1] * 15}))
     ledger, shops = (read_table(large_inputs, folder, name) for name in ("shop_sales", "shops"))
-    enriched = with_retail_calendar(distinct_sales(ledger, by=SHOP_DAY), shops)
+    enriched = with_retail_calendar(distinct_sales(ledger, "ship_country", by=SHOP_DAY), shops)
     enriched.explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*sale_id", capsys.readouterr().out)) == 1
     assert sorted(row.weeks_since_start for row in enriched.collect()) == [0] * 7 + [1] * 7 + [2]
