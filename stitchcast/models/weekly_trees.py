@@ -7,13 +7,12 @@ multiple of a large category is less noisy.
 
 from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from stitchcast.functions import dates, scores
 from stitchcast.functions.expressions import WHOLE_SERIES, exprs, last_rows, named, over
-from stitchcast.models.tree_training import grow_forest, in_fixed_order
+from stitchcast.models.tree_training import boost, grow_forest, with_features
 from stitchcast.operators.weekly import CELL, over_weeks
 from stitchcast.partitioning import look_up
 from stitchcast.scratch import materialize
@@ -37,9 +36,10 @@ _MIN_LEVEL = 0.5
 
 def with_category_means(weeks: DataFrame) -> DataFrame:
     """Encode each category, however many there are, by its mean ``label`` on training weeks."""
-    means = weeks.where("is_training").groupBy("category").agg(*exprs("avg(label) AS mean_label"))
+    mean = "round(avg(label), 9) AS mean_label"
+    means = weeks.where("is_training").groupBy("category").agg(*exprs(mean))
     encoded = look_up(weeks, means, ["category"], spread_by="shop_id")
-    return encoded.selectExpr(*weeks.columns, "round(coalesce(mean_label, 1), 9) AS category_mean")
+    return encoded.selectExpr(*weeks.columns, "coalesce(mean_label, 1) AS category_mean")
 
 
 def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFrame:
@@ -80,17 +80,15 @@ def _model_rows(panel: DataFrame, holdout_weeks: int, min_weeks: int) -> DataFra
             f"weeks_before % {_VALIDATE_EVERY_WEEKS} = 0 AS is_validation",
         )
     )
-    assembler = VectorAssembler(inputCols=[*inputs, "category_mean"], outputCol="features")
-    return assembler.transform(with_category_means(materialize(weeks))).drop(*inputs)
+    encoded = with_category_means(materialize(weeks))
+    return with_features(encoded, [*inputs, "category_mean"]).drop(*inputs)
 
 
 def _with_boosted_votes(earlier: DataFrame, holdout: DataFrame) -> DataFrame:
-    n_rows = earlier.count()
-    if not n_rows:
-        return holdout.selectExpr("*", "0D AS boosted")
     columns = {"weightCol": "level", "validationIndicatorCol": "is_validation"}
     regressor = GBTRegressor(predictionCol="boosted", **columns, **_BOOSTING)
-    return regressor.fit(in_fixed_order(earlier, CELL, n_rows)).transform(holdout)
+    model = boost(regressor, earlier, CELL)
+    return model.transform(holdout) if model else holdout.selectExpr("*", "0D AS boosted")
 
 
 def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int = 14) -> DataFrame:
