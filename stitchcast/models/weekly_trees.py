@@ -115,11 +115,14 @@ def compare_tree_models(panel: DataFrame, holdout_weeks: int = 4, min_weeks: int
 
 def rank_weekly_models(predictions: DataFrame) -> DataFrame:
     """Score both models and the ``naive`` forecast per shop, and rank them by percent error."""
-    naive = predictions.where("model_name = 'forest'").selectExpr(
-        "* EXCEPT (model_name, predicted)", "'naive' AS model_name", "double(naive) AS predicted"
-    )
+    entrants = "IF(model_name = 'forest', array(false, true), array(false))"
     errors = (
-        predictions.unionByName(naive)
+        predictions.selectExpr("*", f"explode({entrants}) AS is_naive")
+        .selectExpr(
+            "* EXCEPT (model_name, predicted)",
+            "IF(is_naive, 'naive', model_name) AS model_name",
+            "IF(is_naive, double(naive), predicted) AS predicted",
+        )
         .groupBy("shop_id", "model_name")
         .agg(
             *exprs(

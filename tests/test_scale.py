@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stitchcast.models.weekly_trees import rank_weekly_models
 from stitchcast.operators import weekly
 from stitchcast.operators.ledger import distinct_sales
 from stitchcast.operators.retail_calendar import with_retail_calendar
@@ -189,3 +190,10 @@ def test_enriching_shuffles_whole_sales_once(large_inputs, tmp_path, capsys):
     enriched.explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*sale_id", capsys.readouterr().out)) == 1
     assert sorted(row.weeks_since_start for row in enriched.collect()) == [0] * 7 + [1] * 7 + [2]
+
+
+def test_ranking_weekly_models_computes_their_predictions_once(large_inputs, capsys):
+    columns = ("id AS shop_id", "id AS actual", "id + 1 AS naive", "id / 2 AS predicted")
+    models = "IF(id % 2 = 0, 'forest', 'boosted') AS model_name"
+    rank_weekly_models(large_inputs.range(9).selectExpr(*columns, models)).explain()
+    assert capsys.readouterr().out.count("Range (") == 1
