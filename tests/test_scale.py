@@ -197,3 +197,11 @@ def test_ranking_weekly_models_computes_their_predictions_once(large_inputs, cap
     models = "IF(id % 2 = 0, 'forest', 'boosted') AS model_name"
     rank_weekly_models(large_inputs.range(9).selectExpr(*columns, models)).explain()
     assert capsys.readouterr().out.count("Range (") == 1
+
+
+def test_the_panel_sums_its_sales_once(large_inputs, tmp_path, capsys):
+    folder = write_tables(tmp_path, shop_sales=ledger_lines({1: [1] * 15}))
+    sales = distinct_sales(read_table(large_inputs, folder, "shop_sales"), "category")
+    weekly.build_panel(sales, weekly.ACTIVE_DAYS).explain("formatted")
+    text = re.sub(r"#\w+", "", capsys.readouterr().out)
+    assert text.count("hashpartitioning(shop_id, category, week_start") == 1
