@@ -1,11 +1,10 @@
 """A forest that predicts a category's week from its own past and from borrowed seasonality."""
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from stitchcast.functions.arithmetic import high_band, low_band
 from stitchcast.functions.expressions import WHOLE_SERIES, literals
-from stitchcast.models.tree_training import Forest, ForestSettings, grow_forest
+from stitchcast.models.tree_training import Forest, ForestSettings, grow_forest, with_features
 from stitchcast.operators import weekly
 from stitchcast.operators.factors import with_shared_factors
 from stitchcast.scratch import materialize
@@ -15,6 +14,9 @@ _GROWTH = ("change", "change_ratio", "cum_units")
 _TRANSFER = ("month_factor", "expected_units", "prior_ratio")
 INPUTS = (*_EARLIER, *_GROWTH, *_TRANSFER)
 
+# Of the inputs, only those that predictions show are stored a second time, beside the vector.
+_KEPT = (*weekly.CELL, "phase", "units", "lag_1", "expected_units")
+
 _IS_TRAINING = "phase = 'training'"
 
 # The inputs are plain units, so it takes many candidate splits to tell large categories apart.
@@ -45,8 +47,7 @@ def model_rows(
         *(f"lag({name}, 1, 0) {weekly.over_weeks()} AS {name}" for name in _GROWTH),
         *_TRANSFER,
     )
-    assembler = VectorAssembler(inputCols=list(INPUTS), outputCol="features")
-    return materialize(assembler.transform(weeks))
+    return materialize(with_features(weeks, INPUTS).select(*_KEPT, "features"))
 
 
 def train(rows: DataFrame, settings: ForestSettings = ForestSettings()) -> Forest:
