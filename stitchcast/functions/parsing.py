@@ -25,6 +25,7 @@ _END_OF_TIME = datetime(2262, 1, 1)
 _TIME_OF_DAY = r"(?:[ T]\d\d:\d\d(?::\d\d)?)?"
 _ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d{_TIME_OF_DAY}\z"
 _DAY_FIRST_DATE = rf"\A\d\d?([/-])\d\d?\1{_YEAR}{_TIME_OF_DAY}\z"
+_SHORTEST_DATE = "1/1/2000"
 
 _SERIAL_EPOCH = datetime(1899, 12, 30)
 
@@ -37,7 +38,10 @@ def strip(text: str) -> str:
 def title_case(text: str) -> str:
     """Capitalise every run of letters, so ``t-sHIRT 3d`` becomes ``T-Shirt 3D``."""
     runs = rf"regexp_extract_all({text}, r'\pL+\PL*|\PL+', 0)"
-    return f"array_join(transform({runs}, run -> initcap(run)), '')"
+    # initcap searches for Unicode word breaks, which is slow and which a run of ASCII can spare.
+    plain = "upper(substr(run, 1, 1)) || lower(substr(run, 2))"
+    capitalised = f"IF(octet_length(run) = length(run), {plain}, initcap(run))"
+    return f"array_join(transform({runs}, run -> {capitalised}), '')"
 
 
 def column_name(header: str) -> str:
@@ -59,15 +63,23 @@ def exact_number(stripped: str) -> str:
         WHEN {size} <= 1E9 THEN try_cast({stripped} AS DECIMAL(37, 28)) END"""
 
 
+def _is_word(stripped: str) -> str:
+    """Whether text sorts after all signs and digits, which spares it their slower patterns."""
+    return f"{stripped} >= ':'"
+
+
 def plain_number(stripped: str) -> str:
     """A decimal number without an exponent, as a double."""
-    return rf"CAST(IF({stripped} RLIKE r'\A{_PLAIN_NUMBER}\z', {stripped}, NULL) AS DOUBLE)"
+    return rf"""CAST(CASE
+        WHEN {_is_word(stripped)} THEN NULL
+        WHEN {stripped} RLIKE r'\A{_PLAIN_NUMBER}\z' THEN {stripped} END AS DOUBLE)"""
 
 
 def text_date(stripped: str) -> str:
     """An ISO or day-first date with an optional time, as a timestamp without zone."""
     reordered = rf"regexp_replace({stripped}, r'\A(\d+).(\d+).(\d+)', '$3-$2-$1')"
     return f"""try_cast(CASE
+        WHEN octet_length({stripped}) < {len(_SHORTEST_DATE)} OR {_is_word(stripped)} THEN NULL
         WHEN {stripped} RLIKE r'{_ISO_DATE}' THEN {stripped}
         WHEN {stripped} RLIKE r'{_DAY_FIRST_DATE}' THEN {reordered} END AS TIMESTAMP_NTZ)"""
 

@@ -162,11 +162,13 @@ def raw_sales(records: DataFrame, layouts: DataFrame) -> DataFrame:
 def clean_upload_rows(raw: DataFrame, price_is_total: bool = False) -> DataFrame:
     """The sales in the files: dated rows of at least one unit, with equal rows kept once."""
     dated = cleaning.with_sold_at(raw, "date_text", "is_serial")
+    # As a filter, Spark would move this test before the parsing and so parse every row twice.
+    first_sale = "min(IF(sold_at IS NOT NULL AND quantity >= 1, row_no, NULL)) AS row_no"
     return (
         cleaning.with_clean_values(dated, price_is_total)
-        .where("sold_at IS NOT NULL AND quantity >= 1")
         .groupBy("upload_id", "shop_id", *_SALE_FIELDS, "uncleaned_cells")
-        .agg(*exprs("min(row_no) AS row_no"))
+        .agg(*exprs(first_sale))
+        .where("row_no IS NOT NULL")
         .selectExpr(
             "shop_id",
             "upload_id",

@@ -53,7 +53,9 @@ def run_service(
     daily, features = store.read("daily_series"), store.read("daily_features")
     if daily.isEmpty():
         return
-    train_models(store, daily, donor, priors, run_id=run_id, as_of=as_of, features=features)
+    # A stored series begins and ends with a sale, and packing it restores the days between sales.
+    sold = daily.where("n_sales > 0")
+    train_models(store, sold, donor, priors, run_id=run_id, as_of=as_of, features=features)
     issue_advice(store, label=f"advise {run_id}")
 
 
